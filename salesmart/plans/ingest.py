@@ -17,6 +17,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from salesmart.functions.columns import ISO_DATE, parse_date
 from salesmart.session import Lakehouse, scratch_path
@@ -122,12 +123,12 @@ def load_date(rows: DataFrame, lake: Lakehouse, target_date: str | dt.date, tabl
     """
     day = target_date.isoformat() if isinstance(target_date, dt.date) else str(target_date)
     today = rows.where(F.col("sale_date") == F.lit(day))
-    lake.write(today.repartition(1), BRONZE_LAYER, table, "overwrite", ["sale_date"], dynamic=True)
+    lake.write(today, BRONZE_LAYER, table, "overwrite", ["sale_date"], dynamic=True)
 
 
 def load_dates(rows: DataFrame, lake: Lakehouse, table: str = BY_DATE_TABLE) -> None:
     """Replace the partition of every valid date present in ``rows`` at once."""
-    lake.write(dated_rows(rows).repartition("sale_date"), BRONZE_LAYER, table, "overwrite", ["sale_date"], dynamic=True)
+    lake.write(dated_rows(rows), BRONZE_LAYER, table, "overwrite", ["sale_date"], dynamic=True)
 
 
 def read_dated_bronze(lake: Lakehouse, table: str = BY_DATE_TABLE) -> DataFrame:
@@ -168,7 +169,7 @@ def backfill(
         return []
     in_range = dated_rows(rows).where(F.col("sale_date").between(F.lit(start.isoformat()), F.lit(end.isoformat())))
     staged_path = scratch_path(spark, "backfill")
-    in_range.repartition("sale_date").write.partitionBy("sale_date").parquet(staged_path)
+    in_range.hint("rebalance", "sale_date").write.partitionBy("sale_date").parquet(staged_path)
     staged = spark.read.schema(BRONZE_SCHEMA).parquet(staged_path).select(*BRONZE_SCHEMA.fieldNames())
     loaded = []
     for day in todo:
@@ -260,7 +261,7 @@ def load_since(
 
 
 def read_incremental(lake: Lakehouse, table: str = INCREMENTAL_TABLE) -> DataFrame:
-    schema = BRONZE_SCHEMA.add("batch_id", "string")
+    schema = StructType([*BRONZE_SCHEMA.fields, StructField("batch_id", StringType(), True)])
     return lake.read(BRONZE_LAYER, table, schema).select(*BRONZE_SCHEMA.fieldNames())
 
 

@@ -95,10 +95,9 @@ def write_silver(silver: DataFrame, lake: Lakehouse, table: str = SILVER_TABLE)
     """Replace the silver table, partitioned by sale_date.
 
     A full replacement: partitions left without rows disappear, so no
-    transaction can sit in two date partitions afterwards. Rows are
-    clustered by date first so each partition is written by one task.
+    transaction can sit in two date partitions afterwards.
     """
-    return lake.write(silver.repartition("sale_date"), SILVER_LAYER, table, "overwrite", ["sale_date"])
+    return lake.write(silver, SILVER_LAYER, table, "overwrite", ["sale_date"])
 
 
 def read_silver(lake: Lakehouse, table: str = SILVER_TABLE, schema=None) -> DataFrame:
@@ -158,13 +157,13 @@ def merge_updates(lake: Lakehouse, updates: DataFrame, table: str = SILVER_TABLE
     silver = read_silver(lake, table)
     newest = updates_as_silver(latest_updates(updates), silver)
     replaced_dates = silver.join(newest.select("transaction_id"), "transaction_id", "left_semi").select("sale_date")
-    touched = replaced_dates.unionByName(newest.select("sale_date")).distinct()
-    in_touched = silver.join(touched, silver["sale_date"].eqNullSafe(touched["sale_date"]), "left_semi")
+    touched = replaced_dates.unionByName(newest.select("sale_date")).distinct().select(F.col("sale_date").alias("_touched"))
+    in_touched = silver.join(touched, F.col("sale_date").eqNullSafe(F.col("_touched")), "left_semi")
     new_parts = in_touched.join(newest.select("transaction_id"), "transaction_id", "left_anti").unionByName(newest)
     staged = scratch_path(spark, "silver-merge")
     new_parts.write.mode("overwrite").parquet(staged)
     restaged = spark.read.schema(new_parts.schema).parquet(staged)
-    lake.write(restaged.repartition("sale_date"), SILVER_LAYER, table, "overwrite", ["sale_date"], dynamic=True)
+    lake.write(restaged, SILVER_LAYER, table, "overwrite", ["sale_date"], dynamic=True)
 
 
 def transform(spark: SparkSession, bronze: DataFrame, lake: Lakehouse, tiebreak=DEFAULT_TIEBREAK) -> DataFrame:

@@ -16,7 +16,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
-from pyspark.errors import AnalysisException
 
 LAKEHOUSE_CONF = "spark.salesmart.lakehouse.dir"
 
@@ -61,8 +60,16 @@ class Lakehouse:
         partition_by: list[str] | None = None,
         dynamic: bool = False,
     ) -> str:
-        """Write a table; ``dynamic`` replaces only the partitions present in ``df``."""
+        """Write a table; ``dynamic`` replaces only the partitions present in ``df``.
+
+        A partitioned write first rebalances rows on the partition columns:
+        adaptive execution then splits a partition value holding many rows
+        over several tasks and files, and packs small ones together, so a
+        hot day neither lands in one task nor leaves a file per task per day.
+        """
         target = self.path(layer, name)
+        if partition_by:
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.format(self.fmt).mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -78,11 +85,16 @@ class Lakehouse:
         return reader.load(self.path(layer, name))
 
     def exists(self, layer: str, name: str) -> bool:
-        try:
-            self.spark.read.format(self.fmt).load(self.path(layer, name)).schema
-            return True
-        except AnalysisException:
-            return False
+        """Whether the table's folder exists, asked of the folder's own file system."""
+        return path_exists(self.spark, self.path(layer, name))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its Hadoop file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
 
 
 def job_lakehouse(spark: SparkSession, job: str, source_dir: str) -> Lakehouse:
