@@ -90,11 +90,12 @@ class Lakehouse:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its Hadoop file system (local, HDFS or object store)."""
+    """Whether ``path`` (a glob is allowed) matches anything on its Hadoop file system."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    found = fs.globStatus(hadoop_path)
+    return found is not None and len(found) > 0
 
 
 def job_lakehouse(spark: SparkSession, job: str, source_dir: str) -> Lakehouse:

@@ -30,6 +30,7 @@ from pyspark.sql.types import (
 )
 
 from salesmart.functions.columns import SALES_COLUMNS
+from salesmart.session import path_exists
 
 # The header line every landed CSV sales file starts with.
 CSV_HEADER = ",".join(SALES_COLUMNS)
@@ -235,15 +236,18 @@ def read_landed_lines(spark: SparkSession, paths: Sequence[str], root: str | Non
     """Lines of real text files: file_path, line_no (1-based), line.
 
     Each file is read whole by one task and split on newlines, which is what
-    gives every line its number. Missing and unreadable files are skipped so
-    a partial landing does not fail the load. ``file_path`` is relative to
+    gives every line its number. Missing paths and unreadable files are
+    skipped so a partial landing does not fail the load. ``file_path`` is relative to
     ``root`` when given.
     """
+    present = [p for p in paths if path_exists(spark, p)]
+    if not present:
+        return spark.createDataFrame([], LINES_SCHEMA)
     text = (
-        spark.read.option("wholetext", "true")
+        spark.read.option("recursiveFileLookup", "true")
         .option("ignoreMissingFiles", "true")
         .option("ignoreCorruptFiles", "true")
-        .text(list(paths))
+        .text(present, wholetext=True)
         .select(F.col("_metadata.file_path").alias("file_path"), F.col("value"))
     )
     parts = F.split(F.col("value"), "\n", -1)
