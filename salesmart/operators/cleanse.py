@@ -94,15 +94,19 @@ def _rule_column(column: str, rule: Rule) -> Column:
     return rule(F.col(column)) if callable(rule) else rule
 
 
-def validity(df: DataFrame, rules: Mapping[str, Rule] | None = None) -> Column:
-    """The conjunction of the rules on columns present in ``df``; NULL counts as false."""
+def _conjunction(df: DataFrame, rules: Mapping[str, Rule] | None) -> Column:
     active = rules if rules is not None else DEFAULT_RULES
-    checks = [F.coalesce(_rule_column(c, r), F.lit(False)) for c, r in active.items() if c in df.columns]
+    checks = [_rule_column(c, r) for c, r in active.items() if c in df.columns]
     if not checks:
         return F.lit(True)
     return reduce(lambda a, b: a & b, checks)
 
 
+def validity(df: DataFrame, rules: Mapping[str, Rule] | None = None) -> Column:
+    """The conjunction of the rules on columns present in ``df``, with NULL read as false."""
+    return F.coalesce(_conjunction(df, rules), F.lit(False))
+
+
 def filter_valid(df: DataFrame, rules: Mapping[str, Rule] | None = None) -> DataFrame:
     """Keep rows for which every rule is true.
 
@@ -110,7 +114,9 @@ def filter_valid(df: DataFrame, rules: Mapping[str, Rule] | None = None) -> Data
     rule that evaluates to NULL drops the row; a rule on an absent column is
     skipped. NaN is above every number, so it passes ``> 0``.
     """
-    return df.where(validity(df, rules))
+    # A filter already drops rows whose condition is NULL; leaving the bare
+    # conjunction lets Spark push each comparison into the scan.
+    return df.where(_conjunction(df, rules))
 
 
 def clean_all(df: DataFrame, config: Mapping | None = None) -> DataFrame:
