@@ -61,8 +61,15 @@ def parse_date(c: str | Column, pattern: str = ISO_DATE) -> Column:
 
 
 def parse_sale_date(c: str | Column = "sale_date") -> Column:
-    """The sale day as tills type it: ISO first, then US month/day/year."""
-    return F.coalesce(parse_date(c, ISO_DATE), parse_date(c, US_DATE))
+    """The sale day as tills type it: ISO first, then US month/day/year.
+
+    A cheap shape test picks the one pattern that can fit, so the date
+    parser runs at most once per row and never on text that cannot parse.
+    """
+    col = _col(c)
+    return F.when(col.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), parse_date(col, ISO_DATE)).when(
+        col.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), parse_date(col, US_DATE)
+    )
 
 
 def ascii_trim(c: str | Column) -> Column:

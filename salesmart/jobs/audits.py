@@ -34,8 +34,9 @@ def duplicate_rate_by_date(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per UTC load day: rows, rows repeating an earlier-loaded transaction, and their share."""
     s = sales(spark, sf_dir)
     first = s.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").agg(F.min("row_id").alias("_first"))
-    flagged = s.join(first, "transaction_id", "left").withColumn(
-        "_repeat", F.coalesce(F.col("row_id") > F.col("_first"), F.lit(False))
+    # Rows without an id find no match and repeat nothing.
+    flagged = s.join(first, "transaction_id", "left").select(
+        "ingested_at", F.coalesce(F.col("row_id") > F.col("_first"), F.lit(False)).alias("_repeat")
     )
     return (
         flagged.groupBy(F.to_date("ingested_at").alias("load_date"))

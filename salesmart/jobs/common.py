@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.functions.columns import ALLOWED_REGIONS
 from salesmart.plans.silver import silver_rows
-from salesmart.sources.tables import read_table
+from salesmart.sources.tables import read_table, sale_records
 
 # The load time stamped on rows and the clock for freshness (UTC).
 AS_OF = "2025-01-01 02:00:00"
@@ -27,7 +27,7 @@ def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 
 def sales(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "sale_records")
+    return sale_records(spark, sf_dir)
 
 
 def silver(spark: SparkSession, sf_dir: str) -> DataFrame:

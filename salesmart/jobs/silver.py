@@ -10,6 +10,7 @@ from salesmart.jobs.ingest import CSV_ROWS_CTE
 from salesmart.plans import gold, nightly
 from salesmart.plans import silver as plan
 from salesmart.session import job_lakehouse
+from salesmart.sources.tables import raw_lines
 
 # The sale date the nightly run validates.
 NIGHTLY_TARGET_DATE = "2024-12-15"
@@ -99,7 +100,7 @@ UNION ALL SELECT 'customer_summary', count(*), sum(r) FROM (SELECT customer_id,
 def nightly_etl_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ingest the landed CSV files, build silver from them, validate; one row per stage that ran."""
     lake = job_lakehouse(spark, "nightly_etl_run", sf_dir)
-    return nightly.nightly_run(spark, table(spark, sf_dir, "raw_lines"), lake, RUN_ID, AS_OF, NIGHTLY_TARGET_DATE)
+    return nightly.nightly_run(spark, raw_lines(spark, sf_dir), lake, RUN_ID, AS_OF, NIGHTLY_TARGET_DATE)
 
 
 NIGHTLY_RUN_SQL = f"""WITH {CSV_ROWS_CTE},

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from salesmart.jobs.common import SILVER_CTE, sales, silver, table, unit_price_sql
 from salesmart.operators import summaries
 from salesmart.plans.gold import reconcile
+from salesmart.session import stage
 
 
 def revenue_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -144,8 +145,12 @@ def approx_product_median_amount(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def gold_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Check that the daily, monthly, product and customer summaries add up to silver."""
-    s = silver(spark, sf_dir)
+    """Check that the daily, monthly, product and customer summaries add up to silver.
+
+    Silver is staged once; the four summaries and the silver totals read it
+    instead of each repeating the deduplication shuffle.
+    """
+    s = stage(silver(spark, sf_dir), "reconcile-silver")
     frames = {
         "daily_summary": summaries.daily_summary(s, ordered=False),
         "monthly_summary": summaries.monthly_summary(s, ordered=False),
@@ -230,9 +235,11 @@ def customer_first_purchase_cohorts(spark: SparkSession, sf_dir: str) -> DataFra
     """
     s = silver(spark, sf_dir).where(F.col("customer_id").isNotNull() & F.col("sale_date").isNotNull())
     months = s.select("customer_id", F.trunc("sale_date", "month").alias("activity_month")).distinct()
-    first = months.groupBy("customer_id").agg(F.min("activity_month").alias("cohort_month"))
+    # A customer has at most one row per month here, so this window is small
+    # for every customer, the house account included.
+    cohort = F.min("activity_month").over(Window.partitionBy("customer_id"))
     return (
-        months.join(first, "customer_id")
+        months.withColumn("cohort_month", cohort)
         .groupBy("cohort_month", "activity_month")
         .agg(F.count("*").alias("customers"))
         .select("cohort_month", "activity_month", "customers")

@@ -125,6 +125,9 @@ def flag_duplicates(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
     counts = df.where(not_null).groupBy(*keys).agg(F.count("*").alias("duplicate_count"))
+    # One scan: rows with a NULL key part find no match. When the counts are
+    # too big to broadcast, adaptive execution splits an oversized join
+    # partition (a hot key, or the NULL keys) across tasks.
     return df.join(counts, keys, "left").select(*df.columns, "duplicate_count")
 
 

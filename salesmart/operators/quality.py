@@ -194,13 +194,15 @@ def run_checks(df: DataFrame, specs: Sequence[CheckSpec]) -> DataFrame:
 def referential_integrity(df: DataFrame, reference_df: DataFrame, key_columns: Sequence[str]) -> DataFrame:
     """Report row counting fact rows whose key is missing from the dimension.
 
-    A NULL key part is an orphan. The anti join lets Spark pick the strategy
-    from the dimension's real size; nothing is broadcast blindly.
+    A NULL key part is an orphan. Fact rows are first counted per key with
+    map-side combining, so the anti join sees each key once, however hot;
+    Spark picks the join strategy from the dimension's real size.
     """
     keys = list(key_columns)
-    orphans = df.select(*keys).join(reference_df.select(*keys), keys, "left_anti")
+    per_key = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    orphans = per_key.join(reference_df.select(*keys), keys, "left_anti")
     n = F.col("_ri_n")
-    return orphans.agg(F.count("*").alias("_ri_n")).select(
+    return orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("_ri_n")).select(
         F.inline(F.array(_row(REFERENTIAL_INTEGRITY, _fail_if(n > 0), column=",".join(keys), count=n)))
     )
 

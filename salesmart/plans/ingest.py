@@ -15,7 +15,7 @@ import hashlib
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -292,10 +292,3 @@ def bronze_as_sales(bronze: DataFrame) -> DataFrame:
         F.col("ingestion_timestamp").alias("ingested_at"),
         "line_no",
     )
-
-
-def staged_copy(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` under the checkpoint folder and read it back, cutting its lineage."""
-    path = scratch_path(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)

@@ -40,6 +40,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/salesmart/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint folder and read it back.
+
+    Used where one intermediate feeds several branches of a plan: it is
+    computed once, its lineage is cut (a lost executor re-reads the files
+    instead of recomputing the shuffle behind them), and each branch reads
+    only the columns it needs.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 class Lakehouse:
     """Bronze/silver/gold folder layout under one root."""
 

@@ -5,14 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``name`` stored as ``{folder}/{name}.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str, balance: bool = False) -> DataFrame:
+    """The table ``name`` stored as ``{folder}/{name}.parquet``.
+
+    With ``balance``, a table that arrives in fewer input splits than the
+    session has cores (one small file holding one row group, say) is spread
+    round-robin over the cores, so per-row work is not left to one task. A
+    large table already has more splits than cores and is read as it is;
+    filters and column pruning still reach the scan either way.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if balance:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def sale_records(spark: SparkSession, folder: str) -> DataFrame:
     """Raw sales already loaded into bronze, one row per loaded line."""
-    return read_table(spark, folder, "sale_records")
+    return read_table(spark, folder, "sale_records", balance=True)
 
 
 def sale_updates(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,7 +34,7 @@ def sale_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Landed files not yet loaded, one row per line: file_path, line_no, line."""
-    return read_table(spark, folder, "raw_lines")
+    return read_table(spark, folder, "raw_lines", balance=True)
 
 
 def landed_files(spark: SparkSession, folder: str) -> DataFrame:
