@@ -127,14 +127,29 @@ SELECT customer_id, {_measures('total_quantity_purchased')},
 FROM silver GROUP BY customer_id"""
 
 
-def approx_daily_distinct_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Approximate distinct customers per sale day (HyperLogLog++, 1% standard error).
-
-    The sketch is merged map-side, so a day's shuffle cost is one sketch per
-    map task no matter how many sales the day holds.
+def approx_daily_distinct_customers(spark: SparkSession, sf_dir: str, exact_below: int = 1000) -> DataFrame:
+    """Approximate distinct customers per sale day, exact for small days.
+
+    Every day gets a HyperLogLog++ estimate (1% standard error), merged
+    map-side, so a busy day costs one sketch per map task. Days whose
+    estimate is under ``exact_below`` are then counted exactly from their
+    distinct (day, customer) pairs, which are few by definition; a small day
+    is therefore never off by the sketch's rounding.
     """
-    s = silver(spark, sf_dir).where(F.col("sale_date").isNotNull())
-    return s.groupBy("sale_date").agg(F.approx_count_distinct("customer_id", 0.01).alias("customers"))
+    s = stage(
+        silver(spark, sf_dir).where(F.col("sale_date").isNotNull()).select("sale_date", "customer_id"), "daily-customers"
+    )
+    estimate = s.groupBy("sale_date").agg(F.approx_count_distinct("customer_id", 0.01).alias("estimate"))
+    small_days = estimate.where(F.col("estimate") < exact_below).select("sale_date")
+    exact = (
+        s.join(small_days, "sale_date", "left_semi")
+        .where(F.col("customer_id").isNotNull())
+        .distinct()
+        .groupBy("sale_date")
+        .agg(F.count("*").alias("exact"))
+    )
+    joined = estimate.join(exact, "sale_date", "left")
+    return joined.select("sale_date", F.coalesce(F.col("exact"), F.col("estimate")).alias("customers"))
 
 
 def approx_product_median_amount(spark: SparkSession, sf_dir: str) -> DataFrame:
