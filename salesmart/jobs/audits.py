@@ -129,3 +129,48 @@ def freshness_by_store(spark: SparkSession, sf_dir: str, limit_hours: float = 24
 STORE_FRESHNESS_SQL = f"""SELECT store_id, latest, (epoch_us({AS_OF_SQL}) - epoch_us(latest)) / 3600000000.0 AS age_hours,
   CASE WHEN (epoch_us({AS_OF_SQL}) - epoch_us(latest)) / 3600000000.0 > 24 THEN 'FAIL' ELSE 'PASS' END AS status
 FROM (SELECT store_id, max(ingested_at) AS latest FROM sale_records GROUP BY store_id)"""
+
+
+def store_region_mismatch(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per store and raw region spelling: sale rows whose region disagrees with the store dimension.
+
+    A row disagrees when its region, trimmed of ASCII spaces and upper-cased,
+    differs from the upper-cased region of its store, or when its store has
+    no region in the dimension. Rows without a region are not counted. Sales
+    are reduced to one row per (store, spelling) before the join.
+    """
+    per_spelling = (
+        sales(spark, sf_dir).where(F.col("region").isNotNull()).groupBy("store_id", "region").agg(F.count("*").alias("rows"))
+    )
+    stores = table(spark, sf_dir, "stores").select("store_id", F.col("region").alias("store_region"))
+    joined = per_spelling.join(stores, "store_id", "left")
+    differs = F.col("store_region").isNull() | (F.upper(ascii_trim("region")) != F.upper(F.col("store_region")))
+    return joined.where(differs).select("store_id", "store_region", "region", "rows")
+
+
+STORE_REGION_MISMATCH_SQL = """SELECT s.store_id, st.region AS store_region, s.region, count(*) AS rows
+FROM sale_records s LEFT JOIN stores st ON st.store_id = s.store_id
+WHERE s.region IS NOT NULL AND (st.region IS NULL OR upper(trim(s.region, ' ')) <> upper(st.region))
+GROUP BY s.store_id, st.region, s.region"""
+
+
+def customer_id_repairs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Customer ids that match no shopper as typed but match one once trimmed and upper-cased.
+
+    One row per such raw id with the shopper id it repairs to and its sale
+    rows: the orphans a normalising load would recover. Sales are counted per
+    raw id before both joins.
+    """
+    per_id = sales(spark, sf_dir).where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.count("*").alias("rows"))
+    shoppers = table(spark, sf_dir, "shoppers").select("customer_id")
+    orphans = per_id.join(shoppers, "customer_id", "left_anti").withColumn("repaired_id", F.upper(ascii_trim("customer_id")))
+    known = shoppers.select(F.col("customer_id").alias("repaired_id"))
+    return orphans.join(known, "repaired_id", "left_semi").select("customer_id", "repaired_id", "rows")
+
+
+CUSTOMER_ID_REPAIRS_SQL = """SELECT s.customer_id, upper(trim(s.customer_id, ' ')) AS repaired_id, count(*) AS rows
+FROM sale_records s
+WHERE s.customer_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM shoppers c WHERE c.customer_id = s.customer_id)
+  AND EXISTS (SELECT 1 FROM shoppers c WHERE c.customer_id = upper(trim(s.customer_id, ' ')))
+GROUP BY s.customer_id"""
