@@ -10,6 +10,7 @@ from salesmart.operators import quality
 from salesmart.plans import validate as stage
 from salesmart.plans.silver import read_silver, silver_rows, write_silver
 from salesmart.session import job_lakehouse
+from salesmart.session import stage as staged
 
 
 def check_record_count(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -165,7 +166,9 @@ def run_quality_suite(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The configured suite over silver, appended to the quality history with its run id."""
     lake = job_lakehouse(spark, "run_quality_suite", sf_dir)
     config = stage.suite_config(table(spark, sf_dir, "products"), AS_OF)
-    result = stage.run_suite(silver(spark, sf_dir), lake, RUN_ID, config)
+    # The fused checks and the integrity join both read silver: stage it once.
+    checked = staged(silver(spark, sf_dir), "suite-silver")
+    result = stage.run_suite(checked, lake, RUN_ID, config)
     return result.select("run_id", "check_name", "status", "critical", "overall_status", "passed", "failed", "warnings", "errors")
 
 

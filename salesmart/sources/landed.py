@@ -30,7 +30,7 @@ from pyspark.sql.types import (
 )
 
 from salesmart.functions.columns import SALES_COLUMNS
-from salesmart.session import path_exists
+from salesmart.session import path_exists, stage
 
 # The header line every landed CSV sales file starts with.
 CSV_HEADER = ",".join(SALES_COLUMNS)
@@ -232,6 +232,61 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+CORRUPT = "_corrupt_record"
+
+
+def _files_reader(spark: SparkSession, schema: StructType):
+    return (
+        spark.read.schema(StructType([*schema.fields, StructField(CORRUPT, StringType(), True)]))
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", CORRUPT)
+        .option("recursiveFileLookup", "true")
+        .option("ignoreMissingFiles", "true")
+        .option("ignoreCorruptFiles", "true")
+    )
+
+
+def _split_dead_letters(df: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
+    # The parsed frame is staged before it is split: Spark refuses a query
+    # that reads only the corrupt-record column of a raw file scan.
+    parsed = stage(df.withColumn("source_file", F.col("_metadata.file_path")), "parsed-files")
+    good = parsed.where(F.col(CORRUPT).isNull()).select(*schema.fieldNames(), "source_file")
+    bad = parsed.where(F.col(CORRUPT).isNotNull()).select("source_file", F.col(CORRUPT).alias("line"))
+    return good, bad
+
+
+def read_csv_files(
+    spark: SparkSession, paths: Sequence[str], schema: StructType = SALE_LINE_SCHEMA
+) -> tuple[DataFrame, DataFrame]:
+    """Read headered CSV files with an explicit schema: (rows, dead letters).
+
+    For ordinary, quoted CSV exports. Spark's own reader parses in parallel
+    across files and splits; malformed records go to the dead-letter frame
+    with their source file and text, and missing or unreadable files are
+    skipped. Every row records its ``source_file``.
+    """
+    present = [p for p in paths if path_exists(spark, p)]
+    if not present:
+        empty = spark.createDataFrame([], StructType([*schema.fields, StructField("source_file", StringType())]))
+        return empty, spark.createDataFrame([], "source_file string, line string")
+    df = _files_reader(spark, schema).option("header", "true").option("ignoreLeadingWhiteSpace", "false").option(
+        "ignoreTrailingWhiteSpace", "false"
+    ).csv(present)
+    return _split_dead_letters(df, schema)
+
+
+def read_json_files(
+    spark: SparkSession, paths: Sequence[str], schema: StructType = SALE_LINE_SCHEMA
+) -> tuple[DataFrame, DataFrame]:
+    """Read JSON-lines files with an explicit schema: (rows, dead letters)."""
+    present = [p for p in paths if path_exists(spark, p)]
+    if not present:
+        empty = spark.createDataFrame([], StructType([*schema.fields, StructField("source_file", StringType())]))
+        return empty, spark.createDataFrame([], "source_file string, line string")
+    df = _files_reader(spark, schema).json(present)
+    return _split_dead_letters(df, schema)
+
+
 def read_landed_lines(spark: SparkSession, paths: Sequence[str], root: str | None = None) -> DataFrame:
     """Lines of real text files: file_path, line_no (1-based), line.
 

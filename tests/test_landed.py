@@ -150,6 +150,25 @@ def test_manifest_rules(spark):
     assert landed.files_modified_between(manifest, "2024-12-02 00:00:00", "2024-12-03 00:00:00").count() == 3
 
 
+def test_file_readers_split_rows_from_dead_letters(spark, scratch_dir):
+    # Made-up exports: a quoted CSV with one malformed record, and JSON lines with one cut short.
+    csv_path = os.path.join(scratch_dir, "drop", "a.csv")
+    os.makedirs(os.path.dirname(csv_path))
+    with open(csv_path, "w") as fh:
+        fh.write(HEADER + '\nTXN-1,2024-12-01,C1,P1,S1,1.50,2," North, upper ",0\nTXN-2,2024-12-01,C2,P1,S1,abc,1,East,0\n')
+    json_path = os.path.join(scratch_dir, "drop", "b.json")
+    with open(json_path, "w") as fh:
+        fh.write('{"transaction_id":"TXN-3","sale_amount":2.5,"quantity":1}\n{"transaction_id":"TXN-4","sale_amount":\n')
+    rows, bad = landed.read_csv_files(spark, [csv_path, os.path.join(scratch_dir, "missing.csv")])
+    got = rows.collect()
+    assert [(r["transaction_id"], r["region"], r["quantity"]) for r in got] == [("TXN-1", " North, upper ", 2)]
+    assert got[0]["sale_amount"] == 1.5 and got[0]["source_file"].endswith("a.csv")
+    assert [r["line"].split(",")[0] for r in bad.collect()] == ["TXN-2"]
+    rows, bad = landed.read_json_files(spark, [json_path])
+    assert [r["transaction_id"] for r in rows.collect()] == ["TXN-3"]
+    assert bad.count() == 1
+
+
 def test_real_files_round_trip(spark, scratch_dir):
     # Made-up landed files written to a fresh folder.
     os.makedirs(os.path.join(scratch_dir, "sales", "d1"))
