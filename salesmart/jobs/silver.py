@@ -9,7 +9,7 @@ from salesmart.jobs.common import AS_OF, RUN_ID, SILVER_CTE, missing_sql, sales,
 from salesmart.jobs.ingest import CSV_ROWS_CTE
 from salesmart.plans import gold, nightly
 from salesmart.plans import silver as plan
-from salesmart.session import job_lakehouse
+from salesmart.session import job_lakehouse, stage
 from salesmart.sources.tables import raw_lines
 
 # The sale date the nightly run validates.
@@ -81,11 +81,14 @@ SILVER_KEYS_SQL = f"WITH {SILVER_CTE} SELECT transaction_id, sale_date FROM silv
 
 
 def build_gold_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Gold summary tables written from the stored silver table; one report row per table."""
+    """Gold summary tables written from silver rows; one report row per table.
+
+    Silver is computed once and staged, so the gold tables share one
+    deduplication instead of repeating it per table.
+    """
     lake = job_lakehouse(spark, "build_gold_tables", sf_dir)
-    built = plan.silver_rows(sales(spark, sf_dir))
-    plan.write_silver(built, lake)
-    return gold.build_gold(plan.read_silver(lake, schema=built.schema), lake, weekly=False)
+    built = stage(plan.silver_rows(sales(spark, sf_dir)), "gold-silver")
+    return gold.build_gold(built, lake, weekly=False)
 
 
 GOLD_REPORT_SQL = f"""WITH {SILVER_CTE}
