@@ -267,3 +267,53 @@ m AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', sale_date) AS DATE)
 f AS (SELECT customer_id, min(activity_month) AS cohort_month FROM m GROUP BY customer_id)
 SELECT f.cohort_month, m.activity_month, count(*) AS customers
 FROM m JOIN f USING (customer_id) GROUP BY 1, 2"""
+
+
+def discount_share_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per month of silver sales: amounts, discounts given, their ratio and how many sales had one."""
+    s = silver(spark, sf_dir).where(F.col("sale_date").isNotNull())
+    monthly = s.groupBy(F.year("sale_date").cast("int").alias("year"), F.month("sale_date").cast("int").alias("month")).agg(
+        F.sum("sale_amount").cast("double").alias("total_amount"),
+        F.sum("discount").cast("double").alias("total_discount"),
+        F.count_if(F.col("discount") > 0).alias("discounted_sales"),
+    )
+    return monthly.withColumn("discount_share", F.try_divide(F.col("total_discount"), F.col("total_amount")))
+
+
+DISCOUNT_SHARE_SQL = f"""WITH {SILVER_CTE}
+SELECT CAST(year(sale_date) AS INTEGER) AS year, CAST(month(sale_date) AS INTEGER) AS month,
+  sum(sale_amount) AS total_amount, sum(discount) AS total_discount,
+  count(*) FILTER (WHERE discount > 0) AS discounted_sales,
+  CASE WHEN sum(sale_amount) = 0 THEN NULL ELSE sum(discount) / sum(sale_amount) END AS discount_share
+FROM silver WHERE sale_date IS NOT NULL GROUP BY 1, 2"""
+
+
+def loyalty_tier_monthly_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per loyalty tier and month: revenue, sales and buying customers.
+
+    The tier is the shopper dimension's, by exact customer id (NULL for
+    unknown customers or shoppers without a tier). Sales are reduced to one
+    row per (customer, month) before the join, so the house account costs
+    one row per month.
+    """
+    s = silver(spark, sf_dir).where(F.col("sale_date").isNotNull())
+    per_customer = s.groupBy(
+        "customer_id", F.year("sale_date").cast("int").alias("year"), F.month("sale_date").cast("int").alias("month")
+    ).agg(F.sum("sale_amount").alias("r"), F.count("*").alias("n"))
+    tiers = table(spark, sf_dir, "shoppers").select("customer_id", "loyalty_tier")
+    return (
+        per_customer.join(tiers, "customer_id", "left")
+        .groupBy("loyalty_tier", "year", "month")
+        .agg(
+            F.sum("r").cast("double").alias("total_revenue"),
+            F.sum("n").cast("long").alias("transaction_count"),
+            F.count("customer_id").alias("customers"),
+        )
+    )
+
+
+LOYALTY_TIER_REVENUE_SQL = f"""WITH {SILVER_CTE}
+SELECT c.loyalty_tier, CAST(year(s.sale_date) AS INTEGER) AS year, CAST(month(s.sale_date) AS INTEGER) AS month,
+  sum(s.sale_amount) AS total_revenue, count(*) AS transaction_count, count(DISTINCT s.customer_id) AS customers
+FROM silver s LEFT JOIN shoppers c ON c.customer_id = s.customer_id
+WHERE s.sale_date IS NOT NULL GROUP BY 1, 2, 3"""
