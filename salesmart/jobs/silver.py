@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salesmart.jobs.common import AS_OF, RUN_ID, SILVER_CTE, missing_sql, sales, table, unit_price_sql
 from salesmart.jobs.ingest import CSV_ROWS_CTE

@@ -17,7 +17,7 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -359,11 +359,21 @@ def quality_suite(df: DataFrame, config: Mapping | None = None) -> DataFrame:
         report = report.unionByName(referential_integrity(df, cfg["reference_df"], cfg["referential_key_columns"]))
     critical = list(cfg.get("critical_checks", DEFAULT_CRITICAL))
     per_check = check_status(report).withColumn("critical", F.col("check_name").isin(critical))
-    tallies = per_check.agg(
-        F.when(F.count_if(F.col("critical") & (F.col("status") == "FAIL")) > 0, "FAIL").otherwise("PASS").alias("overall_status"),
-        F.count_if(F.col("status") == "PASS").alias("passed"),
-        F.count_if(F.col("status") == "FAIL").alias("failed"),
-        F.count_if(F.col("status") == "WARNING").alias("warnings"),
-        F.count_if(F.col("status") == "ERROR").alias("errors"),
+    # Tallies are windows over the few per-check rows, so the data is scanned
+    # once rather than again for the tallies.
+    everything = Window.partitionBy()
+
+    def tally(cond):
+        return F.sum(F.when(cond, 1).otherwise(0)).over(everything).cast("long")
+
+    critical_fail = tally(F.col("critical") & (F.col("status") == "FAIL"))
+    return per_check.select(
+        "check_name",
+        "status",
+        "critical",
+        F.when(critical_fail > 0, "FAIL").otherwise("PASS").alias("overall_status"),
+        tally(F.col("status") == "PASS").alias("passed"),
+        tally(F.col("status") == "FAIL").alias("failed"),
+        tally(F.col("status") == "WARNING").alias("warnings"),
+        tally(F.col("status") == "ERROR").alias("errors"),
     )
-    return per_check.crossJoin(tallies)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.quality import (
@@ -17,7 +17,6 @@ from salesmart.operators.quality import (
     DEFAULT_RANGE_RULES,
     PROFILE_COLUMNS,
     null_profile,
-    quality_gate,
     quality_suite,
 )
 from salesmart.plans.silver import SILVER_LAYER, SILVER_TABLE, read_silver
@@ -48,10 +47,13 @@ def validate(silver: DataFrame, target_date=None, fail_on_critical: bool = False
     """Per key column: null_count, null_percentage, status, plus the run verdict and records_checked."""
     checked = rows_for_date(silver, target_date)
     profile = null_profile(checked, columns)
-    gate = quality_gate(profile, fail_on_critical)
-    return profile.crossJoin(F.broadcast(gate.select("verdict"))).select(
-        "column_name", "null_count", "null_percentage", "status", "verdict", "records_checked"
-    )
+    # The verdict is a window over the handful of profile rows, so silver is
+    # scanned once rather than once for the rows and again for the verdict.
+    everything = Window.partitionBy()
+    fails = F.max(F.when(F.col("status") == "FAIL", 1).otherwise(0)).over(everything)
+    skipped = F.max(F.when(F.col("status") == "SKIPPED", 1).otherwise(0)).over(everything)
+    verdict = F.when((fails == 1) & F.lit(fail_on_critical), "FAILED").when(skipped == 1, "WARNING").otherwise("SUCCESS")
+    return profile.select("column_name", "null_count", "null_percentage", "status", verdict.alias("verdict"), "records_checked")
 
 
 def validate_stored(lake: Lakehouse, target_date=None, fail_on_critical: bool = False) -> DataFrame:
