@@ -111,39 +111,91 @@ def fill_median_approx(df: DataFrame, columns: Sequence[str], accuracy: int = 10
     return _attach_stats(df, stats, {c: f"_stat{i}" for i, c in enumerate(names)})
 
 
-def exact_lower_median(values: DataFrame, column: str, accuracy: int = 1_000_000) -> DataFrame:
-    """One-row frame holding the exact lower median of ``column`` (no row when empty).
+def exact_lower_medians(values: DataFrame, columns: Sequence[str], accuracy: int = 1_000_000) -> DataFrame:
+    """One row holding the exact lower median of each column (NULL for a column without values).
+
+    The lower median is the value at position ceil(n/2) of the n non-NULL
+    values sorted ascending. Three passes serve every column at once:
 
-    The lower median is the value at position ceil(n/2) of the n present
-    values sorted ascending. A quantile sketch first brackets it in a narrow
-    band [lo, hi]; only values inside the band are ranked, in one task, and
-    their count is about 8n/``accuracy``. If the band misses the median, every
-    value becomes a candidate, so the answer is always exact.
+    1. a quantile sketch brackets each median in a narrow band [lo, hi];
+    2. one aggregate counts the values below and inside each band;
+    3. one scan keeps only in-band values (about 8n/``accuracy`` of them)
+       and ranks them per column.
+
+    If a band misses its median, every value of that column becomes a
+    candidate, so the answer is always exact. Whole-number columns are
+    ranked as longs, other numbers as doubles.
     """
-    v = values.select(F.col(column).alias("v")).where(F.col("v").isNotNull())
+    idx = range(len(columns))
     delta = 4.0 / accuracy
-    band = v.agg(
-        F.count("*").alias("n"),
-        F.percentile_approx("v", [max(0.5 - delta, 0.0), min(0.5 + delta, 1.0)], accuracy).alias("q"),
-    ).select(
-        "n",
-        F.col("q")[0].alias("lo"),
-        F.col("q")[1].alias("hi"),
-        F.ceil(F.col("n") / 2).cast("long").alias("k"),
+    quantiles = [max(0.5 - delta, 0.0), min(0.5 + delta, 1.0)]
+    v = {i: F.col(f"_v{i}") for i in idx}
+    integral = {i: isinstance(values.schema[c].dataType, IntegralType) for i, c in enumerate(columns)}
+    renamed = values.select(*[F.col(c).alias(f"_v{i}") for i, c in enumerate(columns)])
+
+    sketch = renamed.agg(
+        *[a for i in idx for a in (F.count(v[i]).alias(f"_n{i}"), F.percentile_approx(v[i], quantiles, accuracy).alias(f"_q{i}"))]
+    )
+    band = sketch.select(
+        *[
+            c
+            for i in idx
+            for c in (
+                F.col(f"_q{i}")[0].alias(f"_lo{i}"),
+                F.col(f"_q{i}")[1].alias(f"_hi{i}"),
+                F.ceil(F.col(f"_n{i}") / 2).cast("long").alias(f"_k{i}"),
+            )
+        ]
+    )
+    inside = {i: v[i].between(F.col(f"_lo{i}"), F.col(f"_hi{i}")) for i in idx}
+    counts = (
+        renamed.crossJoin(F.broadcast(band))
+        .groupBy(*band.columns)
+        .agg(*[a for i in idx for a in (F.count_if(v[i] < F.col(f"_lo{i}")).alias(f"_b{i}"), F.count_if(inside[i]).alias(f"_in{i}"))])
+    )
+    ok = {i: (F.col(f"_b{i}") < F.col(f"_k{i}")) & (F.col(f"_b{i}") + F.col(f"_in{i}") >= F.col(f"_k{i}")) for i in idx}
+    params = counts.select(
+        *[
+            c
+            for i in idx
+            for c in (
+                F.col(f"_lo{i}"),
+                F.col(f"_hi{i}"),
+                ok[i].alias(f"_ok{i}"),
+                F.when(ok[i], F.col(f"_k{i}") - F.col(f"_b{i}")).otherwise(F.col(f"_k{i}")).alias(f"_t{i}"),
+            )
+        ]
+    )
+    items = F.array(
+        *[
+            F.struct(
+                F.lit(i).alias("c"),
+                (F.lit(None).cast("double") if integral[i] else v[i].cast("double")).alias("d"),
+                (v[i].cast("long") if integral[i] else F.lit(None).cast("long")).alias("l"),
+                F.col(f"_t{i}").alias("t"),
+                (v[i].isNotNull() & (~F.col(f"_ok{i}") | inside[i])).alias("keep"),
+            )
+            for i in idx
+        ]
     )
-    counted = (
-        v.crossJoin(F.broadcast(band))
-        .groupBy("n", "lo", "hi", "k")
-        .agg(
-            F.count_if(F.col("v") < F.col("lo")).alias("below"),
-            F.count_if(F.col("v").between(F.col("lo"), F.col("hi"))).alias("inside"),
-        )
-        .withColumn("ok", (F.col("below") < F.col("k")) & (F.col("below") + F.col("inside") >= F.col("k")))
-        .withColumn("target", F.when(F.col("ok"), F.col("k") - F.col("below")).otherwise(F.col("k")))
+    candidates = (
+        renamed.crossJoin(F.broadcast(params))
+        .select(F.explode(F.filter(items, lambda x: x["keep"])).alias("x"))
+        .select("x.c", "x.d", "x.l", "x.t")
     )
-    candidates = v.crossJoin(F.broadcast(counted)).where(~F.col("ok") | F.col("v").between(F.col("lo"), F.col("hi")))
-    ranked = candidates.withColumn("rn", F.row_number().over(Window.orderBy("v")))
-    return ranked.where(F.col("rn") == F.col("target")).select(F.col("v").alias("median"))
+    ranked = candidates.withColumn("_rn", F.row_number().over(Window.partitionBy("c").orderBy("d", "l")))
+    picked = ranked.where(F.col("_rn") == F.col("t"))
+    return picked.agg(
+        *[
+            F.max(F.when(F.col("c") == i, F.col("l") if integral[i] else F.col("d"))).cast(values.schema[c].dataType).alias(c)
+            for i, c in enumerate(columns)
+        ]
+    )
+
+
+def exact_lower_median(values: DataFrame, column: str, accuracy: int = 1_000_000) -> DataFrame:
+    """One row with the exact lower median of ``column`` as ``median``."""
+    return exact_lower_medians(values.select(column), [column], accuracy).select(F.col(column).alias("median"))
 
 
 def fill_median_exact(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -152,11 +204,7 @@ def fill_median_exact(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     if not names:
         return df
     present = df.select(*[_valid(df, c).alias(c) for c in names])
-    stats = None
-    for i, c in enumerate(names):
-        # A global aggregate always yields one row: NULL when the column has no values.
-        one = exact_lower_median(present, c).agg(F.max("median").alias(f"_stat{i}"))
-        stats = one if stats is None else stats.crossJoin(one)
+    stats = exact_lower_medians(present, names).select(*[F.col(c).alias(f"_stat{i}") for i, c in enumerate(names)])
     return _attach_stats(df, stats, {c: f"_stat{i}" for i, c in enumerate(names)})
 
 
