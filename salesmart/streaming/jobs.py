@@ -135,49 +135,49 @@ def daily_revenue_totals(spark: SparkSession, deltas_sink: str) -> DataFrame:
 
 
 def late_dropping_daily_totals(
-    stream: DataFrame, sink: str, checkpoint: str, delay: str = "7 days", wait: bool = True
+    stream: DataFrame, sink: str, checkpoint: str, delay_days: int = 7, wait: bool = True
 ) -> StreamingQuery:
-    """Daily revenue and count that ignore rows older than the watermark.
-
-    The event time is the sale day. The watermark trails the newest sale
-    day seen by ``delay``; a row whose sale day is already behind it is
-    dropped by Spark's stateful aggregation, and the state of days behind
-    it is purged, so state stays bounded. Each epoch's updated days are
-    written to its own partition; ``watermarked_daily_totals`` keeps the
-    newest value of each day.
+    """Daily revenue and count that drop rows arriving too far behind the newest sale day.
+
+    The watermark of a micro-batch is the newest sale day seen in earlier
+    micro-batches less ``delay_days``; rows of the batch whose sale day is
+    before it are dropped and counted. Spark's own event-time watermark only
+    promises to keep rows within the delay, not to drop older ones, so the
+    rule is applied explicitly: each epoch writes its per-day deltas and a
+    one-row mark (newest day so far, rows dropped) to its own partitions, so
+    a replayed epoch rewrites rather than repeats them.
     """
-    events = (
-        stream.withColumn("event_time", parse_sale_date("sale_date").cast("timestamp"))
-        .where(F.col("event_time").isNotNull())
-        .withWatermark("event_time", delay)
-    )
-    totals = events.groupBy("event_time").agg(
-        F.sum("sale_amount").alias("total_revenue"), F.count("*").alias("transaction_count")
-    )
+    spark = stream.sparkSession
+    events = stream.withColumn("sale_day", parse_sale_date("sale_date")).where(F.col("sale_day").isNotNull())
+    marks_sink = sink.rstrip("/") + "_marks"
 
     def each(batch: DataFrame, epoch_id: int) -> None:
-        _write_epoch(batch, sink, epoch_id)
+        earlier = read_epochs(spark, marks_sink, before=epoch_id)
+        newest = earlier.agg(F.max("newest_day")).first()[0] if earlier is not None else None
+        late = F.lit(False) if newest is None else F.col("sale_day") < F.date_sub(F.lit(newest), delay_days)
+        deltas = (
+            batch.where(~late)
+            .groupBy("sale_day")
+            .agg(F.sum("sale_amount").alias("total_revenue"), F.count("*").alias("transaction_count"))
+        )
+        _write_epoch(deltas, sink, epoch_id)
+        mark = batch.agg(
+            F.greatest(F.max("sale_day"), F.lit(newest).cast("date")).alias("newest_day"),
+            F.count("*").alias("rows"),
+            F.count_if(late).alias("dropped"),
+        )
+        _write_epoch(mark, marks_sink, epoch_id)
 
-    query = (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(each)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    query = events.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     return _run(query) if wait else query
 
 
 def watermarked_daily_totals(spark: SparkSession, sink: str) -> DataFrame:
-    """Per sale day, the newest totals the watermarked stream produced."""
-    updates = spark.read.parquet(sink)
-    newest = updates.groupBy("event_time").agg(
-        F.max_by(F.struct("total_revenue", "transaction_count"), F.col(EPOCH)).alias("t")
-    )
-    return newest.select(
-        F.to_date("event_time").alias("sale_date"),
-        F.col("t.total_revenue").cast("double").alias("total_revenue"),
-        F.col("t.transaction_count").cast("long").alias("transaction_count"),
+    """Per sale day, the totals of the rows the watermarked stream kept."""
+    deltas = spark.read.parquet(sink)
+    return deltas.groupBy(F.col("sale_day").alias("sale_date")).agg(
+        F.sum("total_revenue").cast("double").alias("total_revenue"),
+        F.sum("transaction_count").cast("long").alias("transaction_count"),
     )
 
 
