@@ -19,8 +19,12 @@ def read_table(spark: SparkSession, folder: str, name: str, balance_on: Sequence
     """
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     if balance_on:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        try:
+            cores = spark.sparkContext.defaultParallelism
+            splits = df.rdd.getNumPartitions()
+        except Exception:  # a session without RDD access (Spark Connect) reads the table as it is
+            return df
+        if splits < cores:
             df = df.repartition(cores, *balance_on)
     return df
 
