@@ -68,16 +68,35 @@ def _write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
     )
 
 
-def first_arrivals(batch: DataFrame, seen: DataFrame | None, key: str = "transaction_id", order: str = "row_id") -> DataFrame:
+# Most candidate keys of one micro-batch that are broadcast to probe the history.
+BROADCAST_KEYS_LIMIT = 2_000_000
+
+
+def first_arrivals(
+    batch: DataFrame,
+    seen: DataFrame | None,
+    key: str = "transaction_id",
+    order: str = "row_id",
+    broadcast_limit: int = BROADCAST_KEYS_LIMIT,
+) -> DataFrame:
     """Rows of ``batch`` that are the first arrival of their key.
 
     Within the batch the least ``order`` wins; keys already in ``seen`` are
     dropped. Rows with a NULL key all pass.
+
+    The history of seen keys grows without bound while a micro-batch does
+    not, so when the batch's candidate keys number at most
+    ``broadcast_limit`` (counted first), they are broadcast and the history
+    is only scanned against them; a larger batch falls back to a shuffled
+    anti join.
     """
     keyed = batch.where(F.col(key).isNotNull())
     firsts = dedup_by_key(keyed, [key], None, tiebreak=[(order, "asc")])
     if seen is not None:
-        firsts = firsts.join(seen.select(key), key, "left_anti")
+        history = seen.select(key)
+        if firsts.count() <= broadcast_limit:
+            history = history.join(F.broadcast(firsts.select(key)), key, "left_semi")
+        firsts = firsts.join(history, key, "left_anti")
     return firsts.unionByName(batch.where(F.col(key).isNull()))
 
 
