@@ -52,6 +52,22 @@ def test_silver_needs_one_shuffle(spark, sf):
     assert plan.count("Exchange hashpartitioning(transaction_id") == 1
 
 
+def test_carry_windows_are_bounded_by_buckets(spark, sf):
+    plan = physical(cleansing.fill_forward(spark, sf))
+    # Row-level windows partition by store and bucket; only the small carry table is windowed by store alone.
+    assert "hashpartitioning(store_id#" in plan and "_b#" in plan
+    row_windows = [line for line in plan.splitlines() if "Window [last(_v0" in line and "currentrow" in line]
+    assert row_windows and all("_b#" in line for line in row_windows)
+
+
+def test_integrity_counts_keys_before_joining(spark, sf):
+    from salesmart.jobs import quality as quality_jobs
+
+    plan = physical(quality_jobs.check_customer_integrity(spark, sf))
+    # The only aggregate keyed by customer_id is the per-key count feeding the anti join.
+    assert "LeftAnti" in plan and "HashAggregate(keys=[customer_id" in plan
+
+
 @pytest.mark.parametrize(
     "job",
     [
