@@ -21,37 +21,68 @@ LAKEHOUSE_CONF = "spark.salesmart.lakehouse.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder the cluster names for checkpoints, ``spark.checkpoint.dir``.
 
-    Read from ``spark.checkpoint.dir``; a session without one gets a folder
-    under the warehouse so that lineage cuts never land on a machine-local
-    temporary folder.
+    A local session may leave it unset and then gets a folder under its
+    warehouse. On a cluster that folder could be one machine's own disk, so
+    there the setting is required.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    fallback = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+    master = spark.conf.get("spark.master", "local")
+    if master != "local" and not master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the checkpoint folder for a staged intermediate table."""
-    return f"{checkpoint_dir(spark)}/salesmart/{name}-{uuid.uuid4().hex[:12]}"
+class Scratch:
+    """A fresh folder of staged tables under the checkpoint folder.
 
+    Staging a table computes it once for all its readers and cuts its
+    lineage: after losing an executor, Spark reads the files again instead of
+    repeating the shuffles behind them. ``close`` deletes the folder; use it
+    (or a ``with`` block) once nothing reads the staged tables any more.
+    """
 
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet under the checkpoint folder and read it back.
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.path = f"{checkpoint_dir(spark)}/salesmart/{name}-{uuid.uuid4().hex[:12]}"
+        self._tables = 0
 
-    Used where one intermediate feeds several branches of a plan: it is
-    computed once, its lineage is cut (a lost executor re-reads the files
-    instead of recomputing the shuffle behind them), and each branch reads
-    only the columns it needs.
-    """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    def stage(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as Parquet and read it back."""
+        self._tables += 1
+        path = f"{self.path}/{self._tables}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, staged: DataFrame) -> None:
+        """Delete one table that ``stage`` returned, once nothing reads it any more."""
+        folders = {os.path.dirname(f) for f in staged.inputFiles()}
+        for n in range(1, self._tables + 1):
+            if any(f.endswith(f"{self.path.split(':')[-1]}/{n}") for f in folders):
+                remove_folder(self.spark, f"{self.path}/{n}")
+
+    def close(self) -> None:
+        remove_folder(self.spark, self.path)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.close()
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder on its own file system; callers pass only folders they made."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the checkpoint folder and read it back, for results that are read lazily."""
+    return Scratch(df.sparkSession, name).stage(df)
 
 
 class Lakehouse:
