@@ -36,6 +36,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
 
 
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder under the checkpoint folder for staged tables."""
+    return f"{checkpoint_dir(spark)}/salesmart/{name}-{uuid.uuid4().hex[:12]}"
+
+
 class Scratch:
     """A fresh folder of staged tables under the checkpoint folder.
 
@@ -47,7 +52,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
-        self.path = f"{checkpoint_dir(spark)}/salesmart/{name}-{uuid.uuid4().hex[:12]}"
+        self.path = scratch_path(spark, name)
         self._tables = 0
 
     def stage(self, df: DataFrame) -> DataFrame:
