@@ -12,9 +12,9 @@ intersected on its own, and the partial overlaps are summed per pair. So a
 task holds a fragment, never a long text's whole set.
 
 What is asked for is groups, so pairs inside a group already found need no
-check. Candidates that share a shingle are first compared with one pivot
-among them, which collapses large groups of near copies with a comparison or
-two each. Only pairs of sets that are still in
+check. Candidates that share a shingle are first compared with a few pivots
+among them, which collapses large groups of near copies with a handful of
+comparisons each. Only pairs of sets that are still in
 different groups are then compared one by one, which makes the result exact.
 
 Defined results: texts that are NULL or have no words have no shingles and link with
@@ -42,11 +42,12 @@ WORDS = 5
 COMMON = 8
 #: ... but at most this many, so that the list of them has a fixed size (16 MB).
 MOST_COMMON = 4_000_000
-PIVOT_ROUNDS = 1
+#: Sets of a group that all others are compared with first.
+PIVOTS = 6
 
 _RANGE_BITS = 8
-#: Sets are cut into 2^4 fragments; within one, the next 32 bits of the hash tell shingles apart.
-_FRAGMENT_BITS = 4
+#: Sets are cut into 2^2 fragments; within one, the next 32 bits of the hash tell shingles apart.
+_FRAGMENT_BITS = 2
 
 
 def _set_key(shingles: np.ndarray) -> int:
@@ -173,7 +174,7 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def set_fragments(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(``set_key``, ``fragment``, ``shingles``) of the sets whose keys ``wanted`` holds."""
+    """(``set_key``, ``fragment``, ``shingles``) of at least the sets whose keys ``wanted`` holds."""
     # A bitmap of fixed size keeps most other sets from being sent.
     bits = 22
     places = wanted.select(F.shiftrightunsigned("set_key", 64 - bits).alias("p")).distinct().toPandas()["p"].to_numpy(np.int64)
@@ -202,11 +203,12 @@ def set_fragments(texts: DataFrame, wanted: DataFrame) -> DataFrame:
                 yield pa.record_batch([pa.array(keys, pa.int64()), pa.array(numbers, pa.int32()), pa.array(pieces, pa.list_(pa.int32()))], names=["set_key", "fragment", "shingles"])
 
     sent = texts.mapInArrow(run, "set_key long, fragment int, shingles array<int>")
-    # Tasks do not know of each other's copies, so a set may come more than once.
-    return sent.join(wanted, "set_key", "left_semi").groupBy("set_key", "fragment").agg(F.first("shingles").alias("shingles"))
+    # Tasks do not know of each other's copies, so a set may come more than once. Sets that only share
+    # a place in the bitmap with a wanted one do no harm.
+    return sent.groupBy("set_key", "fragment").agg(F.first("shingles").alias("shingles"))
 
 
-def linked_pairs(pairs: DataFrame, sizes: DataFrame, fragments: DataFrame) -> DataFrame:
+def linked_pairs(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) that share 3/4 of their shingles: partial overlaps, summed."""
     left = fragments.select(F.col("set_key").alias("a"), "fragment", F.col("shingles").alias("_a"))
     right = fragments.select(F.col("set_key").alias("b"), "fragment", F.col("shingles").alias("_b"))
@@ -225,18 +227,19 @@ def text_groups(texts: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFram
     shared = rows.mapInArrow(_shared, "shingle long, set_key long")
     sizes = sets.where("set_key IS NOT NULL").groupBy("set_key").agg(F.first("n_shingles").alias("n"))
     postings = scratch.stage(shared.join(sizes, "set_key"))
-    fragments = scratch.stage(set_fragments(texts, postings.select("set_key").distinct()))
 
     fits = (4 * F.least("na", "nb") >= 3 * F.greatest("na", "nb")) & (F.col("a") != F.col("b"))
     links = groups = None
-    for turn in range(PIVOT_ROUNDS + 1):
+    for last in (False, True):
         if groups is None:
             placed = postings.withColumn("group", F.col("set_key"))
         else:
             known = groups.select(F.col("node").alias("set_key"), F.col("component").alias("group"))
             placed = postings.join(known, "set_key", "left").withColumn("group", F.coalesce("group", "set_key"))
-        if turn < PIVOT_ROUNDS:
-            pivot = F.min(F.struct(F.xxhash64(F.lit(turn), "set_key"), F.col("set_key").alias("b"), F.col("n").alias("nb"), F.col("group").alias("_group")))
+        if not last:
+            # Each shingle takes one of a few orders, so a set meets a few pivots of its group.
+            order = F.xxhash64(F.pmod("shingle", F.lit(PIVOTS)), "set_key")
+            pivot = F.min(F.struct(order, F.col("set_key").alias("b"), F.col("n").alias("nb"), F.col("group").alias("_group")))
             pivots = placed.groupBy("shingle").agg(pivot.alias("p")).select("shingle", "p.b", "p.nb", "p._group")
         else:
             # Sets outside a shingle's largest group meet all others; those inside need not meet.
@@ -246,7 +249,10 @@ def text_groups(texts: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFram
             pivots = placed.where("group <> _largest").select("shingle", F.col("set_key").alias("b"), F.col("n").alias("nb"), F.col("group").alias("_group"))
         met = placed.join(pivots, "shingle").where(F.col("group") != F.col("_group")).withColumnsRenamed({"set_key": "a", "n": "na"}).where(fits)
         pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.when(F.col("a") < F.col("b"), F.col("na")).otherwise(F.col("nb")).alias("na"), F.when(F.col("a") < F.col("b"), F.col("nb")).otherwise(F.col("na")).alias("nb")).distinct()
-        found = scratch.stage(linked_pairs(pairs, sizes, fragments))
+        pairs = scratch.stage(pairs)
+        fragments = scratch.stage(set_fragments(texts, pairs.select(F.explode(F.array("a", "b")).alias("set_key"))))
+        found = scratch.stage(linked_pairs(pairs, fragments))
+        scratch.drop(fragments)
         links = found if links is None else links.union(found)
         groups = connected_components(links, scratch)
     return groups
