@@ -81,7 +81,7 @@ SILVER_CTE = f"""silver AS (
            row_number() OVER (PARTITION BY transaction_id ORDER BY _d DESC NULLS LAST, row_id DESC) AS _rn
     FROM (
       SELECT *, {sale_date_sql('sale_date')} AS _d FROM sale_records
-      WHERE NOT (transaction_id IS NULL AND sale_date IS NULL AND {missing_sql('sale_amount')})
+      WHERE NOT (transaction_id IS NULL AND sale_date IS NULL AND sale_amount IS NULL)
         AND sale_amount > 0 AND quantity >= 0
     )
   ) WHERE _rn = 1

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.jobs.common import AS_OF, RUN_ID, SILVER_CTE, missing_sql, sales, table, unit_price_sql
+from salesmart.jobs.common import AS_OF, RUN_ID, SILVER_CTE, sales, table, unit_price_sql
 from salesmart.jobs.ingest import CSV_ROWS_CTE
 from salesmart.plans import gold, nightly
 from salesmart.plans import silver as plan
@@ -31,7 +31,7 @@ def transform_run_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 SILVER_FUNNEL_SQL = f"""WITH {SILVER_CTE},
 c AS (SELECT count(*) AS n FROM sale_records
-      WHERE NOT (transaction_id IS NULL AND sale_date IS NULL AND {missing_sql('sale_amount')})
+      WHERE NOT (transaction_id IS NULL AND sale_date IS NULL AND sale_amount IS NULL)
         AND sale_amount > 0 AND quantity >= 0)
 SELECT (SELECT count(*) FROM sale_records) AS bronze_records, c.n AS cleansed_records,
   (SELECT count(*) FROM silver) AS deduped_records, c.n - (SELECT count(*) FROM silver) AS duplicates_removed
@@ -111,7 +111,7 @@ kept AS (
     CASE WHEN regexp_full_match(sale_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN CAST(try_strptime(sale_date, '%Y-%m-%d') AS DATE) END,
     CASE WHEN regexp_full_match(sale_date, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN CAST(try_strptime(sale_date, '%m/%d/%Y') AS DATE) END) AS d
   FROM csv_rows
-  WHERE NOT (transaction_id IS NULL AND sale_date IS NULL AND {missing_sql('sale_amount')})
+  WHERE NOT (transaction_id IS NULL AND sale_date IS NULL AND sale_amount IS NULL)
     AND sale_amount > 0 AND quantity >= 0
 ),
 s AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY d DESC NULLS LAST, file_path DESC,

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from salesmart.functions.columns import ISO_DATE, parse_date
-from salesmart.session import Lakehouse, scratch_path
+from salesmart.session import Lakehouse, Scratch, scratch_path
 from salesmart.sources.landed import (
     BRONZE_SCHEMA,
     _suffix,
@@ -119,11 +119,12 @@ def load_date(rows: DataFrame, lake: Lakehouse, target_date: str | dt.date, tabl
 
     A row belongs to the date when its sale_date text equals the date in
     yyyy-MM-dd exactly. Other partitions are untouched; reloading a date
-    replaces its rows, never adds to them.
+    replaces its rows, never adds to them, and empties it when no row is left.
     """
     day = target_date.isoformat() if isinstance(target_date, dt.date) else str(target_date)
     today = rows.where(F.col("sale_date") == F.lit(day))
-    lake.write(today, BRONZE_LAYER, table, "overwrite", ["sale_date"], dynamic=True)
+    with Scratch(lake.spark, "load-date") as scratch:
+        lake.replace_partitions(scratch.stage(today), BRONZE_LAYER, table, "sale_date", [day])
 
 
 def load_dates(rows: DataFrame, lake: Lakehouse, table: str = BY_DATE_TABLE) -> None:

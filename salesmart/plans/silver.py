@@ -7,17 +7,18 @@ window on ``transaction_id``). Silver is stored partitioned by
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from salesmart.functions.columns import ISO_DATE, missing_flag, parse_date, parse_sale_date
-from salesmart.operators.cleanse import DEFAULT_RULES, KEY_COLUMNS, drop_null_rows, filter_valid, validity
+from salesmart.functions.columns import ISO_DATE, parse_date, parse_sale_date
+from salesmart.operators.cleanse import DEFAULT_RULES, KEY_COLUMNS, filter_valid, validity
 from salesmart.operators.dedup import dedup_by_key
 from salesmart.operators.summaries import revenue_columns
-from salesmart.session import Lakehouse, scratch_path
+from salesmart.session import Lakehouse, Scratch
 
 SILVER_LAYER = "silver"
 SILVER_TABLE = "sales"
@@ -46,7 +47,12 @@ DEFAULT_TIEBREAK = (("row_id", "desc"),)
 
 def cleanse_for_silver(bronze: DataFrame) -> DataFrame:
     """Drop rows missing every key column, then rows failing the sale rules."""
-    return filter_valid(drop_null_rows(bronze, KEY_COLUMNS, "all"), DEFAULT_RULES)
+    return filter_valid(bronze.where(~_no_key()), DEFAULT_RULES)
+
+
+def _no_key() -> Column:
+    """Whether every key column is NULL; NaN is a value here, which the sale rules let pass."""
+    return functools.reduce(lambda a, b: a & b, [F.col(c).isNull() for c in KEY_COLUMNS])
 
 
 def _dated(df: DataFrame) -> DataFrame:
@@ -58,7 +64,7 @@ def _dated(df: DataFrame) -> DataFrame:
 def silver_rows(bronze: DataFrame, tiebreak: Sequence[tuple[str, str]] = DEFAULT_TIEBREAK) -> DataFrame:
     """Silver rows from bronze rows.
 
-    1. drop rows whose transaction_id, sale_date and sale_amount are all missing;
+    1. drop rows whose transaction_id, sale_date and sale_amount are all NULL;
     2. keep sale_amount > 0 and quantity >= 0 (NULL fails, NaN passes);
     3. parse sale_date as yyyy-MM-dd, else MM/dd/yyyy, else NULL;
     4. keep one row per transaction_id (all NULL ids are one group): the
@@ -80,13 +86,12 @@ def run_funnel(bronze: DataFrame) -> DataFrame:
     number of distinct transaction ids among cleansed rows, with all NULL
     ids counting as one.
     """
-    kept = ~(missing_flag(bronze, "transaction_id") & missing_flag(bronze, "sale_date") & missing_flag(bronze, "sale_amount"))
-    kept = kept & validity(bronze, DEFAULT_RULES)
+    kept = ~_no_key() & validity(bronze, DEFAULT_RULES)
     tid = F.col("transaction_id")
     funnel = bronze.agg(
         F.count("*").alias("bronze_records"),
         F.count_if(kept).alias("cleansed_records"),
-        (F.count_distinct(F.when(kept, tid)) + F.max(F.when(kept & tid.isNull(), 1).otherwise(0))).cast("long").alias("deduped_records"),
+        (F.count_distinct(F.when(kept, tid)) + F.coalesce(F.max(F.when(kept & tid.isNull(), 1).otherwise(0)), F.lit(0))).cast("long").alias("deduped_records"),
     )
     return funnel.withColumn("duplicates_removed", F.col("cleansed_records") - F.col("deduped_records"))
 
@@ -149,8 +154,8 @@ def merge_updates(lake: Lakehouse, updates: DataFrame, table: str = SILVER_TABLE
     Only the date partitions touched by the merge are rewritten: those that
     lose a replaced row and those that gain a correction. The new contents of
     those partitions are first staged under the checkpoint folder, because a
-    table cannot be overwritten while it is being read, then swapped in with
-    a dynamic partition overwrite. A rerun rewrites the same partitions with
+    table cannot be overwritten while it is being read, then swapped in. A
+    date whose last row moved away ends up empty. A rerun rewrites the same partitions with
     the same rows.
     """
     spark = lake.spark
@@ -160,10 +165,9 @@ def merge_updates(lake: Lakehouse, updates: DataFrame, table: str = SILVER_TABLE
     touched = replaced_dates.unionByName(newest.select("sale_date")).distinct().select(F.col("sale_date").alias("_touched"))
     in_touched = silver.join(touched, F.col("sale_date").eqNullSafe(F.col("_touched")), "left_semi")
     new_parts = in_touched.join(newest.select("transaction_id"), "transaction_id", "left_anti").unionByName(newest)
-    staged = scratch_path(spark, "silver-merge")
-    new_parts.write.mode("overwrite").parquet(staged)
-    restaged = spark.read.schema(new_parts.schema).parquet(staged)
-    lake.write(restaged, SILVER_LAYER, table, "overwrite", ["sale_date"], dynamic=True)
+    with Scratch(spark, "silver-merge") as scratch:
+        dates = [r[0] for r in scratch.stage(touched).collect()]
+        lake.replace_partitions(scratch.stage(new_parts), SILVER_LAYER, table, "sale_date", dates)
 
 
 def transform(spark: SparkSession, bronze: DataFrame, lake: Lakehouse, tiebreak=DEFAULT_TIEBREAK) -> DataFrame:

@@ -15,6 +15,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 LAKEHOUSE_CONF = "spark.salesmart.lakehouse.dir"
@@ -123,11 +124,23 @@ class Lakehouse:
         writer = df.write.format(self.fmt).mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.save(target)
+        # Said explicitly, because the session may have either mode as its default.
+        writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static").save(target)
         return target
 
+    def replace_partitions(self, df: DataFrame, layer: str, name: str, column: str, values: list) -> None:
+        """Make ``df`` (a stored table) the whole content of the partitions ``column`` = each of ``values``.
+
+        Partitions without a row in ``df`` end up empty; all others stay as they are.
+        """
+        target = self.write(df, layer, name, "overwrite", [column], dynamic=True)
+        filled = {r[0] for r in df.select(F.col(column).cast("string")).distinct().collect()}
+        for value in values:
+            text = None if value is None else str(value)
+            folder = f"{target}/{column}={'__HIVE_DEFAULT_PARTITION__' if text is None else text}"
+            if text not in filled and path_exists(self.spark, folder):
+                df.drop(column).where("false").write.format(self.fmt).mode("overwrite").save(folder)
+
     def read(self, layer: str, name: str, schema: StructType | None = None) -> DataFrame:
         reader = self.spark.read.format(self.fmt)
         if schema is not None:

@@ -60,7 +60,7 @@ _DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 _INTEGER = r"^[+-]?[0-9]+$"
 _BLANK = r"^ *$"
 # One JSON object and nothing after it.
-_OBJECT = r"^\s*\{.*\}\s*$"
+_OBJECT = r"(?s)^\s*\{.*\}\s*$"
 # A numeric key whose value is written as a string.
 _QUOTED_NUMBER = r'"(sale_amount|quantity|discount)"\s*:\s*"'
 
@@ -122,8 +122,11 @@ def parse_json_lines(lines: DataFrame) -> DataFrame:
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "allowNonNumericNumbers": "true"},
     )
     staged = lines.select("file_path", F.col("line_no").cast("int").alias("line_no"), "line", parsed.alias("_p"))
+    # Put into an array, a line that holds more than its one object is malformed or has two elements.
+    alone = F.from_json(F.concat(F.lit("["), F.col("line"), F.lit("]")), "array<struct<transaction_id:string>>", {"allowNonNumericNumbers": "true"})
     good = (
         F.col("_p").isNotNull()
+        & (F.size(alone) == 1)
         & F.col("_p._corrupt_record").isNull()
         & F.col("line").rlike(_OBJECT)
         & ~F.col("line").rlike(_QUOTED_NUMBER)
@@ -241,8 +244,6 @@ def _files_reader(spark: SparkSession, schema: StructType):
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
         .option("recursiveFileLookup", "true")
-        .option("ignoreMissingFiles", "true")
-        .option("ignoreCorruptFiles", "true")
     )
 
 
@@ -262,8 +263,8 @@ def read_csv_files(
 
     For ordinary, quoted CSV exports. Spark's own reader parses in parallel
     across files and splits; malformed records go to the dead-letter frame
-    with their source file and text, and missing or unreadable files are
-    skipped. Every row records its ``source_file``.
+    with their source file and text. Missing paths are skipped; a damaged file
+    fails the read instead of losing rows. Every row records its ``source_file``.
     """
     present = [p for p in paths if path_exists(spark, p)]
     if not present:
@@ -291,8 +292,8 @@ def read_landed_lines(spark: SparkSession, paths: Sequence[str], root: str | Non
     """Lines of real text files: file_path, line_no (1-based), line.
 
     Each file is read whole by one task and split on newlines, which is what
-    gives every line its number. Missing paths and unreadable files are
-    skipped so a partial landing does not fail the load. ``file_path`` is relative to
+    gives every line its number. Missing paths are skipped; a damaged file fails
+    the load instead of losing lines. ``file_path`` is relative to
     ``root`` when given.
     """
     present = [p for p in paths if path_exists(spark, p)]
@@ -300,8 +301,6 @@ def read_landed_lines(spark: SparkSession, paths: Sequence[str], root: str | Non
         return spark.createDataFrame([], LINES_SCHEMA)
     text = (
         spark.read.option("recursiveFileLookup", "true")
-        .option("ignoreMissingFiles", "true")
-        .option("ignoreCorruptFiles", "true")
         .text(present, wholetext=True)
         .select(F.col("_metadata.file_path").alias("file_path"), F.col("value"))
     )

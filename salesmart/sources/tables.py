@@ -2,36 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, folder: str, name: str, balance_on: Sequence[str] = ()) -> DataFrame:
-    """The table ``name`` stored as ``{folder}/{name}.parquet``.
-
-    With ``balance_on`` (a unique key of the table), a table that arrives in
-    fewer input splits than the session has cores (one small file holding
-    one row group, say) is hash-spread on that key over the cores, so
-    per-row work is not left to one task. A large table already has more
-    splits than cores and is read as it is. Filters and column pruning reach
-    the scan either way.
-    """
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    if balance_on:
-        try:
-            cores = spark.sparkContext.defaultParallelism
-            splits = df.rdd.getNumPartitions()
-        except Exception:  # a session without RDD access (Spark Connect) reads the table as it is
-            return df
-        if splits < cores:
-            df = df.repartition(cores, *balance_on)
-    return df
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table ``name`` stored as ``{folder}/{name}.parquet``; filters and column choice reach the scan."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def sale_records(spark: SparkSession, folder: str) -> DataFrame:
     """Raw sales already loaded into bronze, one row per loaded line."""
-    return read_table(spark, folder, "sale_records", balance_on=["row_id"])
+    return read_table(spark, folder, "sale_records")
 
 
 def sale_updates(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +22,7 @@ def sale_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Landed files not yet loaded, one row per line: file_path, line_no, line."""
-    return read_table(spark, folder, "raw_lines", balance_on=["file_path", "line_no"])
+    return read_table(spark, folder, "raw_lines")
 
 
 def landed_files(spark: SparkSession, folder: str) -> DataFrame:
