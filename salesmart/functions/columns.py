@@ -87,6 +87,11 @@ def round_half_up(c: str | Column, scale: int = 2) -> Column:
     return F.round(_col(c), scale)
 
 
+def utc_date(c: str | Column) -> Column:
+    """The UTC day of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / 86_400).cast("int"))
+
+
 def hours_between(later: str | Column, earlier: str | Column) -> Column:
     """Exact hours from ``earlier`` to ``later`` (negative when reversed)."""
     return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(3_600_000_000.0)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.functions.columns import ALLOWED_REGIONS, ascii_trim, hours_between, parse_sale_date
+from salesmart.functions.columns import ALLOWED_REGIONS, ascii_trim, hours_between, parse_sale_date, utc_date
+from salesmart.operators.quality import history_trend
+from salesmart.sources import landed
 from salesmart.jobs.common import AS_OF, AS_OF_SQL, missing_sql, sale_date_sql, sales, table
 
 
@@ -39,7 +41,7 @@ def duplicate_rate_by_date(spark: SparkSession, sf_dir: str) -> DataFrame:
         "ingested_at", F.coalesce(F.col("row_id") > F.col("_first"), F.lit(False)).alias("_repeat")
     )
     return (
-        flagged.groupBy(F.to_date("ingested_at").alias("load_date"))
+        flagged.groupBy(utc_date("ingested_at").alias("load_date"))
         .agg(F.count("*").alias("rows"), F.count_if("_repeat").alias("repeats"))
         .withColumn("repeat_share", F.col("repeats") / F.col("rows"))
     )
@@ -57,7 +59,7 @@ def late_arrival_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows per load delay in days (UTC load day minus sale day); undated rows left out."""
     d = parse_sale_date("sale_date")
     s = sales(spark, sf_dir).where(d.isNotNull())
-    delay = F.datediff(F.to_date("ingested_at"), d).cast("int")
+    delay = F.datediff(utc_date("ingested_at"), d).cast("int")
     return s.groupBy(delay.alias("delay_days")).agg(F.count("*").alias("rows"))
 
 
@@ -174,3 +176,34 @@ WHERE s.customer_id IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM shoppers c WHERE c.customer_id = s.customer_id)
   AND EXISTS (SELECT 1 FROM shoppers c WHERE c.customer_id = upper(trim(s.customer_id, ' ')))
 GROUP BY s.customer_id"""
+
+
+def landing_file_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What became of every file of the landing area, listed or not; see ``landed.audit_files``."""
+    loaded = sales(spark, sf_dir).select(F.col("source_file").alias("path"))
+    return landed.audit_files(table(spark, sf_dir, "landed_files"), table(spark, sf_dir, "raw_lines"), loaded)
+
+
+LANDING_FILE_STATUS_SQL = """WITH f AS (SELECT path, any_value(size_bytes) AS size_bytes FROM landed_files GROUP BY 1),
+l AS (SELECT file_path AS path, count(*) AS lines, sum(coalesce(strlen(line), 0) + 1) AS bytes FROM raw_lines GROUP BY 1),
+s AS (SELECT source_file AS path, count(*) AS loaded_rows FROM sale_records GROUP BY 1),
+p AS (SELECT path FROM f UNION SELECT path FROM l UNION SELECT path FROM s)
+SELECT path, CASE WHEN path NOT IN (SELECT path FROM f WHERE path IS NOT NULL) THEN 'unlisted'
+  WHEN NOT regexp_full_match(path, 'landing/sales/(.*/)?[^/_.][^/]*[.](csv|json)', 's') THEN 'ignored'
+  WHEN size_bytes = 0 THEN 'empty' WHEN loaded_rows > 0 THEN 'loaded' WHEN lines IS NULL THEN 'missing'
+  WHEN size_bytes IS DISTINCT FROM bytes THEN 'damaged' ELSE 'ready' END AS status,
+  size_bytes, coalesce(lines, 0) AS lines, coalesce(loaded_rows, 0) AS loaded_rows
+FROM p LEFT JOIN f USING (path) LEFT JOIN l USING (path) LEFT JOIN s USING (path) WHERE path IS NOT NULL"""
+
+
+def quality_history_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each quality check across all recorded runs: status and observed value, and how both moved."""
+    return history_trend(table(spark, sf_dir, "quality_results"))
+
+
+QUALITY_TREND_SQL = """WITH r AS (
+  SELECT * FROM quality_results QUALIFY row_number() OVER (
+    PARTITION BY run_id, check_name, column_name, rule ORDER BY checked_at DESC NULLS LAST, result_id DESC NULLS LAST) = 1)
+SELECT run_id, check_name, column_name, rule, checked_at, status, observed,
+  lag(status) OVER w AS previous_status, observed - lag(observed) OVER w AS observed_change
+FROM r WINDOW w AS (PARTITION BY check_name, column_name, rule ORDER BY checked_at NULLS FIRST, result_id NULLS FIRST)"""

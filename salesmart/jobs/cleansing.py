@@ -157,24 +157,18 @@ FROM sale_records"""
 
 
 # The cleansing chain the sales feed runs with.
-CLEAN_ALL_CONFIG = {
-    "remove_nulls": True,
-    "null_columns": cleanse.KEY_COLUMNS,
-    "standardize_dates": True,
-    "date_columns": {"sale_date": "yyyy-MM-dd"},
-    "clean_text": True,
-    "text_columns": ["region"],
-    "uppercase": True,
-    "handle_missing": True,
-    "fill_strategy": {"sale_amount": "mean", "region": "constant"},
-    "fill_constants": {"region": "UNKNOWN"},
-    "remove_invalid": True,
-}
-
-
 def clean_all(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The configured chain: null drop, date parse, region tidy, fills, validation."""
-    out = cleanse.clean_all(sales(spark, sf_dir), CLEAN_ALL_CONFIG)
+    out = cleanse.clean_all(
+        sales(spark, sf_dir),
+        keys=cleanse.KEY_COLUMNS,
+        dates={"sale_date": "yyyy-MM-dd"},
+        text=["region"],
+        uppercase=True,
+        fills={"sale_amount": "mean", "region": "constant"},
+        constants={"region": "UNKNOWN"},
+        rules=cleanse.DEFAULT_RULES,
+    )
     return out.select("row_id", "sale_date", "region", "sale_amount", "quantity")
 
 

@@ -11,7 +11,7 @@ from salesmart.plans.silver import silver_rows
 from salesmart.sources.tables import read_table, sale_records
 
 # The load time stamped on rows and the clock for freshness (UTC).
-AS_OF = "2025-01-01 02:00:00"
+AS_OF = "2025-01-01 02:00:00+00:00"
 AS_OF_UTC = dt.datetime(2025, 1, 1, 2, 0, 0, tzinfo=dt.timezone.utc)
 # The sale date the quality stage checks.
 TARGET_DATE = "2024-06-15"

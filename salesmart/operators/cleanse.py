@@ -119,35 +119,30 @@ def filter_valid(df: DataFrame, rules: Mapping[str, Rule] | None = None) -> Data
     return df.where(_conjunction(df, rules))
 
 
-def clean_all(df: DataFrame, config: Mapping | None = None) -> DataFrame:
-    """The configured cleansing chain, always in this order.
-
-    1. ``remove_nulls`` (``null_columns``, ``null_how``)
-    2. ``standardize_dates`` (``date_columns``)
-    3. ``clean_text`` (``text_columns``, ``trim_whitespace``, ``uppercase``)
-    4. ``handle_missing`` (``fill_strategy``, ``fill_constants``), with
-       statistics over the rows still present at that point
-    5. ``remove_invalid`` (``validation_rules``)
+def clean_all(
+    df: DataFrame,
+    *,
+    keys: Sequence[str] = (),
+    dates: Mapping[str, str] | None = None,
+    text: Sequence[str] = (),
+    uppercase: bool = False,
+    fills: Mapping[str, object] | None = None,
+    constants: Mapping[str, object] | None = None,
+    order_by: str | None = None,
+    partition_by: Sequence[str] = (),
+    rules: Mapping[str, Rule] | None = None,
+) -> DataFrame:
+    """All cleansing of a table in one call; a step without its argument is left out.
 
-    Every step is off unless switched on.
+    Rows without any of ``keys`` go first, then ``dates`` are parsed by their patterns and
+    ``text`` is trimmed. ``fills`` names a strategy per column, whose statistics cover
+    the rows left by then; forward and backward fills run along ``order_by`` within
+    ``partition_by``. Rows that break one of ``rules`` go last.
     """
     from salesmart.operators.impute import handle_missing_values
 
-    cfg = dict(config or {})
-    out = df
-    if cfg.get("remove_nulls"):
-        out = drop_null_rows(out, cfg.get("null_columns", KEY_COLUMNS), cfg.get("null_how", "all"))
-    if cfg.get("standardize_dates"):
-        out = standardize_dates(out, cfg.get("date_columns"))
-    if cfg.get("clean_text"):
-        out = clean_text(
-            out,
-            cfg.get("text_columns"),
-            cfg.get("trim_whitespace", True),
-            cfg.get("uppercase", False),
-        )
-    if cfg.get("handle_missing"):
-        out = handle_missing_values(out, cfg.get("fill_strategy", {}), cfg.get("fill_constants", {}))
-    if cfg.get("remove_invalid"):
-        out = filter_valid(out, cfg.get("validation_rules"))
-    return out
+    rows = drop_null_rows(df, keys, "all") if keys else df
+    rows = standardize_dates(rows, dates) if dates else rows
+    rows = clean_text(rows, text, uppercase=uppercase) if text else rows
+    rows = handle_missing_values(rows, fills, constants, order_by, partition_by) if fills else rows
+    return filter_valid(rows, rules) if rules else rows

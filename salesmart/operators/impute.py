@@ -4,7 +4,7 @@ A value is missing when it is NULL, or NaN in a float column. Statistics are
 computed over the whole input as one-row aggregates and attached with a
 broadcast cross join, so the fill itself stays a map-side projection. Forward
 and backward fills carry values along an order within a group; they cut the
-order into fixed-width buckets so that no single task ever holds a whole
+order into buckets so that no single task ever holds a whole
 group, however large one store or customer grows.
 """
 
@@ -23,6 +23,7 @@ from pyspark.sql.types import (
 )
 
 from salesmart.functions.columns import is_missing
+from salesmart.session import Scratch, stage
 
 STRATEGIES = (
     "zero",
@@ -98,7 +99,7 @@ def fill_mean(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _attach_stats(df, stats, {c: f"_stat{i}" for i, c in enumerate(names)})
 
 
-def fill_median_approx(df: DataFrame, columns: Sequence[str], accuracy: int = 100_000) -> DataFrame:
+def fill_median_approx(df: DataFrame, columns: Sequence[str], accuracy: int = 10_000) -> DataFrame:
     """Missing becomes an approximate median, one of the column's own values.
 
     One pass with Spark's quantile sketch; the rank of the chosen value is
@@ -111,91 +112,40 @@ def fill_median_approx(df: DataFrame, columns: Sequence[str], accuracy: int = 10
     return _attach_stats(df, stats, {c: f"_stat{i}" for i, c in enumerate(names)})
 
 
-def exact_lower_medians(values: DataFrame, columns: Sequence[str], accuracy: int = 1_000_000) -> DataFrame:
+def exact_lower_medians(values: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row holding the exact lower median of each column (NULL for a column without values).
 
     The lower median is the value at position ceil(n/2) of the n non-NULL
-    values sorted ascending. Three passes serve every column at once:
-
-    1. a quantile sketch brackets each median in a narrow band [lo, hi];
-    2. one aggregate counts the values below and inside each band;
-    3. one scan keeps only in-band values (about 8n/``accuracy`` of them)
-       and ranks them per column.
-
-    If a band misses its median, every value of that column becomes a
-    candidate, so the answer is always exact. Whole-number columns are
-    ranked as longs, other numbers as doubles.
+    values sorted ascending. Equal values are first counted into one row, so a value that
+    half the table holds costs no more than a rare one. The counts are dealt into ranges of
+    (column, value); totals per range tell which range holds the middle, and only that
+    range is ranked. Whole-number columns are ranked as longs, other numbers as doubles.
     """
-    idx = range(len(columns))
-    delta = 4.0 / accuracy
-    quantiles = [max(0.5 - delta, 0.0), min(0.5 + delta, 1.0)]
-    v = {i: F.col(f"_v{i}") for i in idx}
-    integral = {i: isinstance(values.schema[c].dataType, IntegralType) for i, c in enumerate(columns)}
-    renamed = values.select(*[F.col(c).alias(f"_v{i}") for i, c in enumerate(columns)])
-
-    sketch = renamed.agg(
-        *[a for i in idx for a in (F.count(v[i]).alias(f"_n{i}"), F.percentile_approx(v[i], quantiles, accuracy).alias(f"_q{i}"))]
-    )
-    band = sketch.select(
-        *[
-            c
-            for i in idx
-            for c in (
-                F.col(f"_q{i}")[0].alias(f"_lo{i}"),
-                F.col(f"_q{i}")[1].alias(f"_hi{i}"),
-                F.ceil(F.col(f"_n{i}") / 2).cast("long").alias(f"_k{i}"),
-            )
-        ]
-    )
-    inside = {i: v[i].between(F.col(f"_lo{i}"), F.col(f"_hi{i}")) for i in idx}
-    counts = (
-        renamed.crossJoin(F.broadcast(band))
-        .groupBy(*band.columns)
-        .agg(*[a for i in idx for a in (F.count_if(v[i] < F.col(f"_lo{i}")).alias(f"_b{i}"), F.count_if(inside[i]).alias(f"_in{i}"))])
-    )
-    ok = {i: (F.col(f"_b{i}") < F.col(f"_k{i}")) & (F.col(f"_b{i}") + F.col(f"_in{i}") >= F.col(f"_k{i}")) for i in idx}
-    params = counts.select(
-        *[
-            c
-            for i in idx
-            for c in (
-                F.col(f"_lo{i}"),
-                F.col(f"_hi{i}"),
-                ok[i].alias(f"_ok{i}"),
-                F.when(ok[i], F.col(f"_k{i}") - F.col(f"_b{i}")).otherwise(F.col(f"_k{i}")).alias(f"_t{i}"),
-            )
-        ]
-    )
+    integral = [isinstance(values.schema[c].dataType, IntegralType) for c in columns]
+    none = F.lit(None)
     items = F.array(
         *[
-            F.struct(
-                F.lit(i).alias("c"),
-                (F.lit(None).cast("double") if integral[i] else v[i].cast("double")).alias("d"),
-                (v[i].cast("long") if integral[i] else F.lit(None).cast("long")).alias("l"),
-                F.col(f"_t{i}").alias("t"),
-                (v[i].isNotNull() & (~F.col(f"_ok{i}") | inside[i])).alias("keep"),
-            )
-            for i in idx
-        ]
-    )
-    candidates = (
-        renamed.crossJoin(F.broadcast(params))
-        .select(F.explode(F.filter(items, lambda x: x["keep"])).alias("x"))
-        .select("x.c", "x.d", "x.l", "x.t")
-    )
-    ranked = candidates.withColumn("_rn", F.row_number().over(Window.partitionBy("c").orderBy("d", "l")))
-    picked = ranked.where(F.col("_rn") == F.col("t"))
-    return picked.agg(
-        *[
-            F.max(F.when(F.col("c") == i, F.col("l") if integral[i] else F.col("d"))).cast(values.schema[c].dataType).alias(c)
-            for i, c in enumerate(columns)
+            F.struct(F.lit(i).alias("c"), (none if whole else F.col(c)).cast("double").alias("d"), (F.col(c) if whole else none).cast("long").alias("l"))
+            for i, (c, whole) in enumerate(zip(columns, integral, strict=True))
         ]
     )
-
-
-def exact_lower_median(values: DataFrame, column: str, accuracy: int = 1_000_000) -> DataFrame:
+    counts = values.select(F.inline(items)).where("d IS NOT NULL OR l IS NOT NULL").groupBy("c", "d", "l").agg(F.count("*").alias("n"))
+    with Scratch(values.sparkSession, "medians") as scratch:
+        # Stored, so that every reader sees the same ranges.
+        ranged = scratch.stage(counts.repartitionByRange("c", "d", "l").withColumn("part", F.spark_partition_id()))
+        by_part = Window.partitionBy("c").orderBy("part")
+        totals = ranged.groupBy("c", "part").agg(F.sum("n").alias("own")).withColumn("upto", F.sum("own").over(by_part))
+        middle = totals.withColumn("place", F.ceil(F.max("upto").over(Window.partitionBy("c")) / 2)).where("upto >= place AND upto - own < place")
+        inside = ranged.join(middle, ["c", "part"])
+        running = F.col("upto") - F.col("own") + F.sum("n").over(Window.partitionBy("c").orderBy("d", "l"))
+        found = {r["c"]: r for r in inside.withColumn("running", running).where("running >= place").groupBy("c").agg(F.min("d").alias("d"), F.min("l").alias("l")).collect()}
+    medians = [F.lit(found[i]["l" if whole else "d"] if i in found else None) for i, whole in enumerate(integral)]
+    return values.sparkSession.range(1).select(*[m.cast(values.schema[c].dataType).alias(c) for m, c in zip(medians, columns, strict=True)])
+
+
+def exact_lower_median(values: DataFrame, column: str) -> DataFrame:
     """One row with the exact lower median of ``column`` as ``median``."""
-    return exact_lower_medians(values.select(column), [column], accuracy).select(F.col(column).alias("median"))
+    return exact_lower_medians(values.select(column), [column]).select(F.col(column).alias("median"))
 
 
 def fill_median_exact(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -248,7 +198,10 @@ def _carry(
     if isinstance(_dtype(df, order_by), (IntegralType, DecimalType)):
         bucket = F.floor(order / F.lit(bucket_width))
     else:
-        bucket = F.lit(0)
+        # Times, dates, doubles and text have no fixed width, so the rows are dealt into ranges of
+        # the key; they are stored, so that every reader sees the same ranges.
+        df = stage(df.repartitionByRange(*group, order_by).withColumn("_range", F.spark_partition_id()), "carry")
+        bucket = F.col("_range")
     # NaN counts as missing in float columns: blank it so windows skip it.
     clean = {c: _valid(df, c) for c in names}
     keyed = df.withColumns({f"_v{i}": clean[c] for i, c in enumerate(names)}).withColumn("_b", bucket)
@@ -273,7 +226,7 @@ def _carry(
     filled = joined.withColumns(
         {c: F.coalesce(F.last(f"_v{i}", ignorenulls=True).over(upto), F.col(f"_c{i}")).cast(_dtype(df, c)) for i, c in enumerate(names)}
     )
-    return filled.select(*df.columns)
+    return filled.select(*[c for c in df.columns if c != "_range"])
 
 
 def fill_forward(

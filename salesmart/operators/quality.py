@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from pyspark.sql.types import (
 )
 
 from salesmart.functions.columns import ALLOWED_REGIONS, hours_between, missing_flag
+from salesmart.operators.dedup import dedup_by_key
 
 REPORT_SCHEMA = (
     "check_name string, column_name string, rule string, status string, "
@@ -377,3 +379,23 @@ def quality_suite(df: DataFrame, config: Mapping | None = None) -> DataFrame:
         tally(F.col("status") == "WARNING").alias("warnings"),
         tally(F.col("status") == "ERROR").alias("errors"),
     )
+
+
+def history_trend(results: DataFrame) -> DataFrame:
+    """Every check of every run with the status and the change of the observed value since the run before.
+
+    A series is a (check_name, column_name, rule). Of a run's repeated results the newest counts. A
+    series grows by a row per run for ever, so it is windowed in stretches of 30 days, and each stretch is
+    handed the last result before it.
+    """
+    series = ["check_name", "column_name", "rule"]
+    newest = dedup_by_key(results, ["run_id", *series], "checked_at", "latest", [("result_id", "desc")])
+    rows = newest.withColumn("_stretch", F.floor(F.unix_seconds("checked_at") / (30 * 86_400)))
+    last = rows.groupBy(*series, "_stretch").agg(F.max(F.struct("checked_at", "result_id", "status", "observed")).alias("_last"))
+    handed = last.withColumn("_last", F.lag("_last").over(Window.partitionBy(*series).orderBy("_stretch")))
+    same = reduce(lambda a, b: a & b, [F.col(f"r.{c}").eqNullSafe(F.col(f"h.{c}")) for c in [*series, "_stretch"]])
+    joined = rows.alias("r").join(handed.alias("h"), same).select("r.*", "h._last")
+    within = Window.partitionBy(*series, "_stretch").orderBy("checked_at", "result_id")
+    before = F.coalesce(F.lag(F.struct("status", "observed")).over(within), F.when(F.col("_last").isNotNull(), F.struct("_last.status", "_last.observed")))
+    moved = joined.withColumn("_before", before)
+    return moved.select("run_id", *series, "checked_at", "status", "observed", F.col("_before.status").alias("previous_status"), (F.col("observed") - F.col("_before.observed")).alias("observed_change"))

@@ -7,29 +7,19 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.summaries import (
-    customer_summary,
-    daily_summary,
-    monthly_summary,
-    product_summary,
-    weekly_summary,
-)
+from salesmart.operators.summaries import all_summaries
 from salesmart.session import Lakehouse
 
 GOLD_LAYER = "gold"
 
 
+#: The summaries that gold always holds; the weekly one is built on request.
+GOLD_TABLES = ("daily_summary", "monthly_summary", "product_summary", "customer_summary")
+
+
 def gold_frames(silver: DataFrame, weekly: bool = False) -> dict[str, DataFrame]:
     """The gold summaries of silver, by table name, unsorted (tables have no order)."""
-    frames = {
-        "daily_summary": daily_summary(silver, ordered=False),
-        "monthly_summary": monthly_summary(silver, ordered=False),
-        "product_summary": product_summary(silver, ordered=False),
-        "customer_summary": customer_summary(silver, ordered=False),
-    }
-    if weekly:
-        frames["weekly_summary"] = weekly_summary(silver, ordered=False)
-    return frames
+    return all_summaries(silver, [*GOLD_TABLES, *["weekly_summary"] * weekly], ordered=False)
 
 
 def build_gold(silver: DataFrame, lake: Lakehouse, weekly: bool = False) -> DataFrame:

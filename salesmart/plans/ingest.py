@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from salesmart.functions.columns import ISO_DATE, parse_date
-from salesmart.session import Lakehouse, Scratch, scratch_path
+from salesmart.session import Lakehouse, Scratch, scratch_path, stage
 from salesmart.sources.landed import (
     BRONZE_SCHEMA,
     _suffix,
@@ -31,6 +31,7 @@ from salesmart.sources.landed import (
     parse_csv_lines,
     parse_json_lines,
     parse_landed_lines,
+    parse_repaired_lines,
     rejected_lines,
 )
 
@@ -79,6 +80,25 @@ def write_quarantine(lines: DataFrame, lake: Lakehouse, table: str = QUARANTINE_
     return lake.read(QUARANTINE_LAYER, table, bad.schema)
 
 
+def replay_quarantine(lake: Lakehouse, as_of=None, table: str = BRONZE_TABLE, quarantine: str = QUARANTINE_TABLE) -> DataFrame:
+    """Load the quarantined lines whose numbers are merely written badly; the others stay in quarantine.
+
+    Returns every quarantined line with its ``outcome`` ('recovered' or 'dead') and the row it gave. A line that bronze
+    already holds is not added again, so a replay that was stopped half-way can be repeated.
+    """
+    held = lake.read(QUARANTINE_LAYER, quarantine, "file_path string, line_no int, line string, reason string")
+    # The outcome outlives the quarantine table it was read from.
+    replayed = stage(parse_repaired_lines(held.withColumnRenamed("reason", "_reason")), "replay")
+    recovered = loaded_rows(replayed, as_of)
+    if lake.exists(BRONZE_LAYER, table):
+        recovered = recovered.join(read_bronze(lake, table), ["file_path", "line_no"], "left_anti")
+    lake.write(recovered.select(BRONZE_SCHEMA.fieldNames()), BRONZE_LAYER, table, "append")
+    with Scratch(lake.spark, "dead-lines") as scratch:
+        good = replayed.where("reason IS NULL").select("file_path", "line_no")
+        lake.write(scratch.stage(held.join(good, ["file_path", "line_no"], "left_anti").select(held.columns)), QUARANTINE_LAYER, quarantine)
+    return replayed.withColumn("outcome", F.when(F.col("reason").isNull(), "recovered").otherwise("dead"))
+
+
 def load_with_metrics(
     lines: DataFrame,
     listing: DataFrame,

@@ -1,4 +1,4 @@
-"""The nightly run: ingest landed CSV files, build silver, validate it.
+"""The nightly runs: landed files alone into a new silver, or added to the tables that exist.
 
 Stages run in order and a stage runs only when every earlier stage
 succeeded. The result is one summary row per stage that ran.
@@ -6,13 +6,31 @@ succeeded. The result is one summary row per stage that ran.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.plans.ingest import bronze_as_sales, csv_rows, full_load, read_bronze
-from salesmart.plans.silver import SILVER_COLUMNS, read_silver, silver_rows, write_silver
-from salesmart.plans.validate import validate_stored
-from salesmart.session import Lakehouse
+from salesmart.plans.gold import build_gold
+from salesmart.plans.ingest import (
+    BRONZE_LAYER,
+    BRONZE_TABLE,
+    OPS_LAYER,
+    QUARANTINE_LAYER,
+    QUARANTINE_TABLE,
+    bronze_as_sales,
+    csv_rows,
+    full_load,
+    json_rows,
+    read_bronze,
+)
+from salesmart.plans.silver import SILVER_COLUMNS, add_bronze_rows, read_silver, silver_rows, write_silver
+from salesmart.plans.validate import run_suite, suite_config, validate_stored
+from salesmart.session import Lakehouse, stage
+from salesmart.sources.landed import parse_landed_lines, rejected_lines
+
+log = logging.getLogger(__name__)
 
 STAGE_SCHEMA = "run_id string, stage string, status string, rows_out long, run_status string"
 
@@ -36,28 +54,85 @@ def _validate(lake: Lakehouse, target_date) -> tuple[bool, int]:
     return result["verdict"] == "SUCCESS", int(result["records_checked"])
 
 
-def nightly_run(spark: SparkSession, lines: DataFrame, lake: Lakehouse, run_id: str, as_of, target_date) -> DataFrame:
-    """Run ingest, transform and validate; stop at the first stage that does not succeed.
+def run_stages(spark: SparkSession, run_id: str, steps: Sequence[tuple[str, Callable[[], tuple[bool, int]]]]) -> DataFrame:
+    """Run the steps in order up to the first that does not succeed; one row per stage that ran.
 
-    rows_out is the rows written by ingest, the silver rows for transform
-    and the rows checked for validate. run_status is SUCCESS only when all
-    three stages ran and succeeded.
+    A step returns whether it succeeded and its row count. run_status is SUCCESS only when all of them did.
     """
     stages: list[tuple[str, str, int | None]] = []
-    steps = [
-        ("ingest", lambda: (True, _ingest(lines, lake, as_of))),
-        ("transform", lambda: (True, _transform(lake))),
-        ("validate", lambda: _validate(lake, target_date)),
-    ]
     for name, step in steps:
         try:
             ok, rows = step()
         except Exception:  # a failed stage is reported, and later stages do not run
+            log.exception("stage %s of run %s failed", name, run_id)
             ok, rows = False, None
         stages.append((name, "SUCCESS" if ok else "FAILED", rows))
         if not ok:
             break
     run_ok = len(stages) == len(steps) and all(s[1] == "SUCCESS" for s in stages)
-    run_status = "SUCCESS" if run_ok else "FAILED"
-    out = spark.createDataFrame([(run_id, n, s, r, run_status) for n, s, r in stages], STAGE_SCHEMA)
-    return out.select("run_id", "stage", "status", F.col("rows_out").cast("long"), "run_status")
+    return spark.createDataFrame([(run_id, n, s, r, "SUCCESS" if run_ok else "FAILED") for n, s, r in stages], STAGE_SCHEMA)
+
+
+def nightly_run(spark: SparkSession, lines: DataFrame, lake: Lakehouse, run_id: str, as_of, target_date) -> DataFrame:
+    """Run ingest, transform and validate over the landed files alone.
+
+    rows_out is the rows written by ingest, the silver rows for transform
+    and the rows checked for validate.
+    """
+    steps = [
+        ("ingest", lambda: (True, _ingest(lines, lake, as_of))),
+        ("transform", lambda: (True, _transform(lake))),
+        ("validate", lambda: _validate(lake, target_date)),
+    ]
+    return run_stages(spark, run_id, steps)
+
+
+# A new row beats every stored one of the same date; new rows are ordered by file, then line.
+NEW_FILES_FIRST = (("_new", "desc"), *FILE_ORDER_TIEBREAK)
+APPLIED_FILES = "silver_files"
+
+
+def start_from(sales: DataFrame, lake: Lakehouse) -> None:
+    """Give the lakehouse its first bronze and silver tables, from sales loaded earlier."""
+    full_load(sales.withColumn("line_no", F.lit(None).cast("int")), lake)
+    write_silver(silver_rows(sales), lake)
+    lake.write(sales.select("source_file").distinct(), OPS_LAYER, APPLIED_FILES)
+
+
+def add_new_files(spark: SparkSession, lines: DataFrame, lake: Lakehouse, run_id: str, products: DataFrame, as_of) -> DataFrame:
+    """Load the files that bronze lacks, then bring silver, gold and the quality history up to date.
+
+    Files are the unit of progress: a file is new while no bronze row names it, and awaits silver until it is noted
+    as applied. So a run that stopped anywhere is finished by the next one, and a run without new files changes nothing.
+    """
+    bronze = lake.read(BRONZE_LAYER, BRONZE_TABLE)
+    files = lines.select("file_path").distinct()
+
+    def ingest() -> tuple[bool, int]:
+        bad = rejected_lines(parse_landed_lines(lines))
+        if lake.exists(QUARANTINE_LAYER, QUARANTINE_TABLE):
+            bad = bad.join(lake.read(QUARANTINE_LAYER, QUARANTINE_TABLE, bad.schema).select("file_path").distinct(), "file_path", "left_anti").select(bad.columns)
+        lake.write(bad, QUARANTINE_LAYER, QUARANTINE_TABLE, "append")
+        known = bronze.select(F.col("source_file").alias("file_path")).distinct()
+        new = lines.join(files.join(known, "file_path", "left_anti"), "file_path", "left_semi")
+        rows = stage(bronze_as_sales(csv_rows(new, as_of).unionByName(json_rows(new, as_of))), "new-files")
+        lake.write(rows.select(bronze.columns), BRONZE_LAYER, BRONZE_TABLE, "append")
+        return True, rows.count()
+
+    def transform() -> tuple[bool, int]:
+        loaded = lake.read(BRONZE_LAYER, BRONZE_TABLE, bronze.schema)
+        applied = lake.read(OPS_LAYER, APPLIED_FILES, "source_file string")
+        waiting = stage(loaded.select("source_file").distinct().join(applied, "source_file", "left_anti"), "waiting-files")
+        if waiting.isEmpty():
+            return True, 0
+        rows = loaded.join(waiting, "source_file", "left_semi")
+        add_bronze_rows(lake, rows, NEW_FILES_FIRST)
+        lake.write(waiting, OPS_LAYER, APPLIED_FILES, "append")
+        return True, rows.count()
+
+    def check() -> tuple[bool, int]:
+        report = run_suite(read_silver(lake), lake, run_id, suite_config(products, as_of))
+        return True, report.count()
+
+    steps = [("ingest", ingest), ("transform", transform), ("gold", lambda: (True, build_gold(read_silver(lake), lake).count())), ("quality", check)]
+    return run_stages(spark, run_id, steps)

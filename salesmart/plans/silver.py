@@ -7,14 +7,15 @@ window on ``transaction_id``). Silver is stored partitioned by
 
 from __future__ import annotations
 
+import datetime as dt
 import functools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from salesmart.functions.columns import ISO_DATE, parse_date, parse_sale_date
+from salesmart.functions.columns import ISO_DATE, parse_date, parse_sale_date, utc_date
 from salesmart.operators.cleanse import DEFAULT_RULES, KEY_COLUMNS, filter_valid, validity
 from salesmart.operators.dedup import dedup_by_key
 from salesmart.operators.summaries import revenue_columns
@@ -96,6 +97,23 @@ def run_funnel(bronze: DataFrame) -> DataFrame:
     return funnel.withColumn("duplicates_removed", F.col("cleansed_records") - F.col("deduped_records"))
 
 
+def version_history(bronze: DataFrame) -> DataFrame:
+    """Every row that silver has shown on some load day, with the days between which it was current.
+
+    ``valid_from`` is the UTC load day on which the row won its transaction and ``valid_to`` the day on which
+    another took its place (NULL while current). Each transaction keeps one
+    row per load day before the versions are compared, so a window never holds more than its load days.
+    """
+    rows = _dated(cleanse_for_silver(bronze)).withColumn("valid_from", utc_date("ingested_at")).where("valid_from IS NOT NULL")
+    daily = dedup_by_key(rows, ["transaction_id", "valid_from"], "sale_date", "latest", DEFAULT_TIEBREAK)
+    days = Window.partitionBy("transaction_id").orderBy("valid_from")
+    # Structs compare field by field and NULL is least, so a row without a date loses.
+    own = F.struct("sale_date", "row_id")
+    best = daily.withColumn("_own", own).withColumn("_before", F.max(own).over(days.rowsBetween(Window.unboundedPreceding, -1)))
+    won = best.where("_before IS NULL OR _own > _before").withColumn("valid_to", F.lead("valid_from").over(days))
+    return won.select("row_id", "transaction_id", "sale_date", "sale_amount", "quantity", "valid_from", "valid_to")
+
+
 def write_silver(silver: DataFrame, lake: Lakehouse, table: str = SILVER_TABLE) -> str:
     """Replace the silver table, partitioned by sale_date.
 
@@ -148,26 +166,53 @@ def merge_rows(silver: DataFrame, updates: DataFrame) -> DataFrame:
     return kept.unionByName(newest)
 
 
-def merge_updates(lake: Lakehouse, updates: DataFrame, table: str = SILVER_TABLE) -> None:
-    """Upsert the correction feed into the stored silver table in place.
+def replace_transactions(lake: Lakehouse, newest: DataFrame, table: str = SILVER_TABLE, null_is_id: bool = False) -> list[dt.date | None]:
+    """Put ``newest`` (one row per transaction) in the place of those transactions' stored silver rows.
 
-    Only the date partitions touched by the merge are rewritten: those that
-    lose a replaced row and those that gain a correction. The new contents of
-    those partitions are first staged under the checkpoint folder, because a
-    table cannot be overwritten while it is being read, then swapped in. A
-    date whose last row moved away ends up empty. A rerun rewrites the same partitions with
-    the same rows.
+    Only the date partitions that lose or gain a row are read whole and
+    rewritten; their dates are returned. The new contents are first staged under the
+    checkpoint folder, because a table cannot be overwritten while it is
+    being read. A date whose last row moved away ends up empty. A rerun rewrites the same partitions
+    with the same rows. With ``null_is_id`` the rows without an id are one transaction.
     """
-    spark = lake.spark
     silver = read_silver(lake, table)
-    newest = updates_as_silver(latest_updates(updates), silver)
-    replaced_dates = silver.join(newest.select("transaction_id"), "transaction_id", "left_semi").select("sale_date")
-    touched = replaced_dates.unionByName(newest.select("sale_date")).distinct().select(F.col("sale_date").alias("_touched"))
-    in_touched = silver.join(touched, F.col("sale_date").eqNullSafe(F.col("_touched")), "left_semi")
-    new_parts = in_touched.join(newest.select("transaction_id"), "transaction_id", "left_anti").unionByName(newest)
-    with Scratch(spark, "silver-merge") as scratch:
-        dates = [r[0] for r in scratch.stage(touched).collect()]
-        lake.replace_partitions(scratch.stage(new_parts), SILVER_LAYER, table, "sale_date", dates)
+    with Scratch(lake.spark, "silver-upsert") as scratch:
+        newest = scratch.stage(newest)
+        ids = newest.select(F.col("transaction_id").alias("_id"))
+        same = F.col("transaction_id").eqNullSafe(F.col("_id")) if null_is_id else F.col("transaction_id") == F.col("_id")
+        replaced = silver.join(ids, same, "left_semi").select("sale_date")
+        dates = [r[0] for r in replaced.union(newest.select("sale_date")).distinct().collect()]
+        # Literal dates prune the scan to the touched partitions.
+        kept = in_dates(silver, dates).join(ids, same, "left_anti")
+        lake.replace_partitions(scratch.stage(kept.unionByName(newest)), SILVER_LAYER, table, "sale_date", dates)
+    return dates
+
+
+def in_dates(silver: DataFrame, dates: Sequence[dt.date | None]) -> DataFrame:
+    """Silver rows whose sale_date is one of ``dates``, where None stands for rows without a date."""
+    known = F.col("sale_date").isin([d for d in dates if d is not None])
+    return silver.where(known | F.col("sale_date").isNull() if None in dates else known)
+
+
+def merge_updates(lake: Lakehouse, updates: DataFrame, table: str = SILVER_TABLE) -> list[dt.date | None]:
+    """Upsert the correction feed into the stored silver table; returns the dates rewritten."""
+    return replace_transactions(lake, updates_as_silver(latest_updates(updates), read_silver(lake, table)), table)
+
+
+def add_bronze_rows(lake: Lakehouse, rows: DataFrame, tiebreak: Sequence[tuple[str, str]] = DEFAULT_TIEBREAK, table: str = SILVER_TABLE) -> list[dt.date | None]:
+    """Bring stored silver up to date with newly loaded bronze rows; returns the dates rewritten.
+
+    Silver holds the winner of all earlier rows of a transaction, so the new rows only
+    compete with that one: earlier bronze rows are not read again. ``tiebreak`` may
+    also name ``_new``, 1 in new rows and 0 in stored ones.
+    """
+    silver = read_silver(lake, table)
+    fresh = _dated(cleanse_for_silver(rows)).withColumn("_new", F.lit(1))
+    ids = fresh.select(F.col("transaction_id").alias("_id")).distinct()
+    stored = silver.join(ids, F.col("transaction_id").eqNullSafe(F.col("_id")), "left_semi").withColumn("_new", F.lit(0))
+    # Equal rows keep the stored one's place, so a rerun changes nothing.
+    winners = dedup_by_key(fresh.unionByName(stored, allowMissingColumns=True), ["transaction_id"], "sale_date", "latest", tiebreak)
+    return replace_transactions(lake, revenue_columns(winners, scale=2).select(silver.columns), table, null_is_id=True)
 
 
 def transform(spark: SparkSession, bronze: DataFrame, lake: Lakehouse, tiebreak=DEFAULT_TIEBREAK) -> DataFrame:

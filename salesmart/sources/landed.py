@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,6 +109,13 @@ def parse_csv_lines(lines: DataFrame, header_lines: int = 1) -> DataFrame:
 _JSON_SCHEMA = StructType([*SALE_LINE_SCHEMA.fields, StructField("_corrupt_record", StringType(), True)])
 
 
+def _one_object(line: Column) -> Column:
+    """Whether a line holds one JSON object and nothing else."""
+    # Put into an array, a line that holds more than its one object is malformed or has two elements.
+    alone = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<struct<transaction_id:string>>", {"allowNonNumericNumbers": "true"})
+    return (F.size(alone) == 1) & line.rlike(_OBJECT)
+
+
 def parse_json_lines(lines: DataFrame) -> DataFrame:
     """Parse JSON-lines data into typed sales columns plus a rejection ``reason``.
 
@@ -122,13 +130,10 @@ def parse_json_lines(lines: DataFrame) -> DataFrame:
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "allowNonNumericNumbers": "true"},
     )
     staged = lines.select("file_path", F.col("line_no").cast("int").alias("line_no"), "line", parsed.alias("_p"))
-    # Put into an array, a line that holds more than its one object is malformed or has two elements.
-    alone = F.from_json(F.concat(F.lit("["), F.col("line"), F.lit("]")), "array<struct<transaction_id:string>>", {"allowNonNumericNumbers": "true"})
     good = (
         F.col("_p").isNotNull()
-        & (F.size(alone) == 1)
+        & _one_object(F.col("line"))
         & F.col("_p._corrupt_record").isNull()
-        & F.col("line").rlike(_OBJECT)
         & ~F.col("line").rlike(_QUOTED_NUMBER)
     )
     reason = (
@@ -144,6 +149,30 @@ def parse_json_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def parse_repaired_lines(lines: DataFrame) -> DataFrame:
+    """Parse landed lines once more, reading badly written numbers.
+
+    In sale_amount, quantity and discount one leading '$' is dropped, and a JSON string
+    there is read like the text of a CSV field. Everything else keeps the rules of loading.
+    """
+    csv = lines.where(F.col("file_path").endswith(".csv"))
+    fields = F.split("line", ",", -1)
+    plain = [F.regexp_replace(fields.getItem(i), r"^\$", "") if c in NUMERIC_COLUMNS else fields.getItem(i) for i, c in enumerate(SALES_COLUMNS)]
+    repaired = F.when(F.size(fields) == len(SALES_COLUMNS), F.concat_ws(",", *plain)).otherwise(F.col("line"))
+    from_csv = parse_csv_lines(csv.withColumn("line", repaired))
+
+    # Read as text, numbers and quoted numbers look alike; the number rules of CSV fields then decide.
+    as_text = StructType([StructField(c, StringType()) for c in [*SALES_COLUMNS, "_corrupt_record"]])
+    parsed = F.from_json("line", as_text, {"columnNameOfCorruptRecord": "_corrupt_record", "allowNonNumericNumbers": "true"})
+    rows = lines.where(F.col("file_path").endswith(".json")).withColumn("_p", parsed)
+    field = {c: F.nullif(F.regexp_replace(f"_p.{c}", r"^\$", ""), F.lit("")) if c in NUMERIC_COLUMNS else F.col(f"_p.{c}") for c in SALES_COLUMNS}
+    read = {c: (_long_field if c == "quantity" else _double_field)(field[c]) for c in NUMERIC_COLUMNS}
+    good = _one_object(F.col("line")) & F.col("_p._corrupt_record").isNull() & read["sale_amount"][0] & read["quantity"][0] & read["discount"][0]
+    reason = F.when(~F.coalesce(good, F.lit(False)), F.lit("bad_json"))
+    typed = [F.when(reason.isNull(), read[c][1] if c in read else field[c]).alias(c) for c in SALES_COLUMNS]
+    return from_csv.unionByName(rows.select("file_path", F.col("line_no").cast("int").alias("line_no"), "line", reason.alias("reason"), *typed))
+
+
 def _suffix(c: Column, suffixes: Sequence[str]) -> Column:
     cond = F.lit(False)
     for s in suffixes:
@@ -192,6 +221,36 @@ def file_manifest(listing: DataFrame, prefix: str = "landing/sales/", suffixes:
     return listing.where(cond).select("path", "size_bytes", "modified_at")
 
 
+def audit_files(listing: DataFrame, lines: DataFrame, loaded: DataFrame, prefix: str = "landing/sales/") -> DataFrame:
+    """One row per file that the listing, the landed ``lines`` or the ``loaded`` rows name, with its status.
+
+    The first that holds: 'unlisted'; 'ignored' (not a visible '.csv' or '.json' file under ``prefix``); 'empty';
+    'loaded'; 'missing' (listed, but no line arrived); 'damaged' (its lines, with their
+    line ends, do not add up to the listed size); 'ready'. Each table is reduced to one row per file before they meet.
+    """
+    none = F.lit(None).cast("long")
+    parts = [
+        listing.groupBy("path").agg(F.lit(1).alias("listed"), F.first("size_bytes").alias("size_bytes"), none.alias("lines"), none.alias("bytes"), none.alias("loaded_rows")),
+        lines.groupBy(F.col("file_path").alias("path")).agg(
+            F.lit(0).alias("listed"), none.alias("size_bytes"), F.count("*").alias("lines"), F.sum(F.coalesce(F.octet_length("line"), F.lit(0)) + 1).alias("bytes"), none.alias("loaded_rows")
+        ),
+        loaded.groupBy("path").agg(F.lit(0).alias("listed"), none.alias("size_bytes"), none.alias("lines"), none.alias("bytes"), F.count("*").alias("loaded_rows")),
+    ]
+    files = reduce(DataFrame.unionByName, parts).where("path IS NOT NULL").groupBy("path").agg(*[F.max(c).alias(c) for c in ("listed", "size_bytes", "lines", "bytes", "loaded_rows")])
+    name = F.regexp_extract("path", r"[^/]*$", 0)
+    ignored = ~F.col("path").startswith(prefix) | name.startswith("_") | name.startswith(".") | ~_suffix(F.col("path"), [".csv", ".json"])
+    status = (
+        F.when(F.col("listed") == 0, "unlisted")
+        .when(ignored, "ignored")
+        .when(F.col("size_bytes") == 0, "empty")
+        .when(F.col("loaded_rows") > 0, "loaded")
+        .when(F.col("lines").isNull(), "missing")
+        .when(~F.col("size_bytes").eqNullSafe(F.col("bytes")), "damaged")
+        .otherwise("ready")
+    )
+    return files.select("path", status.alias("status"), "size_bytes", F.coalesce("lines", F.lit(0)).alias("lines"), F.coalesce("loaded_rows", F.lit(0)).alias("loaded_rows"))
+
+
 def files_modified_since(manifest: DataFrame, last_processed: dt.datetime | str) -> DataFrame:
     """Files modified strictly after ``last_processed``."""
     return manifest.where(F.col("modified_at") > F.lit(last_processed).cast("timestamp"))

@@ -21,6 +21,7 @@ from salesmart.plans.ingest import csv_rows
 from salesmart.session import path_exists
 
 EPOCH = "epoch"
+DELTAS_SCHEMA = "sale_day date, total_revenue double, transaction_count long"
 
 
 def _run(query: StreamingQuery) -> StreamingQuery:
@@ -68,35 +69,16 @@ def _write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
     )
 
 
-# Most candidate keys of one micro-batch that are broadcast to probe the history.
-BROADCAST_KEYS_LIMIT = 2_000_000
-
-
-def first_arrivals(
-    batch: DataFrame,
-    seen: DataFrame | None,
-    key: str = "transaction_id",
-    order: str = "row_id",
-    broadcast_limit: int = BROADCAST_KEYS_LIMIT,
-) -> DataFrame:
+def first_arrivals(batch: DataFrame, seen: DataFrame | None, key: str = "transaction_id", order: str = "row_id") -> DataFrame:
     """Rows of ``batch`` that are the first arrival of their key.
 
     Within the batch the least ``order`` wins; keys already in ``seen`` are
     dropped. Rows with a NULL key all pass.
-
-    The history of seen keys grows without bound while a micro-batch does
-    not, so when the batch's candidate keys number at most
-    ``broadcast_limit`` (counted first), they are broadcast and the history
-    is only scanned against them; a larger batch falls back to a shuffled
-    anti join.
     """
     keyed = batch.where(F.col(key).isNotNull())
     firsts = dedup_by_key(keyed, [key], None, tiebreak=[(order, "asc")])
     if seen is not None:
-        history = seen.select(key)
-        if firsts.count() <= broadcast_limit:
-            history = history.join(F.broadcast(firsts.select(key)), key, "left_semi")
-        firsts = firsts.join(history, key, "left_anti")
+        firsts = firsts.join(seen.select(key), key, "left_anti")
     return firsts.unionByName(batch.where(F.col(key).isNull()))
 
 
@@ -109,7 +91,7 @@ def dedup_stream(stream: DataFrame, sink: str, checkpoint: str, wait: bool = Tru
     spark = stream.sparkSession
 
     def each(batch: DataFrame, epoch_id: int) -> None:
-        earlier = read_epochs(spark, sink, before=epoch_id)
+        earlier = read_epochs(spark, sink, f"transaction_id string, {EPOCH} long", epoch_id)
         seen = earlier.where(F.col("transaction_id").isNotNull()) if earlier is not None else None
         _write_epoch(first_arrivals(batch, seen), sink, epoch_id)
 
@@ -131,10 +113,11 @@ def revenue_stream(stream: DataFrame, firsts_sink: str, deltas_sink: str, checkp
     )
 
     def each(batch: DataFrame, epoch_id: int) -> None:
-        seen = read_epochs(spark, firsts_sink, before=epoch_id)
+        seen = read_epochs(spark, firsts_sink, f"transaction_id string, {EPOCH} long", epoch_id)
         firsts = first_arrivals(batch.select("row_id", "transaction_id", "sale_day", "sale_amount"), seen)
         _write_epoch(firsts, firsts_sink, epoch_id)
-        written = spark.read.parquet(firsts_sink).where(F.col(EPOCH) == F.lit(epoch_id))
+        # The schema is given, because a first batch without a usable row leaves no file to infer it from.
+        written = spark.read.schema(firsts.withColumn(EPOCH, F.lit(0).cast("long")).schema).parquet(firsts_sink).where(F.col(EPOCH) == F.lit(epoch_id))
         deltas = written.groupBy("sale_day").agg(
             F.sum("sale_amount").alias("total_revenue"), F.count("*").alias("transaction_count")
         )
@@ -146,7 +129,7 @@ def revenue_stream(stream: DataFrame, firsts_sink: str, deltas_sink: str, checkp
 
 def daily_revenue_totals(spark: SparkSession, deltas_sink: str) -> DataFrame:
     """The running daily totals so far: the sum of every epoch's deltas."""
-    deltas = spark.read.parquet(deltas_sink)
+    deltas = spark.read.schema(DELTAS_SCHEMA).parquet(deltas_sink)
     return deltas.groupBy(F.col("sale_day").alias("sale_date")).agg(
         F.sum("total_revenue").cast("double").alias("total_revenue"),
         F.sum("transaction_count").cast("long").alias("transaction_count"),
@@ -171,7 +154,7 @@ def late_dropping_daily_totals(
     marks_sink = sink.rstrip("/") + "_marks"
 
     def each(batch: DataFrame, epoch_id: int) -> None:
-        earlier = read_epochs(spark, marks_sink, before=epoch_id)
+        earlier = read_epochs(spark, marks_sink, f"newest_day date, {EPOCH} long", epoch_id)
         newest = earlier.agg(F.max("newest_day")).first()[0] if earlier is not None else None
         late = F.lit(False) if newest is None else F.col("sale_day") < F.date_sub(F.lit(newest), delay_days)
         deltas = (
@@ -193,7 +176,7 @@ def late_dropping_daily_totals(
 
 def watermarked_daily_totals(spark: SparkSession, sink: str) -> DataFrame:
     """Per sale day, the totals of the rows the watermarked stream kept."""
-    deltas = spark.read.parquet(sink)
+    deltas = spark.read.schema(DELTAS_SCHEMA).parquet(sink)
     return deltas.groupBy(F.col("sale_day").alias("sale_date")).agg(
         F.sum("total_revenue").cast("double").alias("total_revenue"),
         F.sum("transaction_count").cast("long").alias("transaction_count"),

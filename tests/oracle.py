@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["sale_records", "sale_updates", "raw_lines", "landed_files", "products", "stores", "shoppers"]
+TABLES = ["quality_results", "sale_records", "sale_updates", "raw_lines", "landed_files", "products", "stores", "shoppers"]
 
 
 def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:

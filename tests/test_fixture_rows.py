@@ -248,18 +248,17 @@ def test_standardize_dates_is_strict(spark):
 
 def test_clean_all_order_and_defaults(sales):
     assert cleanse.clean_all(sales).count() == 12
-    cfg = {
-        "remove_nulls": True,
-        "standardize_dates": True,
-        "clean_text": True,
-        "text_columns": ["region"],
-        "uppercase": True,
-        "handle_missing": True,
-        "fill_strategy": {"sale_amount": "mean", "region": "constant"},
-        "fill_constants": {"region": "UNKNOWN"},
-        "remove_invalid": True,
-    }
-    out = {r["row_id"]: r for r in cleanse.clean_all(sales, cfg).collect()}
+    cleaned = cleanse.clean_all(
+        sales,
+        keys=cleanse.KEY_COLUMNS,
+        dates={"sale_date": "yyyy-MM-dd"},
+        text=["region"],
+        uppercase=True,
+        fills={"sale_amount": "mean", "region": "constant"},
+        constants={"region": "UNKNOWN"},
+        rules=cleanse.DEFAULT_RULES,
+    )
+    out = {r["row_id"]: r for r in cleaned.collect()}
     # Mean over the 10 rows left after the null drop that have an amount.
     mean = (100 + 110 + 50 + 50 + 30 - 20 + 10 + 20 + 150000 + 40) / 10
     assert out[7]["sale_amount"] == mean

@@ -57,13 +57,12 @@ def _lower_median(values):
     return vs[math.ceil(len(vs) / 2) - 1] if vs else None
 
 
-@pytest.mark.parametrize("accuracy", [10, 1_000_000])
-def test_exact_median_matches_brute_force_even_when_the_band_misses(spark, accuracy):
+def test_exact_median_matches_brute_force_with_many_equal_values(spark):
     rng = random.Random(7)
-    values = [float(rng.randint(0, 50)) for _ in range(1001)] + [None, float("nan")]
+    values = [float(rng.randint(0, 50)) for _ in range(1001)] + [7.0] * 900 + [None, float("nan")]
     df = spark.createDataFrame([(v,) for v in values], "v double")
     present = df.selectExpr("CASE WHEN isnan(v) THEN NULL ELSE v END AS v")
-    got = impute.exact_lower_median(present, "v", accuracy=accuracy).collect()
+    got = impute.exact_lower_median(present, "v").collect()
     assert [r["median"] for r in got] == [_lower_median(values)]
 
 
@@ -107,3 +106,10 @@ def test_strategies_by_name_and_constants(spark):
     assert (out["region"], out["amount"], out["qty"]) == ("Unknown", 0.0, 7)
     with pytest.raises(ValueError):
         impute.handle_missing_values(_table(spark, rows), {"region": "forward_fill"})
+
+
+@pytest.mark.parametrize("fill,expected", [(impute.fill_forward, lambda i: i - i % 3), (impute.fill_backward, lambda i: i + -i % 3)])
+def test_carries_along_a_timestamp_cross_its_ranges(spark, fill, expected):
+    df = spark.range(90).selectExpr("id", "timestamp_seconds(id) AS at", "CASE WHEN id % 3 = 0 THEN id END AS v")
+    filled = {r["id"]: r["v"] for r in fill(df, ["v"], "at").collect()}
+    assert filled == {i: expected(i) if expected(i) < 90 else None for i in range(90)}

@@ -40,16 +40,14 @@ def test_first_arrivals_survive_a_restart_on_new_drops(spark, scratch_dir):
     assert got == [1, 3, 4, 6, 8]
 
 
-def test_first_arrivals_same_with_broadcast_probe_or_shuffled_join(spark):
+def test_first_arrivals_leave_out_keys_seen_before(spark):
     batch = spark.createDataFrame(
         [(10, "T1", "2024-01-01", 1.0, 1, None), (11, "T9", "2024-01-01", 1.0, 1, None), (9, "T9", "2024-01-01", 1.0, 1, None),
          (12, None, "2024-01-01", 1.0, 1, None)],
         SALES,
     )
     seen = spark.createDataFrame([("T1",), ("T5",)], "transaction_id string")
-    probe = sorted(r["row_id"] for r in streaming.first_arrivals(batch, seen).collect())
-    shuffled = sorted(r["row_id"] for r in streaming.first_arrivals(batch, seen, broadcast_limit=0).collect())
-    assert probe == shuffled == [9, 12]
+    assert sorted(r["row_id"] for r in streaming.first_arrivals(batch, seen).collect()) == [9, 12]
 
 
 def test_running_revenue_counts_each_transaction_once(spark, scratch_dir):
