@@ -83,7 +83,8 @@ def common_shingles(texts: DataFrame, total: int) -> tuple[np.ndarray, int]:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text", limit=8 << 20):
-                heads = np.sort((np.concatenate(shingle_sets(part.column("text"), WORDS)) >> np.uint64(64 - bits)).astype(np.uint32))
+                pieces = [np.concatenate(shingle_sets(piece.column("text"), WORDS)) for piece in text_slices(part, "text", limit=1 << 20)]
+                heads = np.sort(np.concatenate([(piece >> np.uint64(64 - bits)).astype(np.uint32) for piece in pieces]))
                 cuts = np.searchsorted(heads, np.arange(1, 1 << _RANGE_BITS, dtype=np.uint64) << np.uint64(low))
                 # Bytes of equal weight side by side compress well in sorted numbers.
                 packed = [h.view(np.uint8).reshape(-1, 4).T.tobytes() for h in np.split(heads, cuts)]

@@ -38,6 +38,8 @@ UPDATES = 36_000
 BUCKETS = 1 << 18
 #: Texts from this score on count as good.
 GOOD = 0.3
+#: Bytes of text whose features are made at a time: they take some 50 times as much memory.
+SLICE_BYTES = 512 << 10
 
 _BYTES = np.arange(256)
 _UPPER = (_BYTES >= 65) & (_BYTES <= 90)
@@ -72,7 +74,7 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         shapes = np.where(kinds == 3, words, shapes)
     else:
         shapes = words
-    offsets = np.append(0, np.cumsum(begins))[ends]
+    offsets = np.searchsorted(np.flatnonzero(begins), ends)
     row = np.repeat(np.arange(len(texts)), np.diff(offsets))
     together = row[1:] == row[:-1]
     a, b = words[:-1][together], words[1:][together]
@@ -125,7 +127,7 @@ def train(labelled: DataFrame, text: str, label: str, key: str, most: int = TRAI
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", SLICE_BYTES):
                 bucket, value, offsets = features(part.column("text"))
                 offsets = pa.array(offsets, pa.int32())
                 yield pa.record_batch(
@@ -152,7 +154,7 @@ def score(df: DataFrame, text: str, weights: np.ndarray) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, text):
+            for part in text_slices(batch, text, SLICE_BYTES):
                 bucket, value, offsets = features(part.column(text))
                 total = np.add.reduceat(model.value[bucket] * value, offsets[:-1])
                 made = 1 / (1 + np.exp(-total.astype(np.float64)))

@@ -16,6 +16,8 @@ import pyarrow as pa
 
 #: Bytes of text hashed at a time; a longer single text is still taken whole.
 SLICE_BYTES = 2 << 20
+#: Bytes whose 64-bit codes are held at a time; a longer single word is still taken whole.
+BLOCK_BYTES = 256 << 10
 
 _BYTES = np.arange(256)
 _SPACE = (_BYTES == 32) | ((_BYTES >= 9) & (_BYTES <= 13))
@@ -60,8 +62,17 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def hash_runs(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each run of byte codes; runs begin at ``starts`` and fill the array."""
-    if not len(starts):
-        return np.zeros(0, np.uint64)
+    hashes = np.empty(len(starts), np.uint64)
+    ends = np.append(starts[1:], len(codes))
+    first = 0
+    while first < len(starts):
+        last = max(int(np.searchsorted(ends, starts[first] + BLOCK_BYTES, side="right")), first + 1)
+        hashes[first:last] = _hash_block(codes[starts[first] : ends[last - 1]], starts[first:last] - starts[first])
+        first = last
+    return hashes
+
+
+def _hash_block(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     lengths = np.diff(np.append(starts, len(codes)))
     places = np.arange(len(codes)) - np.repeat(starts, lengths)
     powers = np.full(int(lengths.max()), np.uint64(0xD1342543DE82EF95))
@@ -79,7 +90,7 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     first = ends[:-1][ends[:-1] < ends[1:]]
     begins[first] = inside[first]
     words = hash_runs(_LOWER[data[inside]], np.flatnonzero(begins[inside]))
-    return words, np.append(0, np.cumsum(begins))[ends]
+    return words, np.searchsorted(np.flatnonzero(begins), ends)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
