@@ -259,12 +259,17 @@ def text_groups(texts: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFram
     return groups
 
 
-def group_texts(df: DataFrame, key: str, text: str, scratch: Scratch) -> DataFrame:
-    """``key``, ``set_key``, ``n_shingles`` and ``component_id`` (the smallest linked key) of every row."""
+def grouped_sets(df: DataFrame, key: str, text: str, scratch: Scratch) -> DataFrame:
+    """``_key``, ``set_key``, ``n_shingles`` and ``_group`` (one value per group, NULL without words) of every row."""
     texts = df.select(F.col(text).alias("text"))
     sets = scratch.stage(with_set_keys(df.select(F.col(key).alias("_key"), F.col(text).alias("text")), keep_text=False))
     groups = text_groups(texts, sets, scratch)
-    grouped = sets.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("_group", F.coalesce("component", "set_key"))
+    return sets.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("_group", F.coalesce("component", "set_key"))
+
+
+def group_texts(df: DataFrame, key: str, text: str, scratch: Scratch) -> DataFrame:
+    """``key``, ``set_key``, ``n_shingles`` and ``component_id`` (the smallest linked key) of every row."""
+    grouped = grouped_sets(df, key, text, scratch)
     smallest = grouped.where("_group IS NOT NULL").groupBy(F.col("_group").alias("_g")).agg(F.min("_key").alias("_smallest"))
     joined = grouped.join(smallest, F.col("_group") == F.col("_g"), "left")
     return joined.select(F.col("_key").alias(key), "set_key", "n_shingles", F.coalesce("_smallest", "_key").alias("component_id"))
@@ -277,10 +282,16 @@ def group_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
-    """One document of each near-duplicate group, with its columns as they were; texts without words all stay."""
+    """One document of each near-duplicate group, with its columns as they were; texts without words all stay.
+
+    The smallest id of a group stays, a NULL one only if there is no other.
+    Ids may repeat: unrelated texts under one id are groups of their own.
+    """
     scratch = Scratch(docs.sparkSession, "near-texts")
-    first = group_texts(docs, "doc_id", "text", scratch).where("doc_id = component_id AND set_key IS NOT NULL").groupBy("component_id").agg(F.min("set_key").alias("set_key"))
+    smallest = F.min(F.struct(F.col("_key").isNull().alias("_none"), "_key", F.col("set_key").alias("_set"))).alias("first")
+    first = grouped_sets(docs, "doc_id", "text", scratch).where("_group IS NOT NULL").groupBy("_group").agg(smallest).select("first._key", "first._set")
     keyed = with_set_keys(docs)
-    kept = keyed.join(first.withColumnRenamed("component_id", "doc_id"), ["doc_id", "set_key"], "left_semi").dropDuplicates(["doc_id", "set_key"])
+    same = (F.col("set_key") == F.col("_set")) & F.col("doc_id").eqNullSafe(F.col("_key"))
+    kept = keyed.join(first, same, "left_semi").dropDuplicates(["doc_id", "set_key"])
     own = [F.col(f"`{c}`") for c in docs.columns]
     return kept.select(own).union(keyed.where("set_key IS NULL").select(own))
