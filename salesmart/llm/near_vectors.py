@@ -11,8 +11,8 @@ dropping every prefix that even the best remaining codewords cannot lift over
 the threshold.
 
 Vectors are joined on filters, and those that share one are verified by their
-cosine. Tasks return each vector's smallest linked id or its number of links,
-never pairs. A filter or component with more vectors than one task should
+cosine. Tasks return the smallest id that each vector reaches through links, or its
+number of links, never pairs. A filter or component with more vectors than one task should
 hold is cut into chunks that are compared two by two.
 
 Defined results: vectors that are NULL, empty, zero or not finite link with nothing;
@@ -90,11 +90,23 @@ class CapFilters:
         return rows, names
 
 
+def smallest_reached(near: np.ndarray, node: np.ndarray) -> np.ndarray:
+    """The smallest id that each vector reaches through the links of ``near``, a symmetric matrix."""
+    root, left = node.copy(), np.ones(len(node), bool)
+    for start in np.argsort(node):
+        if left[start]:
+            left[start], found = False, np.array([start])
+            while len(found):
+                found = np.flatnonzero(near[found].any(axis=0) & left)
+                left[found], root[found] = False, node[start]
+    return root
+
+
 def _compare(least: float, count: bool):
     """Compare the vectors of one group, or of two chunks of it, by cosine.
 
-    Returns per linked vector the number of ``links`` if ``count``, else the
-    smallest linked id as ``root``.
+    Returns per linked vector the number of ``links`` if ``count``, else as
+    ``root`` the smallest id it reaches through the links found here, so that no link is lost.
     """
     name = "links" if count else "root"
     schema = pa.schema([("node", pa.int64()), (name, pa.int64())])
@@ -111,8 +123,7 @@ def _compare(least: float, count: bool):
             chunk = group.column("chunk").to_numpy()
             near &= chunk[:, None] != chunk[None, :]
         some = near.any(axis=1)
-        near = near[some]
-        made = near.sum(axis=1) if count else np.where(near, node[None, :], np.iinfo(np.int64).max).min(axis=1)
+        made = near[some].sum(axis=1) if count else smallest_reached(near[np.ix_(some, some)], node[some])
         return pa.table([node[some], made], schema=schema)
 
     return per_group(["group", "i", "j"], work, schema), f"node long, {name} long"
