@@ -25,6 +25,7 @@ an empty table gives an empty result.
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
@@ -51,6 +52,11 @@ _CACHED_WORDS = 1_200_000
 _encoders: dict[int, WordEncoder] = {}
 
 
+def _letters_only(word: str) -> bool:
+    """Whether the tokenizer sees letters only: it composes first, which splits some letters into a letter and a mark."""
+    return unicodedata.normalize("NFC", word).lower().isalpha()
+
+
 class WordEncoder:
     """Token ids of texts, looked up word by word.
 
@@ -84,14 +90,17 @@ class WordEncoder:
 
     def _learn(self, new: set[str]) -> None:
         # A full stop or comma behind letters is a token of its own, so the bare word will do.
-        bare = {w[:-1] if w[-1] in ".," and w[:-1].lower().isalpha() else w for w in new} | {".", ","}
+        bare = {w[:-1] if w[-1] in ".," and _letters_only(w[:-1]) else w for w in new} | {".", ","}
         unknown = [w for w in bare if w not in self.words]
         # A word of letters only ends with the first token that ends a word, so many go in one text.
-        plain = [w for w in unknown if w.lower().isalpha()]
+        plain = [w for w in unknown if _letters_only(w)]
         parts = [plain[i : i + 200] for i in range(0, len(plain), 200)]
         for part, made in zip(parts, self._ids([" ".join(p) for p in parts]), strict=True):
-            first = 0
-            for word, cut in zip(part, (np.flatnonzero(self.ends[made]) + 1).tolist(), strict=True):
+            first, cuts = 0, (np.flatnonzero(self.ends[made]) + 1).tolist()
+            if len(cuts) != len(part):
+                # The tokenizer may not know the newest letters as such; these words are encoded one by one.
+                continue
+            for word, cut in zip(part, cuts, strict=True):
                 self.words[word] = made[first:cut].tobytes()
                 first = cut
         others = [w for w in unknown if w not in self.words]
