@@ -5,8 +5,7 @@ Three kinds of secrets have a fixed form: assignments such as
 Others look like nothing but noise. For those, every run of token characters
 is scanned with a sliding window: the window's Shannon entropy is kept up to
 date from the counts of the character that enters and the one that leaves,
-against a threshold that depends on the run's character class (hex digits
-carry at most 4 bits each, base64 characters 6). Runs on the allow list
+against what random strings of the window's length and character class have. Runs on the allow list
 (plain words, numbers, UUIDs, placeholders) are not scanned.
 
 Spans count code points; the end is exclusive. Defined results: a NULL or
@@ -16,6 +15,8 @@ are scanned whole; columns of the input stay, except one named ``found``.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,12 +30,11 @@ ASSIGN_VALUE = 8
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 
-WINDOW = 24
+#: Characters in a window; a run shorter than the longest window is one window.
+SHORTEST, WINDOW = 16, 24
 #: Runs of token characters that are long enough for one window.
-CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
+CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-#: Bits of entropy per character from which a window counts as random, by the run's class.
-HEX_BITS, TOKEN_BITS = 3.2, 4.1
 #: Runs that are no secrets: words of one case, word lists, numbers, UUIDs, and marked placeholders.
 ALLOWED = (
     r"^([A-Za-z]?[a-z]+|[A-Z]+)([_/=+-]+([A-Za-z]?[a-z]+|[A-Z]+|[0-9]{1,4}))*[_/=+-]*$"
@@ -42,6 +42,19 @@ ALLOWED = (
     r"|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
     r"|(?i)example|placeholder|changeme|xxxx"
 )
+#: Windows with one kind of characters are words or numbers.
+ONE_KIND = r"^(?:[^0-9A-Z]+|[^0-9a-z]+|[^A-Za-z]+)$"
+#: Character classes of windows and how many characters random strings of each draw from; the first that fits counts.
+CLASSES = ((r"^(?:[0-9a-f]+|[0-9A-F]+)$", 16), (r"^[^A-Z]+$", 36), (r"^[^a-z]+$", 32), (r"", 62))
+#: Bits per character that a window may lie below the mean of random strings; some 98 % of them lie above that.
+MARGIN = 0.4
+
+
+def _most_repeats(symbols: int, window: int) -> float:
+    """The largest sum of c * log2(c) over character counts c at which a window counts as random."""
+    share = 1 / symbols
+    chance = lambda c: math.comb(window, c) * share**c * (1 - share) ** (window - c)
+    return symbols * sum(chance(c) * c * math.log2(c) for c in range(2, window + 1)) + MARGIN * window
 
 
 def _spans(text: Column, pattern: str, kind: int) -> Column:
@@ -73,19 +86,19 @@ def _spans(text: Column, pattern: str, kind: int) -> Column:
 
 
 def _is_random(run: Column) -> Column:
-    """Whether some window of ``run`` reaches its class's entropy.
+    """Whether some window of ``run`` reaches the entropy of its character class.
 
     With n characters in the window, entropy = log2(n) - sum(c * log2(c)) / n
     over the counts c. Only two counts change per step, so the sum is
     corrected by what those two contribute before and after.
     """
     part = lambda c: F.when(c > 1, c * F.log2(c)).otherwise(F.lit(0.0))
-    bits = F.when(run.rlike("^[0-9a-fA-F]+$"), F.lit(HEX_BITS)).otherwise(F.lit(TOKEN_BITS))
-    most = (F.log2(F.lit(float(WINDOW))) - bits) * F.lit(float(WINDOW))
+    width = F.least(F.length(run), F.lit(WINDOW))
     place = lambda i: F.when(i > 0, F.instr(F.lit(ALPHABET), F.substring(run, i, F.lit(1)))).otherwise(F.lit(0))
 
     def step(state: Column, i: Column) -> Column:
-        return _moved(state, F.struct(place(i).alias("enter"), place(i - WINDOW).alias("leave")), part, most, i)
+        window = F.substring(run, i - width + 1, width)
+        return _moved(state, F.struct(place(i).alias("enter"), place(i - width).alias("leave")), part, _most(window, width), i >= width)
 
     start = F.struct(
         F.array_repeat(F.lit(0), len(ALPHABET)).alias("counts"), F.lit(0.0).alias("sum"), F.lit(False).alias("random")
@@ -93,7 +106,16 @@ def _is_random(run: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(run)), start, step)["random"]
 
 
-def _moved(state: Column, move: Column, part, most: Column, i: Column) -> Column:
+def _most(window: Column, width: Column) -> Column:
+    """``_most_repeats`` for the class of ``window``; below any sum if it has one kind of characters."""
+    most = F.when(window.rlike(ONE_KIND), F.lit(-1.0))
+    for pattern, symbols in CLASSES:
+        limits = F.array(*[F.lit(_most_repeats(symbols, n)) for n in range(SHORTEST, WINDOW + 1)])
+        most = most.when(window.rlike(pattern), F.get(limits, width - SHORTEST))
+    return most
+
+
+def _moved(state: Column, move: Column, part, most: Column, full: Column) -> Column:
     enter, leave = move["enter"], move["leave"]
     came = F.element_at(state["counts"], enter)
     went = F.when(leave > 0, F.element_at(state["counts"], F.greatest(leave, F.lit(1))))
@@ -105,7 +127,7 @@ def _moved(state: Column, move: Column, part, most: Column, i: Column) -> Column
         state["counts"], lambda c, k: c + (k + 1 == enter).cast("int") - (k + 1 == leave).cast("int")
     )
     return F.struct(
-        counts.alias("counts"), total.alias("sum"), (state["random"] | ((i >= WINDOW) & (total <= most))).alias("random")
+        counts.alias("counts"), total.alias("sum"), (state["random"] | (full & (total <= most))).alias("random")
     )
 
 
