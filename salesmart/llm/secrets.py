@@ -2,11 +2,12 @@
 
 Three kinds of secrets have a fixed form: assignments such as
 ``api_key = "..."``, cloud access key ids, and long lower-case hex strings.
-Others look like nothing but noise. For those, every run of token characters
-is scanned with a sliding window: the window's Shannon entropy is kept up to
-date from the counts of the character that enters and the one that leaves,
-against what random strings of the window's length and character class have. Runs on the allow list
-(plain words, numbers, UUIDs, placeholders) are not scanned.
+Others look like nothing but noise. Those are looked for in what the fixed
+forms leave of each run of token characters. Ordinary parts between separators
+(words, numbers, UUIDs, placeholders) are left out, and a sliding window scans
+each piece that remains: the window's Shannon entropy is kept up to date from
+the counts of the character that enters and the one that leaves, against what
+random strings of the window's length and character class have.
 
 Spans count code points; the end is exclusive. Defined results: a NULL or
 empty text has no spans; equal rows give equal results; texts of any length
@@ -30,18 +31,26 @@ ASSIGN_VALUE = 8
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 
-#: Characters in a window; a run shorter than the longest window is one window.
+#: Characters in a window; a piece shorter than the longest window is one window.
 SHORTEST, WINDOW = 16, 24
-#: Runs of token characters that are long enough for one window.
-CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-#: Runs that are no secrets: words of one case, word lists, numbers, UUIDs, and marked placeholders.
-ALLOWED = (
-    r"^([A-Za-z]?[a-z]+|[A-Z]+)([_/=+-]+([A-Za-z]?[a-z]+|[A-Z]+|[0-9]{1,4}))*[_/=+-]*$"
-    r"|^[0-9_/=+-]+$"
-    r"|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
-    r"|(?i)example|placeholder|changeme|xxxx"
+#: Stands for each character of a text that is known already.
+TAKEN = "\x00"
+UUID = r"(?<![0-9A-Za-z])[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![0-9A-Za-z])"
+_END = r"(?![A-Za-z0-9])"
+#: Parts between separators that are no secrets: words, also joined like InThisName or numbered, numbers, and marked placeholders.
+ORDINARY = (
+    r"(?=[A-Za-z0-9]{4})(?:"
+    rf"(?:(?:[A-Z]?[a-z]{{2,}}+)++|[A-Z]++)[0-9]{{0,4}}+{_END}|[0-9]++{_END}"
+    r"|[A-Za-z0-9]*?(?i:example|placeholder|changeme|xxxx))"
 )
+#: What lies between ordinary parts and known spans, without the separators next to those.
+PIECE = (
+    rf"(?<![A-Za-z0-9])(?!(?<=\x00)[+/_-])(?=[A-Za-z0-9+/_-]{{{SHORTEST}}})"
+    rf"(?:[+/_-](?!{ORDINARY}|\x00)|(?!{ORDINARY})[A-Za-z0-9]++)++={{0,2}}+"
+)
+#: Pieces of short words and numbers only.
+SHORT_WORDS = rf"^(?:(?:[A-Za-z][a-z]*+|[A-Z]++)[0-9]{{0,4}}+{_END}|[0-9]++{_END}|[+/_=-]++)++$"
 #: Windows with one kind of characters are words or numbers.
 ONE_KIND = r"^(?:[^0-9A-Z]+|[^0-9a-z]+|[^A-Za-z]+)$"
 #: Character classes of windows and how many characters random strings of each draw from; the first that fits counts.
@@ -131,6 +140,19 @@ def _moved(state: Column, move: Column, part, most: Column, full: Column) -> Col
     )
 
 
+def _replaced(text: Column, spans: str, fill) -> Column:
+    """``text`` with each of ``spans``, ordered by start, replaced by ``fill`` of the place reached so far and the span."""
+    return F.aggregate(
+        spans,
+        F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
+        lambda state, s: F.struct(
+            F.greatest(state["at"], s["end"]).alias("at"),
+            F.concat(state["out"], F.substring(text, state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0))), fill(state["at"], s)).alias("out"),
+        ),
+        lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text))),
+    )
+
+
 def find_secrets(df: DataFrame, text: str = "text") -> DataFrame:
     """Add ``found``: all spans of the text, ordered by start, then by kind."""
     body = F.coalesce(F.col(text), F.lit(""))
@@ -141,23 +163,22 @@ def find_secrets(df: DataFrame, text: str = "text") -> DataFrame:
             "_assign": F.filter(_spans(body, ASSIGN, 0), lambda s, i: F.get(value_lengths, i) >= ASSIGN_VALUE),
             "_access": _spans(body, ACCESS, 1),
             "_hex": _spans(body, HEX, 2),
-            "_runs": F.filter(_spans(body, CANDIDATE, 3), lambda s: ~s["hit"].rlike(ALLOWED)),
         }
     )
-    known = F.concat(*[F.coalesce(F.col(c), none) for c in ("_assign", "_access", "_hex")])
+    known = F.array_sort(F.concat(*[F.coalesce(F.col(c), none) for c in ("_assign", "_access", "_hex")]))
+    # Characters keep their places, so spans of what is left are spans of the text.
+    taken = lambda at, s: F.repeat(F.lit(TAKEN), F.greatest(s["end"] - F.greatest(s["start"], at), F.lit(0)))
+    left = F.when(F.size("_known") > 0, _replaced(body, "_known", taken)).otherwise(body)
+    pieces = patterns.withColumn("_known", known).withColumn("_left", F.regexp_replace(left, UUID, TAKEN * 36))
     fresh = F.filter(
-        F.coalesce(F.col("_runs"), none),
-        lambda r: ~F.exists("_known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])) & _is_random(r["hit"]),
+        F.coalesce(_spans(F.col("_left"), PIECE, 3), none),
+        lambda r: (F.length(r["hit"]) >= SHORTEST) & ~r["hit"].rlike(SHORT_WORDS) & _is_random(r["hit"]),
     )
     found = F.transform(
         F.array_sort(F.concat("_known", fresh)),
         lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")),
     )
-    return (
-        patterns.withColumn("_known", known)
-        .withColumn("found", found)
-        .drop("_assign", "_access", "_hex", "_runs", "_known")
-    )
+    return pieces.withColumn("found", found).drop("_assign", "_access", "_hex", "_known", "_left")
 
 
 def _listed(spans: Column) -> Column:
@@ -183,16 +204,6 @@ def scan_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "[secret]") -> DataFrame:
     """Every row, with each secret in its text replaced by ``mask``; overlapping secrets share one."""
-    rebuilt = F.aggregate(
-        "found",
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        lambda state, s: F.struct(
-            F.greatest(state["at"], s["end"]).alias("at"),
-            F.when(s["start"] < state["at"], state["out"])
-            .otherwise(F.concat(state["out"], F.substring(F.col(text), state["at"] + 1, s["start"] - state["at"]), F.lit(mask)))
-            .alias("out"),
-        ),
-        lambda state: F.concat(state["out"], F.substring(F.col(text), state["at"] + 1, F.length(text))),
-    )
+    rebuilt = _replaced(F.col(text), "found", lambda at, s: F.when(s["start"] >= at, F.lit(mask)).otherwise(F.lit("")))
     cleaned = F.when(F.size("found") > 0, rebuilt).otherwise(F.col(text))
     return find_secrets(docs, text).select(*[cleaned.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns])
