@@ -20,7 +20,7 @@ SLICE_BYTES = 2 << 20
 BLOCK_BYTES = 256 << 10
 
 _BYTES = np.arange(256)
-_SPACE = (_BYTES == 32) | ((_BYTES >= 9) & (_BYTES <= 13))
+SPACE = (_BYTES == 32) | ((_BYTES >= 9) & (_BYTES <= 13))
 _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -52,7 +52,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column and the offset of each text in them; NULL counts as empty."""
     if texts.null_count:
         texts = texts.fill_null("")
-    kind = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    kind = np.int64 if pa.types.is_large_string(texts.type) or pa.types.is_large_binary(texts.type) else np.int32
     _, offsets, data = texts.buffers()
     ends = np.frombuffer(offsets, kind)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
     if data is None:
@@ -60,6 +60,20 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[ends[0] : ends[-1]], ends - ends[0]
 
 
+def distinct_words(data: np.ndarray, starts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct byte strings that begin at ``starts`` and fill ``data``, and which of them each one is."""
+    offsets = np.append(starts, len(data)).astype(np.int64)
+    words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
+    coded = words.dictionary_encode()
+    return coded.dictionary, coded.indices.to_numpy()
+
+
+def expand(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places ``starts[0]``, ``starts[0] + 1`` ... of all runs, one run after the other."""
+    before = np.cumsum(lengths) - lengths
+    return np.arange(int(lengths.sum())) + np.repeat(starts - before, lengths)
+
+
 def hash_runs(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each run of byte codes; runs begin at ``starts`` and fill the array."""
     hashes = np.empty(len(starts), np.uint64)
@@ -84,7 +98,7 @@ def _hash_block(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
 def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, A-Z lower-cased, and the offset of each text's first word."""
     data, ends = text_bytes(texts)
-    inside = ~_SPACE[data]
+    inside = ~SPACE[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     first = ends[:-1][ends[:-1] < ends[1:]]
