@@ -33,6 +33,7 @@ from salesmart.sources.landed import (
     parse_landed_lines,
     parse_repaired_lines,
     rejected_lines,
+    sound_lines,
 )
 
 BRONZE_LAYER = "bronze"
@@ -80,6 +81,31 @@ def write_quarantine(lines: DataFrame, lake: Lakehouse, table: str = QUARANTINE_
     return lake.read(QUARANTINE_LAYER, table, bad.schema)
 
 
+#: Begins the reason of a quarantined file; its row has no line.
+DAMAGED = "damaged file"
+
+
+def load_sound_files(files: DataFrame, lake: Lakehouse, as_of=None, table: str = BRONZE_TABLE, quarantine: str = QUARANTINE_TABLE) -> DataFrame:
+    """Load whole landed files (``file_path``, ``content``) into bronze although some are damaged.
+
+    A damaged file adds nothing to bronze and one row to quarantine, with its path and what
+    is wrong with it, so that a sound copy sent later loads without repeats. Lines of sound
+    files that do not parse are quarantined as usual. Returns per file its ``status`` ('loaded' or 'damaged')
+    and ``rows_loaded``.
+    """
+    with Scratch(lake.spark, "sound-files") as scratch:
+        # One reading decides for both tables, even if a file is replaced meanwhile.
+        lines = scratch.stage(sound_lines(files))
+        parsed = parse_landed_lines(lines.where("damage IS NULL"))
+        lake.write(loaded_rows(parsed, as_of), BRONZE_LAYER, table)
+        whole = lines.where("damage IS NOT NULL").select("file_path", "line_no", "line", F.concat(F.lit(f"{DAMAGED}: "), "damage").alias("reason"))
+        lake.write(rejected_lines(parsed).unionByName(whole), QUARANTINE_LAYER, quarantine)
+    loaded = read_bronze(lake, table).groupBy("file_path").agg(F.count("*").alias("_n"))
+    bad = lake.read(QUARANTINE_LAYER, quarantine, whole.schema).where(F.col("reason").startswith(DAMAGED)).select("file_path", F.lit("damaged").alias("_status"))
+    report = files.select("file_path").join(loaded, "file_path", "left").join(bad, "file_path", "left")
+    return report.select("file_path", F.coalesce("_status", F.lit("loaded")).alias("status"), F.coalesce("_n", F.lit(0)).alias("rows_loaded"))
+
+
 def replay_quarantine(lake: Lakehouse, as_of=None, table: str = BRONZE_TABLE, quarantine: str = QUARANTINE_TABLE) -> DataFrame:
     """Load the quarantined lines whose numbers are merely written badly; the others stay in quarantine.
 
@@ -104,22 +130,22 @@ def load_with_metrics(
     listing: DataFrame,
     lake: Lakehouse,
     as_of=None,
-    prefix: str = "landing/sales/",
 ) -> dict:
-    """Full CSV load of the listed files, measured while it runs.
+    """Full load of all CSV files, measured while it runs.
 
-    The row count is observed on the write itself (no second pass); file
-    count and size come from the listing of the selected files.
+    The row count is observed on the write itself (no second pass). Files count
+    if they have lines; their sizes come from the listing, and an unlisted one adds none.
     """
-    files = file_manifest(listing, prefix, [".csv"])
-    rows = csv_rows(lines_of(lines, files), as_of)
+    files = csv_lines(lines).select(F.col("file_path").alias("path")).distinct()
+    sizes = listing.groupBy("path").agg(F.max("size_bytes").alias("size_bytes"))
+    rows = csv_rows(lines, as_of)
     seen = Observation("ingest")
     observed = rows.observe(seen, F.count(F.lit(1)).alias("records"))
     started = time.perf_counter()
     full_load(observed, lake)
     duration = max(time.perf_counter() - started, 1e-6)
     records = int(seen.get["records"])
-    size = files.agg(F.count("*").alias("n"), F.coalesce(F.sum("size_bytes"), F.lit(0)).alias("b")).first()
+    size = files.join(sizes, "path", "left").agg(F.count("*").alias("n"), F.coalesce(F.sum("size_bytes"), F.lit(0)).alias("b")).first()
     return {
         "files_processed": int(size["n"]),
         "records_ingested": records,
@@ -282,7 +308,10 @@ def load_since(
 
 
 def read_incremental(lake: Lakehouse, table: str = INCREMENTAL_TABLE) -> DataFrame:
+    """All rows loaded so far; none before the first load that found a file."""
     schema = StructType([*BRONZE_SCHEMA.fields, StructField("batch_id", StringType(), True)])
+    if not lake.exists(BRONZE_LAYER, table):
+        return lake.spark.createDataFrame([], BRONZE_SCHEMA)
     return lake.read(BRONZE_LAYER, table, schema).select(*BRONZE_SCHEMA.fieldNames())
 
 

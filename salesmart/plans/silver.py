@@ -42,6 +42,11 @@ SILVER_COLUMNS = [
     "unit_price",
 ]
 
+SILVER_SCHEMA = (
+    "row_id long, transaction_id string, sale_date date, customer_id string, product_id string, store_id string, sale_amount double, "
+    "quantity long, region string, discount double, source_file string, ingested_at timestamp, net_revenue double, unit_price double"
+)
+
 # Later loads win; the load sequence number settles equal dates.
 DEFAULT_TIEBREAK = (("row_id", "desc"),)
 
@@ -124,8 +129,11 @@ def write_silver(silver: DataFrame, lake: Lakehouse, table: str = SILVER_TABLE)
 
 
 def read_silver(lake: Lakehouse, table: str = SILVER_TABLE, schema=None) -> DataFrame:
-    """The silver table with its columns in silver order; fails if it does not exist."""
-    df = lake.read(SILVER_LAYER, table, schema)
+    """The silver table with its columns in silver order; fails if it does not exist.
+
+    The schema is given, because a table without rows has no file to infer it from.
+    """
+    df = lake.read(SILVER_LAYER, table, schema or SILVER_SCHEMA)
     return df.select(*[c for c in SILVER_COLUMNS if c in df.columns], *[c for c in df.columns if c not in SILVER_COLUMNS])
 
 

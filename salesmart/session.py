@@ -141,7 +141,7 @@ class Lakehouse:
             if text not in filled and path_exists(self.spark, folder):
                 df.drop(column).where("false").write.format(self.fmt).mode("overwrite").save(folder)
 
-    def read(self, layer: str, name: str, schema: StructType | None = None) -> DataFrame:
+    def read(self, layer: str, name: str, schema: StructType | str | None = None) -> DataFrame:
         reader = self.spark.read.format(self.fmt)
         if schema is not None:
             reader = reader.schema(schema)

@@ -15,9 +15,11 @@ input exactly.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+import zlib
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -62,8 +64,8 @@ _INTEGER = r"^[+-]?[0-9]+$"
 _BLANK = r"^ *$"
 # One JSON object and nothing after it.
 _OBJECT = r"(?s)^\s*\{.*\}\s*$"
-# A numeric key whose value is written as a string.
-_QUOTED_NUMBER = r'"(sale_amount|quantity|discount)"\s*:\s*"'
+# A key whose value may be one of the words that stand for numbers (NaN, Infinity), written as a string.
+_QUOTED_WORD = r'"(sale_amount|discount)"\s*:\s*"[+-]?[A-Za-z]'
 
 
 def _double_field(f: Column) -> tuple[Column, Column]:
@@ -116,6 +118,16 @@ def _one_object(line: Column) -> Column:
     return (F.size(alone) == 1) & line.rlike(_OBJECT)
 
 
+def _quotes_a_number(line: Column) -> Column:
+    """Whether an amount or discount is a string such as "NaN", which typed parsing takes for a number.
+
+    Read as text, a bare NaN keeps quotes that a string loses. Keys of nested objects don't count.
+    """
+    text = F.from_json(line, "sale_amount string, discount string", {"allowNonNumericNumbers": "true"})
+    words = [F.coalesce(text[c].rlike("^[+-]?[A-Za-z]"), F.lit(False)) for c in ("sale_amount", "discount")]
+    return line.rlike(_QUOTED_WORD) & (words[0] | words[1])
+
+
 def parse_json_lines(lines: DataFrame) -> DataFrame:
     """Parse JSON-lines data into typed sales columns plus a rejection ``reason``.
 
@@ -134,7 +146,7 @@ def parse_json_lines(lines: DataFrame) -> DataFrame:
         F.col("_p").isNotNull()
         & _one_object(F.col("line"))
         & F.col("_p._corrupt_record").isNull()
-        & ~F.col("line").rlike(_QUOTED_NUMBER)
+        & ~_quotes_a_number(F.col("line"))
     )
     reason = (
         F.when(F.col("line").isNull() | F.col("line").rlike(_BLANK), F.lit("blank"))
@@ -181,9 +193,9 @@ def _suffix(c: Column, suffixes: Sequence[str]) -> Column:
 
 
 def parse_landed_lines(lines: DataFrame) -> DataFrame:
-    """Parse lines of '.csv' and '.json' files (case-sensitive); other files are ignored."""
-    csv = parse_csv_lines(lines.where(_suffix(F.col("file_path"), [".csv"])))
-    json = parse_json_lines(lines.where(_suffix(F.col("file_path"), [".json"])))
+    """Parse lines of '.csv' and '.json' files (case-sensitive, gzipped or not); other files are ignored."""
+    csv = parse_csv_lines(lines.where(_suffix(F.col("file_path"), [".csv", ".csv.gz"])))
+    json = parse_json_lines(lines.where(_suffix(F.col("file_path"), [".json", ".json.gz"])))
     return csv.unionByName(json)
 
 
@@ -374,3 +386,81 @@ def read_landed_lines(spark: SparkSession, paths: Sequence[str], root: str | Non
     if root is not None:
         out = out.withColumn("file_path", _relative(F.col("file_path"), root))
     return out
+
+
+#: Bytes unpacked at a time.
+_CHUNK = 1 << 20
+_GZIP = b"\x1f\x8b"
+
+
+def _unpacked(content: memoryview) -> Iterator[bytes]:
+    """The bytes of a file in chunks, unzipped if it is a gzip file; raises if it is damaged."""
+    at = 0
+    if bytes(content[:2]) != _GZIP:
+        while at < len(content):
+            yield bytes(content[at : at + _CHUNK])
+            at += _CHUNK
+        return
+    while at < len(content):
+        # A gzip file may have several members, each with its own checksum.
+        member = zlib.decompressobj(wbits=31)
+        while not member.eof:
+            if at >= len(content):
+                raise EOFError("the file ends in the middle of its compressed data")
+            piece = member.decompress(member.unconsumed_tail or content[at : at + _CHUNK], _CHUNK)
+            if not member.unconsumed_tail:
+                at += _CHUNK
+            yield piece
+        at = min(at, len(content)) - len(member.unused_data)
+        if not bytes(content[at:]).strip(b"\0"):
+            return
+
+
+def read_contents(spark: SparkSession, paths: Sequence[str], root: str | None = None) -> DataFrame:
+    """``file_path`` (relative to ``root`` when given) and ``content`` of real files; missing paths and empty files are skipped."""
+    present = [p for p in paths if path_exists(spark, p)]
+    if not present:
+        return spark.createDataFrame([], "file_path string, content binary")
+    path = F.col("path") if root is None else _relative(F.col("path"), root)
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(present).select(path.alias("file_path"), "content")
+
+
+def sound_lines(files: DataFrame) -> DataFrame:
+    """Lines of files given as ``file_path`` and ``content``, or the ``damage`` of those that cannot be read.
+
+    A file is unpacked to its end before its first line is passed on, so a damaged one gives no
+    line at all, only one row whose ``line`` is NULL and whose ``damage`` says what is wrong. The others are not affected.
+    Bytes that are no UTF-8 become replacement characters.
+    """
+
+    def problem(content: memoryview) -> str | None:
+        try:
+            for _ in _unpacked(content):
+                pass
+        except (EOFError, zlib.error) as error:
+            return str(error)
+        return None
+
+    def batch(path: str, first: int, lines: list[bytes], damage: str | None = None) -> pa.RecordBatch:
+        texts = [x.removesuffix(b"\r").decode("utf-8", "replace") for x in lines] if damage is None else [None]
+        numbers = pa.array(range(first, first + len(texts)) if damage is None else [None], pa.int32())
+        return pa.record_batch([pa.array([path] * len(texts), pa.string()), numbers, pa.array(texts, pa.string()), pa.array([damage] * len(texts), pa.string())], names=["file_path", "line_no", "line", "damage"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            for path, content in zip(rows.column("file_path").to_pylist(), rows.column("content"), strict=True):
+                data = memoryview(content.as_buffer()) if content.is_valid else memoryview(b"")
+                damage = problem(data)
+                if damage is not None:
+                    yield batch(path, 0, [], damage)
+                    continue
+                number, rest = 1, b""
+                for chunk in _unpacked(data):
+                    *lines, rest = (rest + chunk).split(b"\n")
+                    if lines:
+                        yield batch(path, number, lines)
+                        number += len(lines)
+                if rest:
+                    yield batch(path, number, [rest])
+
+    return files.select("file_path", "content").mapInArrow(run, f"{LINES_SCHEMA}, damage string")

@@ -10,6 +10,7 @@ operators cannot express exactly (first arrival by load order) runs in
 partition, so a replayed epoch replaces rather than repeats its output.
 """
 
+from salesmart.streaming.corrections import corrected_revenue_stream, corrected_revenue_totals
 from salesmart.streaming.jobs import (
     daily_revenue_totals,
     dedup_stream,
@@ -23,6 +24,8 @@ from salesmart.streaming.jobs import (
 )
 
 __all__ = [
+    "corrected_revenue_stream",
+    "corrected_revenue_totals",
     "daily_revenue_totals",
     "dedup_stream",
     "first_arrivals",

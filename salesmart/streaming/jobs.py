@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from salesmart.functions.columns import parse_sale_date
 from salesmart.operators.dedup import dedup_by_key
@@ -48,18 +49,18 @@ def ingest_stream(lines: DataFrame, sink: str, checkpoint: str, as_of=None, wait
     return _run(query) if wait else query
 
 
-def read_epochs(spark: SparkSession, path: str, schema=None, before: int | None = None) -> DataFrame | None:
-    """Rows written by earlier epochs of a foreachBatch sink, or None before the first."""
+def read_epochs(spark: SparkSession, path: str, schema: StructType | str, before: int | None = None) -> DataFrame:
+    """Rows written by the epochs of a foreachBatch sink so far, or those ``before`` one; none before the first.
+
+    The schema is given, because epochs without a row leave no file to infer it from.
+    """
     if not path_exists(spark, path):
-        return None
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(path)
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(schema).parquet(path)
     return df if before is None else df.where(F.col(EPOCH) < F.lit(before))
 
 
-def _write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
+def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
     (
         df.withColumn(EPOCH, F.lit(epoch_id).cast("long"))
         .write.mode("overwrite")
@@ -92,8 +93,7 @@ def dedup_stream(stream: DataFrame, sink: str, checkpoint: str, wait: bool = Tru
 
     def each(batch: DataFrame, epoch_id: int) -> None:
         earlier = read_epochs(spark, sink, f"transaction_id string, {EPOCH} long", epoch_id)
-        seen = earlier.where(F.col("transaction_id").isNotNull()) if earlier is not None else None
-        _write_epoch(first_arrivals(batch, seen), sink, epoch_id)
+        write_epoch(first_arrivals(batch, earlier.where(F.col("transaction_id").isNotNull())), sink, epoch_id)
 
     query = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     return _run(query) if wait else query
@@ -115,13 +115,13 @@ def revenue_stream(stream: DataFrame, firsts_sink: str, deltas_sink: str, checkp
     def each(batch: DataFrame, epoch_id: int) -> None:
         seen = read_epochs(spark, firsts_sink, f"transaction_id string, {EPOCH} long", epoch_id)
         firsts = first_arrivals(batch.select("row_id", "transaction_id", "sale_day", "sale_amount"), seen)
-        _write_epoch(firsts, firsts_sink, epoch_id)
+        write_epoch(firsts, firsts_sink, epoch_id)
         # The schema is given, because a first batch without a usable row leaves no file to infer it from.
         written = spark.read.schema(firsts.withColumn(EPOCH, F.lit(0).cast("long")).schema).parquet(firsts_sink).where(F.col(EPOCH) == F.lit(epoch_id))
         deltas = written.groupBy("sale_day").agg(
             F.sum("sale_amount").alias("total_revenue"), F.count("*").alias("transaction_count")
         )
-        _write_epoch(deltas, deltas_sink, epoch_id)
+        write_epoch(deltas, deltas_sink, epoch_id)
 
     query = dated.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     return _run(query) if wait else query
@@ -129,7 +129,7 @@ def revenue_stream(stream: DataFrame, firsts_sink: str, deltas_sink: str, checkp
 
 def daily_revenue_totals(spark: SparkSession, deltas_sink: str) -> DataFrame:
     """The running daily totals so far: the sum of every epoch's deltas."""
-    deltas = spark.read.schema(DELTAS_SCHEMA).parquet(deltas_sink)
+    deltas = read_epochs(spark, deltas_sink, DELTAS_SCHEMA)
     return deltas.groupBy(F.col("sale_day").alias("sale_date")).agg(
         F.sum("total_revenue").cast("double").alias("total_revenue"),
         F.sum("transaction_count").cast("long").alias("transaction_count"),
@@ -155,20 +155,20 @@ def late_dropping_daily_totals(
 
     def each(batch: DataFrame, epoch_id: int) -> None:
         earlier = read_epochs(spark, marks_sink, f"newest_day date, {EPOCH} long", epoch_id)
-        newest = earlier.agg(F.max("newest_day")).first()[0] if earlier is not None else None
+        newest = earlier.agg(F.max("newest_day")).first()[0]
         late = F.lit(False) if newest is None else F.col("sale_day") < F.date_sub(F.lit(newest), delay_days)
         deltas = (
             batch.where(~late)
             .groupBy("sale_day")
             .agg(F.sum("sale_amount").alias("total_revenue"), F.count("*").alias("transaction_count"))
         )
-        _write_epoch(deltas, sink, epoch_id)
+        write_epoch(deltas, sink, epoch_id)
         mark = batch.agg(
             F.greatest(F.max("sale_day"), F.lit(newest).cast("date")).alias("newest_day"),
             F.count("*").alias("rows"),
             F.count_if(late).alias("dropped"),
         )
-        _write_epoch(mark, marks_sink, epoch_id)
+        write_epoch(mark, marks_sink, epoch_id)
 
     query = events.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     return _run(query) if wait else query
@@ -176,7 +176,7 @@ def late_dropping_daily_totals(
 
 def watermarked_daily_totals(spark: SparkSession, sink: str) -> DataFrame:
     """Per sale day, the totals of the rows the watermarked stream kept."""
-    deltas = spark.read.schema(DELTAS_SCHEMA).parquet(sink)
+    deltas = read_epochs(spark, sink, DELTAS_SCHEMA)
     return deltas.groupBy(F.col("sale_day").alias("sale_date")).agg(
         F.sum("total_revenue").cast("double").alias("total_revenue"),
         F.sum("transaction_count").cast("long").alias("transaction_count"),
@@ -198,7 +198,7 @@ def quality_counts_stream(stream: DataFrame, sink: str, checkpoint: str, wait: b
             allowed_values_spec(batch, DEFAULT_ALLOWED_VALUES),
         ]
         report = run_checks(batch, specs).crossJoin(batch.agg(F.count("*").alias("rows")))
-        _write_epoch(report, sink, epoch_id)
+        write_epoch(report, sink, epoch_id)
 
     query = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     return _run(query) if wait else query
