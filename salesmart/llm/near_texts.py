@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from salesmart.llm.columns import put_back, set_apart
 from salesmart.llm.components import connected_components
 from salesmart.llm.words import mix, shingle_sets, text_slices
 from salesmart.session import Scratch
@@ -45,6 +46,9 @@ MOST_COMMON = 4_000_000
 #: Sets of a group that all others are compared with first.
 PIVOTS = 6
 
+#: Keys of sets already sent that a task remembers (some 6 MB); later copies are merged behind the shuffle.
+REMEMBERED = 60_000
+
 _RANGE_BITS = 8
 #: Sets are cut into 2^2 fragments; within one, the next 32 bits of the hash tell shingles apart.
 _FRAGMENT_BITS = 2
@@ -144,7 +148,7 @@ def prefixes(texts: DataFrame, common: np.ndarray, bits: int) -> DataFrame:
                     shingles.append(s[:size])
                     keys.append(key)
                     sizes.append(size)
-                if len(done) > 1_000_000:
+                if len(done) > REMEMBERED:
                     done.clear()
                 if keys:
                     lengths = np.array(sizes)
@@ -199,7 +203,7 @@ def set_fragments(texts: DataFrame, wanted: DataFrame) -> DataFrame:
                             keys.append(key)
                             numbers.append(n)
                             pieces.append((piece >> np.uint64(32 - _FRAGMENT_BITS)).astype(np.uint32).view(np.int32))
-                if len(done) > 1_000_000:
+                if len(done) > REMEMBERED:
                     done.clear()
                 yield pa.record_batch([pa.array(keys, pa.int64()), pa.array(numbers, pa.int32()), pa.array(pieces, pa.list_(pa.int32()))], names=["set_key", "fragment", "shingles"])
 
@@ -253,7 +257,8 @@ def text_groups(texts: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFram
         pairs = scratch.stage(pairs)
         fragments = scratch.stage(set_fragments(texts, pairs.select(F.explode(F.array("a", "b")).alias("set_key"))))
         found = scratch.stage(linked_pairs(pairs, fragments))
-        scratch.drop(fragments)
+        for used in [fragments, pairs, *([placed, postings] if last else [])]:
+            scratch.drop(used)
         links = found if links is None else links.union(found)
         groups = connected_components(links, scratch)
     return groups
@@ -290,8 +295,8 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     scratch = Scratch(docs.sparkSession, "near-texts")
     smallest = F.min(F.struct(F.col("_key").isNull().alias("_none"), "_key", F.col("set_key").alias("_set"))).alias("first")
     first = grouped_sets(docs, "doc_id", "text", scratch).where("_group IS NOT NULL").groupBy("_group").agg(smallest).select("first._key", "first._set")
-    keyed = with_set_keys(docs)
-    same = (F.col("set_key") == F.col("_set")) & F.col("doc_id").eqNullSafe(F.col("_key"))
-    kept = keyed.join(first, same, "left_semi").dropDuplicates(["doc_id", "set_key"])
-    own = [F.col(f"`{c}`") for c in docs.columns]
-    return kept.select(own).union(keyed.where("set_key IS NULL").select(own))
+    rows, names = set_apart(docs)
+    keyed, key = with_set_keys(rows, names["text"]), names["doc_id"]
+    same = (F.col("set_key") == F.col("_set")) & F.col(key).eqNullSafe(F.col("_key"))
+    kept = keyed.join(first, same, "left_semi").dropDuplicates([key, "set_key"])
+    return put_back(kept.union(keyed.where("set_key IS NULL")), names)

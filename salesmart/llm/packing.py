@@ -30,15 +30,15 @@ import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
-from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.sharding import number_rows
-from salesmart.llm.words import text_slices
+from salesmart.llm.words import LOWER, distinct_words, expand, hash_runs, text_bytes, text_slices
 from salesmart.session import Scratch
 from salesmart.sources.tables import read_table
 
@@ -46,22 +46,29 @@ CAPACITY = 2048
 #: Token that ends every document.
 END = 0
 TOKENIZER = "word_bpe_49k.json"
+#: Bytes of text encoded at a time; a longer single text is still taken whole.
+SLICE_BYTES = 4 << 20
 
-#: Words (not whole texts) that a Python worker keeps with their ids.
-_CACHED_WORDS = 1_200_000
+#: Words (not whole texts) that a Python worker keeps with their ids, some 25 bytes each.
+CACHED_WORDS = 800_000
+
+_LETTERS = np.isin(np.arange(256), np.frombuffer(b"abcdefghijklmnopqrstuvwxyz", np.uint8))
+_BREAKS = np.isin(np.arange(256), np.frombuffer(b" \n\t\r", np.uint8))
+_STOPS = np.isin(np.arange(256), np.frombuffer(b".,", np.uint8))
 _encoders: dict[int, WordEncoder] = {}
 
 
 def _letters_only(word: str) -> bool:
     """Whether the tokenizer sees letters only: it composes first, which splits some letters into a letter and a mark."""
-    return unicodedata.normalize("NFC", word).lower().isalpha()
+    return word.isascii() and word.isalpha() or unicodedata.normalize("NFC", word).lower().isalpha()
 
 
 class WordEncoder:
-    """Token ids of texts, looked up word by word.
+    """Token ids of whole slices of texts, by looking up each distinct word once.
 
-    The tokenizer drops white space and never merges across it, so the ids of
-    a text are those of its words in a row, and new words are encoded many at a time.
+    The tokenizer drops white space and never merges across it, nor between a letter and
+    a full stop or comma, so the ids of a text are those of its words in a row. Words seen
+    lately are kept in a few flat arrays, under 64-bit hashes; only new ones are encoded.
     """
 
     def __init__(self, definition: str):
@@ -71,50 +78,87 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.words: dict[str, bytes] = {"": b""}
-
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as unsigned 32-bit little-endian numbers."""
-        # These letters lower-case one by one, as the tokenizer does; it sees all others as they are.
-        with suppress(UnicodeEncodeError):
-            text.encode("latin-1")
-            text = text.lower()
-        words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-        try:
-            return b"".join(map(self.words.__getitem__, words))
-        except KeyError:
-            if len(self.words) > _CACHED_WORDS:
-                self.words = {"": b""}
-            self._learn({w for w in words if w not in self.words})
-            return b"".join(map(self.words.__getitem__, words))
-
-    def _learn(self, new: set[str]) -> None:
-        # A full stop or comma behind letters is a token of its own, so the bare word will do.
-        bare = {w[:-1] if w[-1] in ".," and _letters_only(w[:-1]) else w for w in new} | {".", ","}
-        unknown = [w for w in bare if w not in self.words]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes = np.zeros(0, np.uint64)
+        self.starts, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int32)
+        self.tokens = np.zeros(0, np.uint16 if len(self.ends) <= 1 << 16 else np.uint32)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and the offset of each text's first id."""
+        data, ends = text_bytes(texts)
+        data = LOWER[data]
+        inside = ~_BREAKS[data]
+        begins = inside.copy()
+        begins[1:] &= ~inside[:-1] | (_STOPS[data[1:]] & _LETTERS[data[:-1]])
+        first = ends[:-1][ends[:-1] < ends[1:]]
+        begins[first] = inside[first]
+        if not inside.any():
+            return np.zeros(0, np.uint32), np.zeros(len(ends), np.int64)
+        words, index = distinct_words(data[inside], np.flatnonzero(begins[inside]))
+        starts, sizes = self._look_up(words)
+        lengths = sizes[index].astype(np.int64)
+        places = np.append(0, np.cumsum(lengths))[np.searchsorted(np.flatnonzero(begins), ends)]
+        return self.tokens[expand(starts[index], lengths)].astype(np.uint32), places
+
+    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of each word begin in ``tokens``, and how many there are."""
+        data, ends = text_bytes(words)
+        hashes = hash_runs(data, ends[:-1])
+        if len(self.hashes) > CACHED_WORDS:
+            self._forget()
+        at = np.searchsorted(self.hashes, hashes)
+        new = np.arange(len(words))
+        if len(self.hashes):
+            new = np.flatnonzero(self.hashes[np.minimum(at, len(self.hashes) - 1)] != hashes)
+        if len(new):
+            new = new[np.argsort(hashes[new])]
+            # No word holds a space, so one text can carry all of them.
+            text = pc.binary_join(pa.array([words.take(pa.array(new)).cast(pa.binary())], pa.list_(pa.binary())), b" ")[0].as_py()
+            ids, offsets = self._word_ids(text.decode("utf-8", "replace").split(" "))
+            self.starts = np.insert(self.starts, at[new], len(self.tokens) + offsets[:-1])
+            self.sizes = np.insert(self.sizes, at[new], np.diff(offsets))
+            self.hashes = np.insert(self.hashes, at[new], hashes[new])
+            self.tokens = np.append(self.tokens, ids.astype(self.tokens.dtype))
+            at = np.searchsorted(self.hashes, hashes)
+        return self.starts[at], self.sizes[at]
+
+    def _word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words in a row, and the offset of each word's first id."""
         # A word of letters only ends with the first token that ends a word, so many go in one text.
-        plain = [w for w in unknown if _letters_only(w)]
+        plain, others = [], []
+        for k, word in enumerate(words):
+            (plain if _letters_only(word) else others).append(k)
+        made: list[np.ndarray] = []
+        order, lengths = [], []
         parts = [plain[i : i + 200] for i in range(0, len(plain), 200)]
-        for part, made in zip(parts, self._ids([" ".join(p) for p in parts]), strict=True):
-            first, cuts = 0, (np.flatnonzero(self.ends[made]) + 1).tolist()
+        for part, ids in zip(parts, self._ids([" ".join([words[k] for k in p]) for p in parts]), strict=True):
+            cuts = np.flatnonzero(self.ends[ids])
             if len(cuts) != len(part):
                 # The tokenizer may not know the newest letters as such; these words are encoded one by one.
+                others += part
                 continue
-            for word, cut in zip(part, cuts, strict=True):
-                self.words[word] = made[first:cut].tobytes()
-                first = cut
-        others = [w for w in unknown if w not in self.words]
-        self.words.update(zip(others, (made.tobytes() for made in self._ids(others)), strict=True))
-        for word in new:
-            if word not in self.words:
-                self.words[word] = self.words[word[:-1]] + self.words[word[-1]]
+            made.append(ids)
+            order += part
+            lengths.append(np.diff(cuts, prepend=-1))
+        alone = self._ids([words[k] for k in others])
+        made += alone
+        size = np.zeros(len(words), np.int64)
+        order = np.array(order + others, np.int64)
+        size[order] = np.concatenate([*lengths, np.array([len(x) for x in alone], np.int64)])
+        # Put the ids into the order of the words.
+        flat = np.concatenate([*made, np.zeros(0, np.uint32)])
+        start = np.zeros(len(words), np.int64)
+        start[order] = np.cumsum(size[order]) - size[order]
+        return flat[expand(start, size)], np.append(0, np.cumsum(size))
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 def _encoder(definition: str) -> WordEncoder:
-    """One encoder per tokenizer and Python worker, so that tasks share the known words."""
+    """One encoder per tokenizer and Python worker."""
     key = zlib.crc32(definition.encode())
     if key not in _encoders:
         _encoders[key] = WordEncoder(definition)
@@ -133,10 +177,12 @@ def tokenized_pieces(docs: DataFrame, key: str, text: str, tokenizer: str, capac
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition.value)
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", SLICE_BYTES):
                 row, piece, length, crc, ids = [], [], [], [], []
-                for k, value in enumerate(part.column("text").to_pylist()):
-                    tokens = encoder.encode(value or "") + end
+                made, offsets = encoder.encode(part.column("text"))
+                whole = made.astype("<u4", copy=False).tobytes()
+                for k, (first, last) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)):
+                    tokens = whole[4 * first : 4 * last] + end
                     for n, at in enumerate(range(0, len(tokens), 4 * capacity)):
                         own = tokens[at : at + 4 * capacity]
                         row.append(k)

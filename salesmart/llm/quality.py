@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from salesmart.llm.columns import put_back, set_apart
 from salesmart.llm.words import hash_runs, mix, text_bytes, text_slices
 from salesmart.sources.tables import read_table
 
@@ -186,4 +187,5 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The rows of ``docs`` whose text the classifier does not reject, with their own columns."""
-    return score(docs, "text", train_on_labels(spark, folder)).where(F.col("score") >= GOOD).select(*[F.col(f"`{c}`") for c in docs.columns])
+    rows, names = set_apart(docs)
+    return put_back(score(rows, names["text"], train_on_labels(spark, folder)).where(F.col("score") >= GOOD), names)

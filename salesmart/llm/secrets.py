@@ -21,6 +21,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.llm.columns import put_back, set_apart
 from salesmart.sources.tables import read_table
 
 #: Names of the kinds, in the order in which spans with one start are listed.
@@ -204,6 +205,7 @@ def scan_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "[secret]") -> DataFrame:
     """Every row, with each secret in its text replaced by ``mask``; overlapping secrets share one."""
-    rebuilt = _replaced(F.col(text), "found", lambda at, s: F.when(s["start"] >= at, F.lit(mask)).otherwise(F.lit("")))
-    cleaned = F.when(F.size("found") > 0, rebuilt).otherwise(F.col(text))
-    return find_secrets(docs, text).select(*[cleaned.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns])
+    rows, names = set_apart(docs)
+    own = F.col(names[text])
+    rebuilt = _replaced(own, "found", lambda at, s: F.when(s["start"] >= at, F.lit(mask)).otherwise(F.lit("")))
+    return put_back(find_secrets(rows, names[text]).withColumn(names[text], F.when(F.size("found") > 0, rebuilt).otherwise(own)), names)

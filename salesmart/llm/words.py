@@ -21,7 +21,7 @@ BLOCK_BYTES = 256 << 10
 
 _BYTES = np.arange(256)
 SPACE = (_BYTES == 32) | ((_BYTES >= 9) & (_BYTES <= 13))
-_LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
+LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -103,7 +103,7 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     begins[1:] &= ~inside[:-1]
     first = ends[:-1][ends[:-1] < ends[1:]]
     begins[first] = inside[first]
-    words = hash_runs(_LOWER[data[inside]], np.flatnonzero(begins[inside]))
+    words = hash_runs(LOWER[data[inside]], np.flatnonzero(begins[inside]))
     return words, np.searchsorted(np.flatnonzero(begins), ends)
 
 
