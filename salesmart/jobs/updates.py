@@ -60,17 +60,17 @@ SELECT *, lead(valid_from) OVER (PARTITION BY transaction_id ORDER BY valid_from
 def gold_refresh_after_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per sale day, the revenue of corrected transactions before and after the correction feed is applied.
 
-    The feed is merged into stored silver and the gold tables are rebuilt from it.
+    The feed is merged into stored silver, and gold is brought up to date for the days that this touched.
     """
     lake = job_lakehouse(spark, "gold_refresh_after_corrections", sf_dir)
     updates = table(spark, sf_dir, "sale_updates")
     ids = updates.select("transaction_id").distinct()
     plan.write_silver(plan.silver_rows(sales(spark, sf_dir)), lake)
+    gold.refresh_gold(lake, everything=True)
     before = stage(plan.read_silver(lake).join(ids, "transaction_id", "left_semi").select("sale_date", "sale_amount"), "before-corrections")
-    plan.merge_updates(lake, updates)
-    silver = plan.read_silver(lake)
-    gold.build_gold(silver, lake)
-    after = silver.join(ids, "transaction_id", "left_semi").select("sale_date", "sale_amount")
+    plan.merge_updates(lake, updates, before_write=lambda days: gold.note_stale_days(lake, days))
+    gold.refresh_gold(lake)
+    after = plan.read_silver(lake).join(ids, "transaction_id", "left_semi").select("sale_date", "sale_amount")
     rows = before.withColumn("_after", F.lit(False)).union(after.withColumn("_after", F.lit(True)))
     amount = F.coalesce("sale_amount", F.lit(0.0))
     return rows.groupBy("sale_date").agg(

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.plans.gold import build_gold
+from salesmart.plans.gold import note_stale_days, refresh_gold
 from salesmart.plans.ingest import (
     BRONZE_LAYER,
     BRONZE_TABLE,
@@ -93,9 +93,10 @@ APPLIED_FILES = "silver_files"
 
 
 def start_from(sales: DataFrame, lake: Lakehouse) -> None:
-    """Give the lakehouse its first bronze and silver tables, from sales loaded earlier."""
+    """Give the lakehouse its first bronze, silver and gold tables, from sales loaded earlier."""
     full_load(sales.withColumn("line_no", F.lit(None).cast("int")), lake)
     write_silver(silver_rows(sales), lake)
+    refresh_gold(lake, everything=True)
     lake.write(sales.select("source_file").distinct(), OPS_LAYER, APPLIED_FILES)
 
 
@@ -126,7 +127,7 @@ def add_new_files(spark: SparkSession, lines: DataFrame, lake: Lakehouse, run_id
         if waiting.isEmpty():
             return True, 0
         rows = loaded.join(waiting, "source_file", "left_semi")
-        add_bronze_rows(lake, rows, NEW_FILES_FIRST)
+        add_bronze_rows(lake, rows, NEW_FILES_FIRST, before_write=lambda days: note_stale_days(lake, days))
         lake.write(waiting, OPS_LAYER, APPLIED_FILES, "append")
         return True, rows.count()
 
@@ -134,5 +135,5 @@ def add_new_files(spark: SparkSession, lines: DataFrame, lake: Lakehouse, run_id
         report = run_suite(read_silver(lake), lake, run_id, suite_config(products, as_of))
         return True, report.count()
 
-    steps = [("ingest", ingest), ("transform", transform), ("gold", lambda: (True, build_gold(read_silver(lake), lake).count())), ("quality", check)]
+    steps = [("ingest", ingest), ("transform", transform), ("gold", lambda: (True, refresh_gold(lake).count())), ("quality", check)]
     return run_stages(spark, run_id, steps)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import functools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,6 +47,8 @@ SILVER_SCHEMA = (
     "quantity long, region string, discount double, source_file string, ingested_at timestamp, net_revenue double, unit_price double"
 )
 
+DaysCallback = Callable[[list[dt.date | None]], None]
+
 # Later loads win; the load sequence number settles equal dates.
 DEFAULT_TIEBREAK = (("row_id", "desc"),)
 
@@ -174,14 +176,14 @@ def merge_rows(silver: DataFrame, updates: DataFrame) -> DataFrame:
     return kept.unionByName(newest)
 
 
-def replace_transactions(lake: Lakehouse, newest: DataFrame, table: str = SILVER_TABLE, null_is_id: bool = False) -> list[dt.date | None]:
+def replace_transactions(lake: Lakehouse, newest: DataFrame, table: str = SILVER_TABLE, null_is_id: bool = False, before_write: DaysCallback | None = None) -> list[dt.date | None]:
     """Put ``newest`` (one row per transaction) in the place of those transactions' stored silver rows.
 
     Only the date partitions that lose or gain a row are read whole and
     rewritten; their dates are returned. The new contents are first staged under the
     checkpoint folder, because a table cannot be overwritten while it is
     being read. A date whose last row moved away ends up empty. A rerun rewrites the same partitions
-    with the same rows. With ``null_is_id`` the rows without an id are one transaction.
+    with the same rows. With ``null_is_id`` the rows without an id are one transaction. ``before_write`` is told the dates before they change.
     """
     silver = read_silver(lake, table)
     with Scratch(lake.spark, "silver-upsert") as scratch:
@@ -190,6 +192,8 @@ def replace_transactions(lake: Lakehouse, newest: DataFrame, table: str = SILVER
         same = F.col("transaction_id").eqNullSafe(F.col("_id")) if null_is_id else F.col("transaction_id") == F.col("_id")
         replaced = silver.join(ids, same, "left_semi").select("sale_date")
         dates = [r[0] for r in replaced.union(newest.select("sale_date")).distinct().collect()]
+        if before_write is not None:
+            before_write(dates)
         # Literal dates prune the scan to the touched partitions.
         kept = in_dates(silver, dates).join(ids, same, "left_anti")
         lake.replace_partitions(scratch.stage(kept.unionByName(newest)), SILVER_LAYER, table, "sale_date", dates)
@@ -202,12 +206,12 @@ def in_dates(silver: DataFrame, dates: Sequence[dt.date | None]) -> DataFrame:
     return silver.where(known | F.col("sale_date").isNull() if None in dates else known)
 
 
-def merge_updates(lake: Lakehouse, updates: DataFrame, table: str = SILVER_TABLE) -> list[dt.date | None]:
+def merge_updates(lake: Lakehouse, updates: DataFrame, table: str = SILVER_TABLE, before_write: DaysCallback | None = None) -> list[dt.date | None]:
     """Upsert the correction feed into the stored silver table; returns the dates rewritten."""
-    return replace_transactions(lake, updates_as_silver(latest_updates(updates), read_silver(lake, table)), table)
+    return replace_transactions(lake, updates_as_silver(latest_updates(updates), read_silver(lake, table)), table, before_write=before_write)
 
 
-def add_bronze_rows(lake: Lakehouse, rows: DataFrame, tiebreak: Sequence[tuple[str, str]] = DEFAULT_TIEBREAK, table: str = SILVER_TABLE) -> list[dt.date | None]:
+def add_bronze_rows(lake: Lakehouse, rows: DataFrame, tiebreak: Sequence[tuple[str, str]] = DEFAULT_TIEBREAK, table: str = SILVER_TABLE, before_write: DaysCallback | None = None) -> list[dt.date | None]:
     """Bring stored silver up to date with newly loaded bronze rows; returns the dates rewritten.
 
     Silver holds the winner of all earlier rows of a transaction, so the new rows only
@@ -220,7 +224,7 @@ def add_bronze_rows(lake: Lakehouse, rows: DataFrame, tiebreak: Sequence[tuple[s
     stored = silver.join(ids, F.col("transaction_id").eqNullSafe(F.col("_id")), "left_semi").withColumn("_new", F.lit(0))
     # Equal rows keep the stored one's place, so a rerun changes nothing.
     winners = dedup_by_key(fresh.unionByName(stored, allowMissingColumns=True), ["transaction_id"], "sale_date", "latest", tiebreak)
-    return replace_transactions(lake, revenue_columns(winners, scale=2).select(silver.columns), table, null_is_id=True)
+    return replace_transactions(lake, revenue_columns(winners, scale=2).select(silver.columns), table, null_is_id=True, before_write=before_write)
 
 
 def transform(spark: SparkSession, bronze: DataFrame, lake: Lakehouse, tiebreak=DEFAULT_TIEBREAK) -> DataFrame:
