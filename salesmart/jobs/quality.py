@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.functions.columns import utc_date
 from salesmart.jobs.common import AS_OF, AS_OF_SQL, REGIONS_SQL, RUN_ID, SILVER_CTE, TARGET_DATE, sales, silver, table
 from salesmart.operators import quality
 from salesmart.plans import validate as stage
@@ -206,3 +207,29 @@ SELECT '{RUN_ID}' AS run_id, check_name, status, critical,
   (SELECT count(*) FROM c WHERE status = 'WARNING') AS warnings,
   (SELECT count(*) FROM c WHERE status = 'ERROR') AS errors
 FROM c"""
+
+
+def load_volume_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each UTC load day's row count against the median of the same weekday in the eight weeks before."""
+    days = sales(spark, sf_dir).groupBy(utc_date("ingested_at").alias("load_date")).agg(F.count("*").alias("actual_count"))
+    return quality.daily_volume_check(days)
+
+
+LOAD_VOLUME_SQL = """WITH n AS (
+  SELECT CAST(timezone('UTC', ingested_at) AS DATE) AS load_date, count(*) AS n FROM sale_records GROUP BY 1
+), c AS (
+  SELECT CAST(d AS DATE) AS load_date, coalesce(n, 0) AS actual_count
+  FROM (SELECT unnest(generate_series(min(load_date), max(load_date), INTERVAL 1 DAY)) AS d FROM n) LEFT JOIN n ON load_date = d
+), h AS (
+  SELECT c.load_date, c.actual_count, list(p.actual_count) AS past
+  FROM c LEFT JOIN c p ON p.load_date < c.load_date AND p.load_date >= c.load_date - 56 AND (c.load_date - p.load_date) % 7 = 0
+  GROUP BY ALL
+), e AS (
+  SELECT *, CASE WHEN len(list_filter(past, lambda x: x IS NOT NULL)) = 8 THEN list_median(past) END AS expected_count FROM h
+), s AS (
+  SELECT *, CASE WHEN expected_count IS NOT NULL THEN list_median(list_transform(past, lambda x: abs(x - expected_count))) END AS spread FROM e
+)
+SELECT load_date, actual_count, CAST(expected_count AS DOUBLE) AS expected_count, CAST(spread AS DOUBLE) AS spread,
+  CASE WHEN expected_count IS NULL THEN 'SKIPPED'
+    WHEN abs(actual_count - expected_count) > 0.1 * expected_count AND abs(actual_count - expected_count) > 5 * spread THEN 'FAIL'
+    ELSE 'PASS' END AS status FROM s"""

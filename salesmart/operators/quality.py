@@ -399,3 +399,29 @@ def history_trend(results: DataFrame) -> DataFrame:
     before = F.coalesce(F.lag(F.struct("status", "observed")).over(within), F.when(F.col("_last").isNotNull(), F.struct("_last.status", "_last.observed")))
     moved = joined.withColumn("_before", before)
     return moved.select("run_id", *series, "checked_at", "status", "observed", F.col("_before.status").alias("previous_status"), (F.col("observed") - F.col("_before.observed")).alias("observed_change"))
+
+
+def daily_volume_check(days: DataFrame, weeks: int = 8, tolerance: float = 0.1, spreads: float = 5.0) -> DataFrame:
+    """Check each day's row count against what its weekday's history leads one to expect.
+
+    ``days`` has a row per loaded day: ``load_date`` and ``actual_count``; days missing in between count as 0.
+    ``expected_count`` is the median of the same weekday in the ``weeks`` before, ``spread`` the median
+    distance from it; both shrug off single bad loads, and weekends are compared with weekends. A day fails if it
+    is off by more than ``tolerance`` and by more than ``spreads`` times the spread. Days with a shorter history are 'SKIPPED'.
+    """
+    span = days.agg(F.min("load_date").alias("a"), F.max("load_date").alias("b")).where("a IS NOT NULL")
+    calendar = span.select(F.explode(F.sequence("a", "b")).alias("load_date"))
+    counted = calendar.join(days, "load_date", "left").select("load_date", F.coalesce("actual_count", F.lit(0)).cast("long").alias("actual_count"))
+    before = Window.partitionBy(F.weekday("load_date")).orderBy("load_date").rowsBetween(-weeks, -1)
+
+    def median(values: Column) -> Column:
+        ordered = F.array_sort(values)
+        return (F.get(ordered, F.lit((weeks - 1) // 2)) + F.get(ordered, F.lit(weeks // 2))) / 2.0
+
+    history = counted.withColumn("_past", F.collect_list("actual_count").over(before))
+    expected = history.withColumn("expected_count", F.when(F.size("_past") == weeks, median(F.col("_past"))))
+    spread = median(F.transform("_past", lambda n: F.abs(n - F.col("expected_count"))))
+    off = F.abs(F.col("actual_count") - F.col("expected_count"))
+    failed = (off > tolerance * F.col("expected_count")) & (off > spreads * F.col("spread"))
+    status = F.when(F.col("expected_count").isNull(), "SKIPPED").when(failed, "FAIL").otherwise("PASS")
+    return expected.withColumn("spread", spread).select("load_date", "actual_count", "expected_count", "spread", status.alias("status"))

@@ -28,6 +28,7 @@ from salesmart.sources.landed import (
     files_modified_between,
     lines_of,
     loaded_rows,
+    parse_csv_by_header,
     parse_csv_lines,
     parse_json_lines,
     parse_landed_lines,
@@ -155,6 +156,19 @@ def load_with_metrics(
     }
 
 
+def load_by_header(lines: DataFrame, lake: Lakehouse, as_of=None, table: str = "sales_by_header") -> DataFrame:
+    """Load CSV files with differing headers into one bronze table, values matched to columns by name.
+
+    Columns new to the sales files are added to the table as text. Returns the stored table.
+    """
+    parsed = parse_csv_by_header(csv_lines(lines))
+    added = [c for c in parsed.columns if c not in BRONZE_SCHEMA.fieldNames() and c not in ("line", "reason")]
+    rows = parsed.where("reason IS NULL").withColumn("ingestion_timestamp", F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp"))
+    rows = rows.select(*BRONZE_SCHEMA.fieldNames(), *added)
+    lake.write(rows, BRONZE_LAYER, table)
+    return lake.read(BRONZE_LAYER, table, rows.schema)
+
+
 def dated_rows(rows: DataFrame) -> DataFrame:
     """Rows whose sale_date text is a real yyyy-MM-dd date, the partitions of a dated bronze."""
     return rows.where(parse_date("sale_date", ISO_DATE).isNotNull())

@@ -89,13 +89,18 @@ def parse_csv_lines(lines: DataFrame, header_lines: int = 1) -> DataFrame:
     """
     data = lines.where(F.col("line_no") > header_lines)
     fields = F.split(F.col("line"), ",", -1)
-    raw = {c: F.nullif(fields.getItem(i), F.lit("")) for i, c in enumerate(SALES_COLUMNS)}
+    return _typed_lines(data, {c: fields.getItem(i) for i, c in enumerate(SALES_COLUMNS)}, F.size(fields) == len(SALES_COLUMNS))
+
+
+def _typed_lines(data: DataFrame, fields: dict[str, Column], complete: Column, others: Sequence[str] = ()) -> DataFrame:
+    """Typed sales columns, ``others`` as text, and the ``reason`` of lines that don't load, from the text of each field."""
+    raw = {c: F.nullif(field, F.lit("")) for c, field in fields.items()}
     amount_ok, amount = _double_field(raw["sale_amount"])
     discount_ok, discount = _double_field(raw["discount"])
     quantity_ok, quantity = _long_field(raw["quantity"])
     reason = (
         F.when(F.col("line").isNull() | F.col("line").rlike(_BLANK), F.lit("blank"))
-        .when(F.size(fields) != len(SALES_COLUMNS), F.lit("field_count"))
+        .when(~complete, F.lit("field_count"))
         .when(~(amount_ok & discount_ok & quantity_ok), F.lit("bad_number"))
     )
     typed = {**raw, "sale_amount": amount, "quantity": quantity, "discount": discount}
@@ -105,6 +110,64 @@ def parse_csv_lines(lines: DataFrame, header_lines: int = 1) -> DataFrame:
         "line",
         reason.alias("reason"),
         *[F.when(reason.isNull(), typed[c]).cast(SALE_LINE_SCHEMA[c].dataType).alias(c) for c in SALES_COLUMNS],
+        *[F.when(reason.isNull(), raw[c]).alias(c) for c in others],
+    )
+
+
+def header_lines(lines: DataFrame) -> DataFrame:
+    """``file_path`` and ``header`` (its column names) of every file that has a first line."""
+    first = lines.where(F.col("line_no") == 1).groupBy("file_path").agg(F.min("line").alias("_line"))
+    return first.select("file_path", F.split("_line", ",", -1).alias("header"))
+
+
+def parse_csv_by_header(lines: DataFrame) -> DataFrame:
+    """Parse CSV lines whose values stand under their own file's header, whatever its order.
+
+    As ``parse_csv_lines``, but a column that a file lacks is NULL in its rows, and every column that is new
+    to the sales table is added as text. Lines must have as many fields as their header. Files without a header give no row.
+    """
+    headers = header_lines(lines)
+    # Column names only: as many as the widest table has, whatever the number of files.
+    names = headers.select(F.explode("header").alias("c")).distinct().where(~F.col("c").isin(SALES_COLUMNS) & (F.col("c") != "")).orderBy("c")
+    others = [r["c"] for r in names.collect()]
+    data = lines.where(F.col("line_no") > 1).join(headers, "file_path")
+    fields = F.split("line", ",", -1)
+    named = {c: F.get(fields, F.array_position("header", F.lit(c)).cast("int") - 1) for c in [*SALES_COLUMNS, *others]}
+    return _typed_lines(data, named, F.size(fields) == F.size("header"), others)
+
+
+#: Types of landed columns from the narrowest to the widest.
+INFERRED_TYPES = ("void", "bigint", "double", "string")
+
+
+def infer_types(lines: DataFrame) -> DataFrame:
+    """The narrowest type of every column of every CSV file, and the widest over all files of that name.
+
+    Columns: file_path, position (from 1), column_name, inferred_type, text_values (values that are no
+    number) and table_type. Lines with more or fewer fields than their header are left out. One pass counts values per
+    file, number of fields and position, so only these counts meet the headers.
+    """
+    value = F.col("value")
+    whole = value.rlike(_INTEGER) & value.try_cast("long").isNotNull()
+    number = value.rlike(_DECIMAL) | (value == "NaN")
+    split = lines.where(F.col("line_no") > 1).select("file_path", F.split("line", ",", -1).alias("_f"))
+    counts = (
+        split.select("file_path", F.size("_f").alias("fields"), F.posexplode("_f").alias("at", "value"))
+        .where(value != "")
+        .groupBy("file_path", "fields", "at")
+        .agg(F.count_if(~number).alias("texts"), F.max(F.when(~number, 3).when(~whole, 2).otherwise(1)).alias("kind"))
+    )
+    columns = header_lines(lines).select("file_path", F.size("header").alias("fields"), F.posexplode("header").alias("at", "column_name"))
+    found = columns.join(counts, ["file_path", "fields", "at"], "left").withColumn("kind", F.coalesce("kind", F.lit(0)))
+    widest = found.groupBy("column_name").agg(F.max("kind").alias("widest"))
+    name = lambda kind: F.get(F.array(*[F.lit(t) for t in INFERRED_TYPES]), F.col(kind))
+    return found.join(widest, "column_name").select(
+        "file_path",
+        (F.col("at") + 1).alias("position"),
+        "column_name",
+        name("kind").alias("inferred_type"),
+        F.coalesce("texts", F.lit(0)).cast("long").alias("text_values"),
+        name("widest").alias("table_type"),
     )
 
 
