@@ -164,13 +164,11 @@ FROM p"""
 
 
 def run_quality_suite(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The configured suite over silver, appended to the quality history with its run id."""
+    """The pipeline's checks over silver, appended to the quality history with its run id."""
     lake = job_lakehouse(spark, "run_quality_suite", sf_dir)
-    config = stage.suite_config(table(spark, sf_dir, "products"), AS_OF)
     # The fused checks and the integrity join both read silver: stage it once.
     checked = staged(silver(spark, sf_dir), "suite-silver")
-    result = stage.run_suite(checked, lake, RUN_ID, config)
-    return result.select("run_id", "check_name", "status", "critical", "overall_status", "passed", "failed", "warnings", "errors")
+    return stage.record_run(stage.sales_report(checked, table(spark, sf_dir, "products"), AS_OF), lake, RUN_ID)
 
 
 def _silver_null_checks() -> str:

@@ -311,73 +311,26 @@ def check_status(report: DataFrame) -> DataFrame:
     )
 
 
-SUITE_ORDER = [RECORD_COUNT, NULL_PERCENTAGE, DATA_FRESHNESS, BUSINESS_RULES, REFERENTIAL_INTEGRITY]
-DEFAULT_CRITICAL = [RECORD_COUNT, NULL_PERCENTAGE, DATA_FRESHNESS]
-
-
-def quality_suite(df: DataFrame, config: Mapping | None = None) -> DataFrame:
-    """Run the enabled checks and summarise them, one row per check.
-
-    Config switches (defaults): ``check_record_count`` (on) with
-    ``expected_count``, ``min_count``, ``max_count``, ``variance_threshold``;
-    ``check_nulls`` (on) with ``null_check_columns``, ``null_threshold``;
-    ``check_freshness`` (on) with ``timestamp_column``, ``max_age_hours``,
-    ``as_of``; ``check_business_rules`` (on when rules are given) with
-    ``business_rules`` and ``allowed_values``; ``check_referential_integrity``
-    (off) with ``reference_df`` and ``referential_key_columns``;
-    ``critical_checks``.
-
-    Columns: check_name, status, critical, overall_status (FAIL when a
-    critical check FAILs, else PASS), and the tallies passed, failed,
-    warnings, errors, which count checks. DQ checks that share the data
-    share one scan.
-    """
-    cfg = dict(config or {})
-    specs: list[CheckSpec] = []
-    if cfg.get("check_record_count", True):
-        specs.append(
-            record_count_spec(
-                cfg.get("expected_count"),
-                cfg.get("min_count"),
-                cfg.get("max_count"),
-                cfg.get("variance_threshold", DEFAULT_VARIANCE),
-            )
-        )
-    if cfg.get("check_nulls", True):
-        specs.append(null_rate_spec(df, cfg.get("null_check_columns"), cfg.get("null_threshold", DEFAULT_NULL_THRESHOLD)))
-    if cfg.get("check_freshness", True):
-        specs.append(
-            freshness_spec(df, cfg.get("timestamp_column", "ingested_at"), cfg.get("as_of"), cfg.get("max_age_hours", DEFAULT_MAX_AGE_HOURS))
-        )
-    rules = cfg.get("business_rules")
-    allowed = cfg.get("allowed_values")
-    if cfg.get("check_business_rules", bool(rules or allowed)):
-        if rules:
-            specs.append(range_rules_spec(df, rules))
-        if allowed:
-            specs.append(allowed_values_spec(df, allowed))
-    report = run_checks(df, specs)
-    if cfg.get("check_referential_integrity", False):
-        report = report.unionByName(referential_integrity(df, cfg["reference_df"], cfg["referential_key_columns"]))
-    critical = list(cfg.get("critical_checks", DEFAULT_CRITICAL))
-    per_check = check_status(report).withColumn("critical", F.col("check_name").isin(critical))
-    # Tallies are windows over the few per-check rows, so the data is scanned
-    # once rather than again for the tallies.
-    everything = Window.partitionBy()
+DEFAULT_CRITICAL = (RECORD_COUNT, NULL_PERCENTAGE, DATA_FRESHNESS)
 
-    def tally(cond):
-        return F.sum(F.when(cond, 1).otherwise(0)).over(everything).cast("long")
 
-    critical_fail = tally(F.col("critical") & (F.col("status") == "FAIL"))
-    return per_check.select(
+def suite_verdict(report: DataFrame, critical: Sequence[str] = DEFAULT_CRITICAL) -> DataFrame:
+    """Sum up a report of any checks: one row per check, with the verdict on the whole.
+
+    ``overall_status`` is FAIL when a check named in ``critical`` fails, else PASS; passed, failed, warnings
+    and errors count checks. ``report`` is what ``run_checks`` or ``referential_integrity`` gives, or both in one.
+    """
+    checks = check_status(report).withColumn("critical", F.col("check_name").isin(list(critical)))
+    # The totals are windows over the few checks, so the data behind the report is scanned once.
+    everything = Window.partitionBy()
+    stopped = F.max(F.col("critical") & (F.col("status") == "FAIL")).over(everything)
+    counts = {"passed": "PASS", "failed": "FAIL", "warnings": "WARNING", "errors": "ERROR"}
+    return checks.select(
         "check_name",
         "status",
         "critical",
-        F.when(critical_fail > 0, "FAIL").otherwise("PASS").alias("overall_status"),
-        tally(F.col("status") == "PASS").alias("passed"),
-        tally(F.col("status") == "FAIL").alias("failed"),
-        tally(F.col("status") == "WARNING").alias("warnings"),
-        tally(F.col("status") == "ERROR").alias("errors"),
+        F.when(stopped, "FAIL").otherwise("PASS").alias("overall_status"),
+        *[F.count_if(F.col("status") == status).over(everything).alias(name) for name, status in counts.items()],
     )
 
 

@@ -26,7 +26,7 @@ from salesmart.plans.ingest import (
     read_bronze,
 )
 from salesmart.plans.silver import SILVER_COLUMNS, add_bronze_rows, read_silver, silver_rows, write_silver
-from salesmart.plans.validate import run_suite, suite_config, validate_stored
+from salesmart.plans.validate import record_run, sales_report, validate_stored
 from salesmart.session import Lakehouse, stage
 from salesmart.sources.landed import parse_landed_lines, rejected_lines
 
@@ -132,8 +132,7 @@ def add_new_files(spark: SparkSession, lines: DataFrame, lake: Lakehouse, run_id
         return True, rows.count()
 
     def check() -> tuple[bool, int]:
-        report = run_suite(read_silver(lake), lake, run_id, suite_config(products, as_of))
-        return True, report.count()
+        return True, record_run(sales_report(read_silver(lake), products, as_of), lake, run_id).count()
 
     steps = [("ingest", ingest), ("transform", transform), ("gold", lambda: (True, refresh_gold(lake).count())), ("quality", check)]
     return run_stages(spark, run_id, steps)

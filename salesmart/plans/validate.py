@@ -1,7 +1,7 @@
 """The quality stage: profile silver for a date and decide whether the run may go on.
 
-Also the configured quality suite, whose results are appended to a history
-table so quality can be tracked run over run.
+Also the checks of the sales pipeline, whose results and observed values are appended to a
+history table, so that quality can be followed from run to run.
 """
 
 from __future__ import annotations
@@ -16,14 +16,22 @@ from salesmart.operators.quality import (
     DEFAULT_MIN_RECORDS,
     DEFAULT_RANGE_RULES,
     PROFILE_COLUMNS,
+    RECORD_COUNT,
+    allowed_values_spec,
+    freshness_spec,
     null_profile,
-    quality_suite,
+    null_rate_spec,
+    range_rules_spec,
+    record_count_spec,
+    referential_integrity,
+    run_checks,
+    suite_verdict,
 )
 from salesmart.plans.silver import SILVER_LAYER, SILVER_TABLE, read_silver
 from salesmart.session import Lakehouse
 
 OPS_LAYER = "ops"
-HISTORY_TABLE = "data_quality_metrics"
+HISTORY_TABLE = "quality_results"
 
 
 class MissingTableError(RuntimeError):
@@ -63,42 +71,46 @@ def validate_stored(lake: Lakehouse, target_date=None, fail_on_critical: bool =
     return validate(read_silver(lake), target_date, fail_on_critical)
 
 
-def suite_config(products: DataFrame, as_of=None) -> dict:
-    """The suite the sales pipeline runs: thresholds and rules it is configured with."""
-    return {
-        "check_record_count": True,
-        "min_count": DEFAULT_MIN_RECORDS,
-        "check_nulls": True,
-        "null_threshold": 0.05,
-        "check_freshness": True,
-        "timestamp_column": "ingested_at",
-        "max_age_hours": 24,
-        "as_of": as_of,
-        "check_business_rules": True,
-        "business_rules": DEFAULT_RANGE_RULES,
-        "allowed_values": DEFAULT_ALLOWED_VALUES,
-        "check_referential_integrity": True,
-        "reference_df": products,
-        "referential_key_columns": ["product_id"],
-        "critical_checks": ["record_count", "null_percentage", "data_freshness"],
-    }
-
-
-def run_suite(silver: DataFrame, lake: Lakehouse, run_id: str, config: dict, checked_at: dt.datetime | None = None) -> DataFrame:
-    """Run the suite, append its rows with run_id and checked_at to the history table, return them."""
-    when = checked_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    report = quality_suite(silver, config).select(
+def sales_report(silver: DataFrame, products: DataFrame, as_of=None) -> DataFrame:
+    """The checks that the sales pipeline runs on silver, one row per check, column and rule."""
+    checks = [
+        record_count_spec(min_count=DEFAULT_MIN_RECORDS),
+        null_rate_spec(silver),
+        freshness_spec(silver, "ingested_at", as_of),
+        range_rules_spec(silver, DEFAULT_RANGE_RULES),
+        allowed_values_spec(silver, DEFAULT_ALLOWED_VALUES),
+    ]
+    return run_checks(silver, checks).unionByName(referential_integrity(silver, products, ["product_id"]))
+
+
+HISTORY_SCHEMA = (
+    "result_id long, run_id string, checked_at timestamp, check_name string, column_name string, rule string, "
+    "status string, observed double, threshold double, row_count long"
+)
+
+
+def record_run(report: DataFrame, lake: Lakehouse, run_id: str, checked_at: dt.datetime | None = None) -> DataFrame:
+    """Append every row of a quality report to the history table, with the value observed, and sum the run up.
+
+    ``observed`` is what the check measured: the row count, a share of missing values, an age in
+    hours, or the number of rows that break a rule. ``history_trend`` follows these values from run to run.
+    """
+    when = F.lit(checked_at or dt.datetime.now(dt.timezone.utc)).cast("timestamp")
+    counted = F.col("check_name") == RECORD_COUNT
+    # A report has a few rows, so windows over all of it are small.
+    order = Window.partitionBy().orderBy("check_name", "column_name", "rule")
+    rows = report.select(
+        (F.unix_micros(when) * 1000 + F.row_number().over(order)).alias("result_id"),
         F.lit(run_id).alias("run_id"),
+        when.alias("checked_at"),
         "check_name",
+        "column_name",
+        "rule",
         "status",
-        "critical",
-        "overall_status",
-        "passed",
-        "failed",
-        "warnings",
-        "errors",
-        F.lit(when).cast("timestamp").alias("checked_at"),
+        F.when(counted, F.col("count")).otherwise(F.coalesce("observed", "count")).cast("double").alias("observed"),
+        F.when(~counted, F.col("threshold")).alias("threshold"),
+        F.max(F.when(counted, F.col("count"))).over(Window.partitionBy()).alias("row_count"),
     )
-    report.write.mode("append").parquet(lake.path(OPS_LAYER, HISTORY_TABLE))
-    history = lake.read(OPS_LAYER, HISTORY_TABLE, report.schema)
-    return history.where((F.col("run_id") == run_id) & (F.col("checked_at") == F.lit(when).cast("timestamp")))
+    lake.write(rows, OPS_LAYER, HISTORY_TABLE, "append")
+    history = lake.read(OPS_LAYER, HISTORY_TABLE, HISTORY_SCHEMA)
+    return suite_verdict(history.where((F.col("run_id") == run_id) & (F.col("checked_at") == when))).select(F.lit(run_id).alias("run_id"), "*")

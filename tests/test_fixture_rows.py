@@ -13,6 +13,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart.plans.validate import HISTORY_SCHEMA, HISTORY_TABLE, record_run
+from salesmart.session import Lakehouse
 from salesmart.operators import cleanse, dedup, impute, quality, summaries
 from salesmart.plans.silver import silver_rows
 
@@ -212,16 +214,15 @@ def test_freshness_states(spark, sales):
 def test_suite_verdict_follows_critical_checks(spark, sales):
     stamped = sales.withColumn("ingested_at", F.lit("2024-12-31 00:00:00").cast("timestamp"))
     dim = spark.createDataFrame([("P1",), ("P2",), ("P3",)], "product_id string")
-    config = {
-        "min_count": 100,
-        "as_of": "2024-12-31 01:00:00",
-        "business_rules": {"sale_amount": {"min": 0.01, "max": 100000}},
-        "allowed_values": {"region": ["North", "South", "East", "West"]},
-        "check_referential_integrity": True,
-        "reference_df": dim,
-        "referential_key_columns": ["product_id"],
-    }
-    rows = {r["check_name"]: r for r in quality.quality_suite(stamped, config).collect()}
+    checks = [
+        quality.record_count_spec(min_count=100),
+        quality.null_rate_spec(stamped),
+        quality.freshness_spec(stamped, "ingested_at", "2024-12-31 01:00:00"),
+        quality.range_rules_spec(stamped, {"sale_amount": {"min": 0.01, "max": 100000}}),
+        quality.allowed_values_spec(stamped, {"region": ["North", "South", "East", "West"]}),
+    ]
+    report = quality.run_checks(stamped, checks).unionByName(quality.referential_integrity(stamped, dim, ["product_id"]))
+    rows = {r["check_name"]: r for r in quality.suite_verdict(report).collect()}
     assert rows["record_count"]["status"] == "FAIL" and rows["record_count"]["critical"]
     assert rows["business_rules"]["status"] == "FAIL" and not rows["business_rules"]["critical"]
     assert rows["referential_integrity"]["status"] == "FAIL"
@@ -229,8 +230,17 @@ def test_suite_verdict_follows_critical_checks(spark, sales):
     first = next(iter(rows.values()))
     assert first["overall_status"] == "FAIL"
     assert (first["passed"], first["failed"], first["warnings"], first["errors"]) == (1, 4, 0, 0)
-    relaxed = {**config, "critical_checks": []}
-    assert {r["overall_status"] for r in quality.quality_suite(stamped, relaxed).collect()} == {"PASS"}
+    assert {r["overall_status"] for r in quality.suite_verdict(report, critical=[]).collect()} == {"PASS"}
+
+
+def test_history_of_runs_can_be_followed(spark, sales, scratch_dir):
+    lake = Lakehouse(spark, scratch_dir)
+    for day, rows in ((1, sales), (2, sales.limit(5))):
+        report = quality.run_checks(rows, [quality.record_count_spec(min_count=6), quality.null_rate_spec(rows, ["sale_amount"], 0.9)])
+        verdict = record_run(report, lake, f"run-{day}", dt.datetime(2025, 1, day, tzinfo=dt.timezone.utc))
+        assert {r["overall_status"] for r in verdict.collect()} == {"PASS" if day == 1 else "FAIL"}
+    trend = quality.history_trend(lake.read("ops", HISTORY_TABLE, HISTORY_SCHEMA)).where("check_name = 'record_count' AND run_id = 'run-2'").first()
+    assert (trend["observed"], trend["previous_status"], trend["observed_change"]) == (5.0, "PASS", 5.0 - sales.count())
 
 
 def test_text_cleaning_trims_only_spaces(spark):
