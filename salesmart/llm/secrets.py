@@ -34,6 +34,8 @@ HEX = r"[0-9a-f]{32,}"
 
 #: Characters in a window; a piece shorter than the longest window is one window.
 SHORTEST, WINDOW = 16, 24
+#: Longer runs are cut into blocks of so many characters.
+BLOCK = 256
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 #: Stands for each character of a text that is known already.
 TAKEN = "\x00"
@@ -96,6 +98,24 @@ def _spans(text: Column, pattern: str, kind: int) -> Column:
 
 
 def _is_random(run: Column) -> Column:
+    """Whether some window of ``run`` is random, in time proportional to its length.
+
+    The run is cut into blocks, each with the start of the next one behind it, so every window
+    lies in a block and no step has to walk far; the search ends with the first block that has one.
+    """
+    blocks = F.split(run, rf"(?<=\G.{{{BLOCK}}})")
+
+    def random(blocks: Column) -> Column:
+        whole = F.transform(blocks, lambda b, i: F.concat(b, F.coalesce(F.substring(F.get(blocks, i + 1), 1, WINDOW - 1), F.lit(""))))
+        # Windows that end in a short last block begin in the one before.
+        full = F.filter(whole, lambda b, i: (i == 0) | (F.length(b) >= WINDOW))
+        return F.exists(full, _has_random_window)
+
+    # As a lambda's variable the blocks are cut once and not again for each of them.
+    return F.when(F.length(run) > BLOCK, F.get(F.transform(F.array(blocks), random), 0)).otherwise(_has_random_window(run))
+
+
+def _has_random_window(run: Column) -> Column:
     """Whether some window of ``run`` reaches the entropy of its character class.
 
     With n characters in the window, entropy = log2(n) - sum(c * log2(c)) / n
@@ -108,7 +128,7 @@ def _is_random(run: Column) -> Column:
 
     def step(state: Column, i: Column) -> Column:
         window = F.substring(run, i - width + 1, width)
-        return _moved(state, F.struct(place(i).alias("enter"), place(i - width).alias("leave")), part, _most(window, width), i >= width)
+        return _moved(state, F.struct(place(i).alias("enter"), place(i - width).alias("leave")), part, _most(window, width), i >= width, _loosest(width))
 
     start = F.struct(
         F.array_repeat(F.lit(0), len(ALPHABET)).alias("counts"), F.lit(0.0).alias("sum"), F.lit(False).alias("random")
@@ -125,7 +145,13 @@ def _most(window: Column, width: Column) -> Column:
     return most
 
 
-def _moved(state: Column, move: Column, part, most: Column, full: Column) -> Column:
+def _loosest(width: Column) -> Column:
+    """No class lets more than this pass, so few windows have to be matched with the patterns of the classes."""
+    limits = [max(_most_repeats(symbols, n) for _, symbols in CLASSES) for n in range(SHORTEST, WINDOW + 1)]
+    return F.get(F.array(*[F.lit(x) for x in limits]), width - SHORTEST)
+
+
+def _moved(state: Column, move: Column, part, most: Column, full: Column, loosest: Column) -> Column:
     enter, leave = move["enter"], move["leave"]
     came = F.element_at(state["counts"], enter)
     went = F.when(leave > 0, F.element_at(state["counts"], F.greatest(leave, F.lit(1))))
@@ -137,7 +163,7 @@ def _moved(state: Column, move: Column, part, most: Column, full: Column) -> Col
         state["counts"], lambda c, k: c + (k + 1 == enter).cast("int") - (k + 1 == leave).cast("int")
     )
     return F.struct(
-        counts.alias("counts"), total.alias("sum"), (state["random"] | (full & (total <= most))).alias("random")
+        counts.alias("counts"), total.alias("sum"), (state["random"] | (full & (total <= loosest) & (total <= most))).alias("random")
     )
 
 
