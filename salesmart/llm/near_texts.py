@@ -5,16 +5,18 @@ least 3/4 of all shingles that either has. Texts with equal sets are one set
 from the start. All shingles have one global order: rare ones first, those that
 many texts contain last. Two linked sets must then share a shingle among the first
 quarter of each (the prefix filter), which brings candidates together
-without ever looking at common passages.
+without ever looking at common passages. How far down both orders the first shared
+shingle lies bounds what two sets can share at all, which rules out most candidates.
 
 Sets are cut into fragments along that order's hash ranges. Each fragment of a candidate pair is
 intersected on its own, and the partial overlaps are summed per pair. So a
 task holds a fragment, never a long text's whole set.
 
 What is asked for is groups, so pairs inside a group already found need no
-check. Candidates that share a shingle are first compared with a few pivots
-among them, which collapses large groups of near copies with a handful of
-comparisons each. Only pairs of sets that are still in
+check. Candidates that share a shingle are first compared with one pivot
+among them: the set in which that shingle comes earliest, so the one with the least text
+of its own. In a group of near copies that is the text all others stem from, and
+most of the group collapses around it. Only pairs of sets that are still in
 different groups are then compared one by one, which makes the result exact.
 
 Defined results: texts that are NULL or have no words have no shingles and link with
@@ -34,7 +36,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from salesmart.llm.columns import put_back, set_apart
 from salesmart.llm.components import connected_components
-from salesmart.llm.words import mix, shingle_sets, text_slices
+from salesmart.llm.words import expand, mix, shingle_sets, text_slices
 from salesmart.session import Scratch
 from salesmart.sources.tables import read_table
 
@@ -43,12 +45,15 @@ WORDS = 5
 COMMON = 8
 #: ... but at most this many, so that the list of them has a fixed size (16 MB).
 MOST_COMMON = 4_000_000
-#: Sets of a group that all others are compared with first.
+#: Among equally good pivots, shingles choose in this many different orders.
 PIVOTS = 6
 
 #: Keys of sets already sent that a task remembers (some 6 MB); later copies are merged behind the shuffle.
 REMEMBERED = 60_000
 
+POSTING = ["shingle", "set_key", "n", "place"]
+POSTING_TYPE = "shingle long, set_key long, n int, place int"
+
 _RANGE_BITS = 8
 #: Sets are cut into 2^2 fragments; within one, the next 32 bits of the hash tell shingles apart.
 _FRAGMENT_BITS = 2
@@ -128,54 +133,72 @@ def common_shingles(texts: DataFrame, total: int) -> tuple[np.ndarray, int]:
 
 
 def prefixes(texts: DataFrame, common: np.ndarray, bits: int) -> DataFrame:
-    """(``shingle``, ``set_key``) for the first quarter of every set in the global order."""
+    """The first quarter of every set in the global order.
+
+    A row has a ``shingle``, the ``set_key``, the size ``n`` of the set and the shingle's ``place`` in it, from 0.
+    """
     last = texts.sparkSession.sparkContext.broadcast(common)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
         for batch in batches:
             for part in text_slices(batch, "text"):
-                shingles, keys, sizes = [], [], []
+                shingles, keys, totals = [], [], []
                 for s in shingle_sets(part.column("text"), WORDS):
                     if not len(s) or (key := _set_key(s)) in done:
                         continue
                     done.add(key)
                     size = len(s) // 4 + 1
+                    totals.append(len(s))
                     if len(last.value):
                         heads = (s >> np.uint64(64 - bits)).astype(np.uint32)
                         often = last.value[np.minimum(np.searchsorted(last.value, heads), len(last.value) - 1)] == heads
                         s = np.concatenate([s[~often][:size], s[often][:size]])
                     shingles.append(s[:size])
                     keys.append(key)
-                    sizes.append(size)
                 if len(done) > REMEMBERED:
                     done.clear()
                 if keys:
-                    lengths = np.array(sizes)
-                    yield pa.record_batch([pa.array(np.concatenate(shingles).view(np.int64)), pa.array(np.repeat(np.array(keys, np.int64), lengths))], names=["shingle", "set_key"])
+                    lengths = np.array([len(s) for s in shingles])
+                    columns = [np.concatenate(shingles).view(np.int64), *(np.repeat(np.array(c, t), lengths) for c, t in ((keys, np.int64), (totals, np.int32)))]
+                    places = expand(np.zeros(len(lengths), np.int64), lengths).astype(np.int32)
+                    yield pa.record_batch([pa.array(c) for c in (*columns, places)], names=POSTING)
 
-    return texts.mapInArrow(run, "shingle long, set_key long")
+    return texts.mapInArrow(run, POSTING_TYPE)
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by shingle and set, those whose shingle occurs in another set too, without repeats."""
-    shingle, key, joined = np.zeros(0, np.int64), np.zeros(0, np.int64), False
+    """Of rows sorted by shingle, size and set, those whose shingle may start a link with another set, without repeats."""
+    rows, joined, smallest = [np.zeros(0, np.int64) for _ in POSTING], False, None
     for batch in batches:
+        if not batch.num_rows:
+            continue
+        shingle, key, n, place = new = [c.to_numpy() for c in batch.columns]
+        # The first row of a shingle has the smallest set; sets that share too little even with one of that size go.
+        first = np.append(True, shingle[1:] != shingle[:-1])
+        least = n[np.flatnonzero(first)].astype(np.int64)
+        if smallest is not None and smallest[0] == shingle[0]:
+            least[0] = smallest[1]
+        smallest = shingle[-1], least[-1]
+        able = 7 * (n.astype(np.int64) - place) >= 3 * (n + least[np.cumsum(first) - 1])
         # The last row so far waits for the next one; ``joined`` tells whether it already has company.
-        shingle = np.append(shingle, batch.column("shingle").to_numpy())
-        key = np.append(key, batch.column("set_key").to_numpy())
+        shingle, key, *_ = rows = [np.append(old, c[able]) for old, c in zip(rows, new, strict=True)]
         if not len(shingle):
             continue
         fresh = np.append(True, (shingle[1:] != shingle[:-1]) | (key[1:] != key[:-1]))
-        shingle, key = shingle[fresh], key[fresh]
+        shingle, *_ = rows = [c[fresh] for c in rows]
         same = shingle[1:] == shingle[:-1]
         company = np.append(joined, same) | np.append(same, False)
         out = np.flatnonzero(company[:-1])
         joined = bool(company[-1])
-        yield pa.record_batch([pa.array(shingle[out]), pa.array(key[out])], names=["shingle", "set_key"])
-        shingle, key = shingle[-1:], key[-1:]
+        yield _postings([c[out] for c in rows])
+        rows = [c[-1:] for c in rows]
     if joined:
-        yield pa.record_batch([pa.array(shingle), pa.array(key)], names=["shingle", "set_key"])
+        yield _postings(rows)
+
+
+def _postings(columns: list[np.ndarray]) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(c.astype(t)) for c, t in zip(columns, (np.int64, np.int64, np.int32, np.int32), strict=True)], names=POSTING)
 
 
 def set_fragments(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -228,12 +251,13 @@ def text_groups(texts: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFram
     ``texts`` has a column ``text``; ``sets`` is the stored table of their set keys.
     """
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    rows = prefixes(texts, *common_shingles(texts, total)).repartition("shingle").sortWithinPartitions("shingle", "set_key")
-    shared = rows.mapInArrow(_shared, "shingle long, set_key long")
-    sizes = sets.where("set_key IS NOT NULL").groupBy("set_key").agg(F.first("n_shingles").alias("n"))
-    postings = scratch.stage(shared.join(sizes, "set_key"))
+    rows = prefixes(texts, *common_shingles(texts, total)).repartition("shingle").sortWithinPartitions("shingle", "n", "set_key")
+    postings = scratch.stage(rows.mapInArrow(_shared, POSTING_TYPE))
 
-    fits = (4 * F.least("na", "nb") >= 3 * F.greatest("na", "nb")) & (F.col("a") != F.col("b"))
+    # Two sets share no more than what follows their first common shingle in either.
+    left = F.least(F.col("n") - F.col("place"), F.col("_n") - F.col("_place")).cast("long")
+    fits = (F.col("group") != F.col("_group")) & (7 * left >= 3 * (F.col("n").cast("long") + F.col("_n")))
+    other = [F.col(c).alias(o) for c, o in (("set_key", "_key"), ("n", "_n"), ("place", "_place"), ("group", "_group"))]
     links = groups = None
     for last in (False, True):
         if groups is None:
@@ -242,18 +266,18 @@ def text_groups(texts: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFram
             known = groups.select(F.col("node").alias("set_key"), F.col("component").alias("group"))
             placed = postings.join(known, "set_key", "left").withColumn("group", F.coalesce("group", "set_key"))
         if not last:
-            # Each shingle takes one of a few orders, so a set meets a few pivots of its group.
-            order = F.xxhash64(F.pmod("shingle", F.lit(PIVOTS)), "set_key")
-            pivot = F.min(F.struct(order, F.col("set_key").alias("b"), F.col("n").alias("nb"), F.col("group").alias("_group")))
-            pivots = placed.groupBy("shingle").agg(pivot.alias("p")).select("shingle", "p.b", "p.nb", "p._group")
+            order = F.struct(F.col("place") / F.col("n"), F.xxhash64(F.pmod("shingle", F.lit(PIVOTS)), "set_key"))
+            pivots = placed.groupBy("shingle").agg(F.min(F.struct(order, *other)).alias("p")).select("shingle", "p._key", "p._n", "p._place", "p._group")
         else:
             # Sets outside a shingle's largest group meet all others; those inside need not meet.
             sized = placed.groupBy("shingle", "group").agg(F.count("*").alias("size"))
             largest = sized.groupBy("shingle").agg(F.max(F.struct("size", "group"))["group"].alias("_largest"), F.count("*").alias("groups")).where("groups > 1")
             placed = scratch.stage(placed.join(largest, "shingle"))
-            pivots = placed.where("group <> _largest").select("shingle", F.col("set_key").alias("b"), F.col("n").alias("nb"), F.col("group").alias("_group"))
-        met = placed.join(pivots, "shingle").where(F.col("group") != F.col("_group")).withColumnsRenamed({"set_key": "a", "n": "na"}).where(fits)
-        pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.when(F.col("a") < F.col("b"), F.col("na")).otherwise(F.col("nb")).alias("na"), F.when(F.col("a") < F.col("b"), F.col("nb")).otherwise(F.col("na")).alias("nb")).distinct()
+            pivots = placed.where("group <> _largest").select("shingle", *other)
+        first = F.col("set_key") < F.col("_key")
+        ends = [F.least("set_key", "_key").alias("a"), F.greatest("set_key", "_key").alias("b")]
+        counts = [F.when(first, F.col("n")).otherwise(F.col("_n")).alias("na"), F.when(first, F.col("_n")).otherwise(F.col("n")).alias("nb")]
+        pairs = placed.join(pivots, "shingle").where(fits).select(*ends, *counts).distinct()
         pairs = scratch.stage(pairs)
         fragments = scratch.stage(set_fragments(texts, pairs.select(F.explode(F.array("a", "b")).alias("set_key"))))
         found = scratch.stage(linked_pairs(pairs, fragments))
