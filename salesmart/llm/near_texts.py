@@ -17,7 +17,8 @@ check. Candidates that share a shingle are first compared with one pivot
 among them: the set in which that shingle comes earliest, so the one with the least text
 of its own. In a group of near copies that is the text all others stem from, and
 most of the group collapses around it. Only pairs of sets that are still in
-different groups are then compared one by one, which makes the result exact.
+different groups are then compared one by one, which makes the result exact. Before that,
+256 parity bits per set rule out pairs that differ in too many shingles.
 
 Defined results: texts that are NULL or have no words have no shingles and link with
 nothing; texts of fewer than five words have one shingle; rows with equal ids
@@ -51,6 +52,7 @@ PIVOTS = 6
 #: Keys of sets already sent that a task remembers (some 6 MB); later copies are merged behind the shuffle.
 REMEMBERED = 60_000
 
+PARITIES = ["parity_0", "parity_1", "parity_2", "parity_3"]
 POSTING = ["shingle", "set_key", "n", "place"]
 POSTING_TYPE = "shingle long, set_key long, n int, place int"
 
@@ -64,8 +66,18 @@ def _set_key(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles).sum() + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
 
 
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    """Whether each of 256 hash classes holds an odd number of the shingles, as four 64-bit numbers.
+
+    Two sets differ in at least as many shingles as these bits differ in places.
+    """
+    odd = np.bincount((shingles & np.uint64(255)).astype(np.intp), minlength=256) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def with_set_keys(df: DataFrame, text: str = "text", keep_text: bool = True) -> DataFrame:
-    """Add ``set_key`` (equal for equal shingle sets, NULL without words) and ``n_shingles``."""
+    """Add ``set_key`` (equal for equal shingle sets, NULL without words), ``n_shingles`` and the set's parity bits."""
+    added = [StructField("set_key", LongType()), StructField("n_shingles", LongType()), *(StructField(c, LongType()) for c in PARITIES)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,11 +85,12 @@ def with_set_keys(df: DataFrame, text: str = "text", keep_text: bool = True) ->
                 sets = shingle_sets(part.column(text), WORDS)
                 keys = pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64())
                 own = [c for c in part.schema.names if keep_text or c != text]
-                yield pa.record_batch([*[part.column(c) for c in own], keys, pa.array([len(s) for s in sets], pa.int64())], names=[*own, "set_key", "n_shingles"])
+                parities = [pa.array(c) for c in np.stack([_parities(s) for s in sets], axis=1)]
+                yield pa.record_batch([*[part.column(c) for c in own], keys, pa.array([len(s) for s in sets], pa.int64()), *parities], names=[*own, *(f.name for f in added)])
 
-    rows = df.select(*[F.col(f"`{c}`") for c in df.columns if c not in ("set_key", "n_shingles")])
+    rows = df.select(*[F.col(f"`{c}`") for c in df.columns if c not in {f.name for f in added}])
     fields = [f for f in rows.schema.fields if keep_text or f.name != text]
-    return rows.mapInArrow(run, StructType([*fields, StructField("set_key", LongType()), StructField("n_shingles", LongType())]))
+    return rows.mapInArrow(run, StructType([*fields, *added]))
 
 
 def common_shingles(texts: DataFrame, total: int) -> tuple[np.ndarray, int]:
@@ -272,7 +285,11 @@ def text_groups(texts: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFram
             # Sets outside a shingle's largest group meet all others; those inside need not meet.
             sized = placed.groupBy("shingle", "group").agg(F.count("*").alias("size"))
             largest = sized.groupBy("shingle").agg(F.max(F.struct("size", "group"))["group"].alias("_largest"), F.count("*").alias("groups")).where("groups > 1")
-            placed = scratch.stage(placed.join(largest, "shingle"))
+            bits = sets.where("set_key IS NOT NULL").groupBy("set_key").agg(*[F.first(c).alias(c) for c in PARITIES])
+            placed = scratch.stage(placed.join(largest, "shingle").join(bits, "set_key"))
+            other += [F.col(c).alias(f"_{c}") for c in PARITIES]
+            differing = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"_{c}"))) for c in PARITIES)
+            fits &= 7 * differing <= F.col("n").cast("long") + F.col("_n")
             pivots = placed.where("group <> _largest").select("shingle", *other)
         first = F.col("set_key") < F.col("_key")
         ends = [F.least("set_key", "_key").alias("a"), F.greatest("set_key", "_key").alias("b")]
