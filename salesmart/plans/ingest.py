@@ -17,7 +17,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from salesmart.functions.columns import ISO_DATE, parse_date
 from salesmart.session import Lakehouse, Scratch, scratch_path, stage
@@ -44,6 +44,11 @@ INCREMENTAL_TABLE = "sales_incremental"
 QUARANTINE_LAYER = "quarantine"
 QUARANTINE_TABLE = "bad_lines"
 OPS_LAYER = "ops"
+# The lines that a replay took from quarantine into bronze.
+REPLAYED_LINES = "replayed_lines"
+
+# Bronze as a lakehouse keeps it: landed rows have a file and line, sales loaded before that a file and row_id.
+STORED_SCHEMA = StructType([*BRONZE_SCHEMA.fields, StructField("row_id", LongType(), True)])
 
 
 def csv_lines(lines: DataFrame) -> DataFrame:
@@ -70,6 +75,14 @@ def read_bronze(lake: Lakehouse, table: str = BRONZE_TABLE) -> DataFrame:
     return lake.read(BRONZE_LAYER, table, BRONZE_SCHEMA).select(*BRONZE_SCHEMA.fieldNames())
 
 
+def replayed_lines(lake: Lakehouse) -> DataFrame:
+    """``file_path`` and ``line_no`` of every line that a replay has loaded so far."""
+    schema = "file_path string, line_no int"
+    if not lake.exists(OPS_LAYER, REPLAYED_LINES):
+        return lake.spark.createDataFrame([], schema)
+    return lake.read(OPS_LAYER, REPLAYED_LINES, schema).distinct()
+
+
 def full_load(rows: DataFrame, lake: Lakehouse, table: str = BRONZE_TABLE) -> str:
     """Replace the bronze table's rows (and its folder, created if missing)."""
     return lake.write(rows, BRONZE_LAYER, table, "overwrite")
@@ -112,6 +125,7 @@ def replay_quarantine(lake: Lakehouse, as_of=None, table: str = BRONZE_TABLE, qu
 
     Returns every quarantined line with its ``outcome`` ('recovered' or 'dead') and the row it gave. A line that bronze
     already holds is not added again, so a replay that was stopped half-way can be repeated.
+    Recovered lines are noted, so that the next nightly run brings them to silver and does not quarantine them again.
     """
     held = lake.read(QUARANTINE_LAYER, quarantine, "file_path string, line_no int, line string, reason string")
     # The outcome outlives the quarantine table it was read from.
@@ -120,8 +134,9 @@ def replay_quarantine(lake: Lakehouse, as_of=None, table: str = BRONZE_TABLE, qu
     if lake.exists(BRONZE_LAYER, table):
         recovered = recovered.join(read_bronze(lake, table), ["file_path", "line_no"], "left_anti")
     lake.write(recovered.select(BRONZE_SCHEMA.fieldNames()), BRONZE_LAYER, table, "append")
+    good = replayed.where("reason IS NULL").select("file_path", "line_no")
+    lake.write(good, OPS_LAYER, REPLAYED_LINES, "append")
     with Scratch(lake.spark, "dead-lines") as scratch:
-        good = replayed.where("reason IS NULL").select("file_path", "line_no")
         lake.write(scratch.stage(held.join(good, ["file_path", "line_no"], "left_anti").select(held.columns)), QUARANTINE_LAYER, quarantine)
     return replayed.withColumn("outcome", F.when(F.col("reason").isNull(), "recovered").otherwise("dead"))
 
@@ -338,11 +353,11 @@ def rows_between(lines: DataFrame, listing: DataFrame, start, end, as_of=None, p
 def bronze_as_sales(bronze: DataFrame) -> DataFrame:
     """Bronze loaded from files in the layout of loaded sale records.
 
-    ``source_file`` is the landed file and ``ingested_at`` the load time;
-    there is no load sequence number, so (file, line) orders the rows.
+    ``source_file`` is the landed file and ``ingested_at`` the load time.
+    Landed rows have no load sequence number, so (file, line) orders them.
     """
     return bronze.select(
-        F.lit(None).cast("long").alias("row_id"),
+        (F.col("row_id") if "row_id" in bronze.columns else F.lit(None).cast("long")).alias("row_id"),
         "transaction_id",
         "sale_date",
         "customer_id",
@@ -356,3 +371,9 @@ def bronze_as_sales(bronze: DataFrame) -> DataFrame:
         F.col("ingestion_timestamp").alias("ingested_at"),
         "line_no",
     )
+
+
+def sales_as_bronze(sales: DataFrame) -> DataFrame:
+    """Sale records loaded earlier in the layout of stored bronze, the reverse of ``bronze_as_sales``."""
+    renamed = sales.withColumnsRenamed({"source_file": "file_path", "ingested_at": "ingestion_timestamp"})
+    return renamed.withColumn("line_no", F.lit(None).cast("int")).select(*STORED_SCHEMA.fieldNames())

@@ -19,11 +19,15 @@ from salesmart.plans.ingest import (
     OPS_LAYER,
     QUARANTINE_LAYER,
     QUARANTINE_TABLE,
+    REPLAYED_LINES,
+    STORED_SCHEMA,
     bronze_as_sales,
     csv_rows,
     full_load,
     json_rows,
     read_bronze,
+    replayed_lines,
+    sales_as_bronze,
 )
 from salesmart.plans.silver import SILVER_COLUMNS, add_bronze_rows, read_silver, silver_rows, write_silver
 from salesmart.plans.validate import record_run, sales_report, validate_stored
@@ -89,46 +93,60 @@ def nightly_run(spark: SparkSession, lines: DataFrame, lake: Lakehouse, run_id:
 
 # A new row beats every stored one of the same date; new rows are ordered by file, then line.
 NEW_FILES_FIRST = (("_new", "desc"), *FILE_ORDER_TIEBREAK)
-APPLIED_FILES = "silver_files"
+# What silver has taken in: whole files (without a line_no), and single lines that were replayed later.
+APPLIED = "silver_loads"
+_APPLIED_SCHEMA = "file_path string, line_no int"
 
 
 def start_from(sales: DataFrame, lake: Lakehouse) -> None:
     """Give the lakehouse its first bronze, silver and gold tables, from sales loaded earlier."""
-    full_load(sales.withColumn("line_no", F.lit(None).cast("int")), lake)
+    bronze = sales_as_bronze(sales)
+    full_load(bronze, lake)
     write_silver(silver_rows(sales), lake)
     refresh_gold(lake, everything=True)
-    lake.write(sales.select("source_file").distinct(), OPS_LAYER, APPLIED_FILES)
+    lake.write(bronze.select("file_path", "line_no").distinct(), OPS_LAYER, APPLIED)
+    lake.write(lake.spark.createDataFrame([], _APPLIED_SCHEMA), OPS_LAYER, REPLAYED_LINES)
+
+
+def _rows_for_silver(lake: Lakehouse) -> tuple[DataFrame, DataFrame]:
+    """The files and replayed lines that silver lacks, and their bronze rows."""
+    bronze = lake.read(BRONZE_LAYER, BRONZE_TABLE, STORED_SCHEMA)
+    applied = lake.read(OPS_LAYER, APPLIED, _APPLIED_SCHEMA)
+    files = bronze.select("file_path").distinct().join(applied.where("line_no IS NULL"), "file_path", "left_anti")
+    lines = replayed_lines(lake).join(applied, ["file_path", "line_no"], "left_anti")
+    waiting = stage(files.withColumn("line_no", F.lit(None).cast("int")).unionByName(lines), "waiting-loads")
+    files, lines = waiting.where("line_no IS NULL"), waiting.where("line_no IS NOT NULL")
+    replayed = bronze.join(lines, ["file_path", "line_no"], "left_semi").join(files, "file_path", "left_anti")
+    return waiting, bronze.join(files, "file_path", "left_semi").unionByName(replayed)
 
 
 def add_new_files(spark: SparkSession, lines: DataFrame, lake: Lakehouse, run_id: str, products: DataFrame, as_of) -> DataFrame:
     """Load the files that bronze lacks, then bring silver, gold and the quality history up to date.
 
-    Files are the unit of progress: a file is new while no bronze row names it, and awaits silver until it is noted
-    as applied. So a run that stopped anywhere is finished by the next one, and a run without new files changes nothing.
+    A file is new while no bronze row names it, and awaits silver until it is noted as applied; so does a line
+    that was replayed from quarantine. A run that stopped anywhere is therefore finished by the next one, and a run
+    without new files or replayed lines changes nothing.
     """
-    bronze = lake.read(BRONZE_LAYER, BRONZE_TABLE)
-    files = lines.select("file_path").distinct()
 
     def ingest() -> tuple[bool, int]:
         bad = rejected_lines(parse_landed_lines(lines))
+        columns = bad.columns
         if lake.exists(QUARANTINE_LAYER, QUARANTINE_TABLE):
-            bad = bad.join(lake.read(QUARANTINE_LAYER, QUARANTINE_TABLE, bad.schema).select("file_path").distinct(), "file_path", "left_anti").select(bad.columns)
-        lake.write(bad, QUARANTINE_LAYER, QUARANTINE_TABLE, "append")
-        known = bronze.select(F.col("source_file").alias("file_path")).distinct()
-        new = lines.join(files.join(known, "file_path", "left_anti"), "file_path", "left_semi")
-        rows = stage(bronze_as_sales(csv_rows(new, as_of).unionByName(json_rows(new, as_of))), "new-files")
-        lake.write(rows.select(bronze.columns), BRONZE_LAYER, BRONZE_TABLE, "append")
+            bad = bad.join(lake.read(QUARANTINE_LAYER, QUARANTINE_TABLE, bad.schema).select("file_path").distinct(), "file_path", "left_anti")
+        bad = bad.join(replayed_lines(lake), ["file_path", "line_no"], "left_anti")
+        lake.write(stage(bad.select(columns), "new-bad-lines"), QUARANTINE_LAYER, QUARANTINE_TABLE, "append")
+        known = lake.read(BRONZE_LAYER, BRONZE_TABLE, STORED_SCHEMA).select("file_path").distinct()
+        new = lines.join(lines.select("file_path").distinct().join(known, "file_path", "left_anti"), "file_path", "left_semi")
+        rows = stage(csv_rows(new, as_of).unionByName(json_rows(new, as_of)), "new-files")
+        lake.write(rows, BRONZE_LAYER, BRONZE_TABLE, "append")
         return True, rows.count()
 
     def transform() -> tuple[bool, int]:
-        loaded = lake.read(BRONZE_LAYER, BRONZE_TABLE, bronze.schema)
-        applied = lake.read(OPS_LAYER, APPLIED_FILES, "source_file string")
-        waiting = stage(loaded.select("source_file").distinct().join(applied, "source_file", "left_anti"), "waiting-files")
+        waiting, rows = _rows_for_silver(lake)
         if waiting.isEmpty():
             return True, 0
-        rows = loaded.join(waiting, "source_file", "left_semi")
-        add_bronze_rows(lake, rows, NEW_FILES_FIRST, before_write=lambda days: note_stale_days(lake, days))
-        lake.write(waiting, OPS_LAYER, APPLIED_FILES, "append")
+        add_bronze_rows(lake, bronze_as_sales(rows), NEW_FILES_FIRST, before_write=lambda days: note_stale_days(lake, days))
+        lake.write(waiting, OPS_LAYER, APPLIED, "append")
         return True, rows.count()
 
     def check() -> tuple[bool, int]:

@@ -67,6 +67,46 @@ def test_replay_recovers_badly_written_numbers_only(spark, scratch_dir):
     assert sorted(r["transaction_id"] for r in ingest.read_bronze(lake).collect()) == ["T1", "T4", "T7"]
 
 
+def test_replayed_lines_reach_silver_with_the_next_nightly_run(spark, data_dir, scratch_dir):
+    products = read_table(spark, os.path.join(data_dir, "sf0.001"), "products")
+    sales = read_table(spark, os.path.join(data_dir, "sf0.001"), "sale_records").where("sale_date = '2024-12-01'")
+    # Made-up lines; the only data line of the JSON file is badly written, and so is one of two in the CSV file.
+    lines = spark.createDataFrame(
+        [
+            (CSV, 1, "header"),
+            (CSV, 2, "T1,2024-12-01,C1,P1,S1,$45.00,1,North,"),
+            (CSV, 3, "T2,2024-12-01,C1,P1,S1,3.5,1,North,0"),
+            (CSV, 4, "T3,2024-12-01,C1,P1,S1,N/A,1,North,0"),
+            (JSON, 1, '{"transaction_id": "T4", "sale_date": "2024-12-02", "sale_amount": "$7.5", "quantity": "2"}'),
+        ],
+        "file_path string, line_no int, line string",
+    )
+    lake = Lakehouse(spark, scratch_dir)
+    nightly.start_from(sales, lake)
+
+    def night(run_id):
+        report = nightly.add_new_files(spark, lines, lake, run_id, products, "2025-01-01 02:00:00+00:00").collect()
+        assert [r["status"] for r in report] == ["SUCCESS"] * 4
+        return [r["rows_out"] for r in report[:2]]
+
+    def landed(df):
+        return sorted((r["transaction_id"], r["source_file"]) for r in df.where("source_file IN ('%s', '%s')" % (CSV, JSON)).collect())
+
+    def quarantined():
+        return sorted((r["file_path"], r["line_no"]) for r in lake.read("quarantine", "bad_lines", "file_path string, line_no int").collect())
+
+    assert night("first") == [1, 1]
+    assert quarantined() == [(CSV, 2), (CSV, 4), (JSON, 1)]
+    ingest.replay_quarantine(lake)
+    assert quarantined() == [(CSV, 4)]
+    assert night("second") == [0, 2]
+    every = [("T1", CSV), ("T2", CSV), ("T4", JSON)]
+    assert landed(ingest.bronze_as_sales(ingest.read_bronze(lake))) == landed(read_silver(lake)) == every
+    assert night("third") == [0, 0]
+    assert quarantined() == [(CSV, 4)] and landed(read_silver(lake)) == every
+    assert read_silver(lake).count() == silver_rows(sales).count() + 3
+
+
 def test_days_do_not_follow_the_session_time_zone(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     jobs = [audits.duplicate_rate_by_date, audits.late_arrival_profile, updates.silver_version_history]
