@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.jobs.common import AS_OF, RUN_ID, SILVER_CTE, sales, table, unit_price_sql
 from salesmart.jobs.ingest import CSV_ROWS_CTE
+from salesmart.operators.compare import row_changes
 from salesmart.plans import gold, nightly
 from salesmart.plans import silver as plan
 from salesmart.session import job_lakehouse, stage
@@ -121,3 +122,41 @@ SELECT '{RUN_ID}' AS run_id, 'ingest' AS stage, 'SUCCESS' AS status, (SELECT cou
 UNION ALL SELECT '{RUN_ID}', 'transform', 'SUCCESS', (SELECT count(*) FROM s), 'SUCCESS'
 UNION ALL SELECT '{RUN_ID}', 'validate', 'SUCCESS',
   CASE WHEN (SELECT n FROM checked) > 0 THEN (SELECT n FROM checked) ELSE (SELECT count(*) FROM s) END, 'SUCCESS'"""
+
+
+REJECTED_SALES = "rejected_sales"
+
+
+def trace_bronze_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each bronze row reached silver and, if not, what kept it out; rejected rows are quarantined with their reason."""
+    lake = job_lakehouse(spark, "trace_bronze_rows", sf_dir)
+    bronze = sales(spark, sf_dir)
+    built = plan.transform(spark, bronze, lake)
+    lake.write(bronze.withColumn("reason", plan.rejection()).where("reason IS NOT NULL"), "quarantine", REJECTED_SALES)
+    return plan.trace_rows(bronze, built)
+
+
+BRONZE_OUTCOMES_SQL = f"""WITH {SILVER_CTE}
+SELECT b.row_id, CASE WHEN b.row_id = s.row_id THEN 'silver'
+  WHEN b.transaction_id IS NULL AND b.sale_date IS NULL AND b.sale_amount IS NULL THEN 'empty'
+  WHEN b.sale_amount IS NULL OR NOT b.sale_amount > 0 THEN 'bad_amount'
+  WHEN b.quantity IS NULL OR b.quantity < 0 THEN 'bad_quantity' ELSE 'superseded' END AS outcome, s.row_id AS silver_row_id
+FROM sale_records b LEFT JOIN silver s ON b.transaction_id IS NOT DISTINCT FROM s.transaction_id"""
+
+
+_COMPARED_COLUMNS = ["customer_id", "discount", "product_id", "quantity", "region", "sale_amount", "sale_date", "store_id"]
+
+
+def compare_silver_builds(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The transactions that the correction feed adds to silver or changes there, with the columns that differ."""
+    before = stage(plan.silver_rows(sales(spark, sf_dir)), "silver-before")
+    after = plan.merge_rows(before, table(spark, sf_dir, "sale_updates"))
+    return row_changes(before, after, "transaction_id", _COMPARED_COLUMNS)
+
+
+SILVER_CHANGES_SQL = f"""WITH old AS (WITH {SILVER_CTE} SELECT *, 1 AS here FROM silver), new AS (SELECT *, 1 AS here FROM ({MERGED_SILVER_SQL})),
+c AS (SELECT coalesce(o.transaction_id, n.transaction_id) AS transaction_id,
+  CASE WHEN o.here IS NULL THEN 'added' WHEN n.here IS NULL THEN 'removed' ELSE 'changed' END AS change,
+  concat_ws(',', {", ".join(f"CASE WHEN o.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in _COMPARED_COLUMNS)}) AS names
+  FROM old o FULL JOIN new n ON o.transaction_id IS NOT DISTINCT FROM n.transaction_id)
+SELECT transaction_id, change, CASE WHEN change = 'changed' THEN names END AS changed_columns FROM c WHERE change <> 'changed' OR names <> ''"""

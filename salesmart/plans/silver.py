@@ -104,6 +104,23 @@ def run_funnel(bronze: DataFrame) -> DataFrame:
     return funnel.withColumn("duplicates_removed", F.col("cleansed_records") - F.col("deduped_records"))
 
 
+def rejection() -> Column:
+    """Why a bronze row cannot reach silver: 'empty', 'bad_amount' or 'bad_quantity'; NULL for valid rows."""
+    fails = lambda rule: ~F.coalesce(F.expr(rule), F.lit(False))
+    return F.when(_no_key(), "empty").when(fails("sale_amount > 0"), "bad_amount").when(fails("quantity >= 0"), "bad_quantity")
+
+
+def trace_rows(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """Per bronze row its ``outcome``, and the ``silver_row_id`` of the row that silver has for its transaction.
+
+    The outcome is 'silver', the reason of ``rejection``, or 'superseded' if another row of the transaction won.
+    """
+    winners = silver.select(F.col("transaction_id").alias("_id"), F.col("row_id").alias("silver_row_id"))
+    traced = bronze.join(winners, F.col("transaction_id").eqNullSafe(F.col("_id")), "left")
+    outcome = F.when(F.col("row_id") == F.col("silver_row_id"), "silver").otherwise(F.coalesce(rejection(), F.lit("superseded")))
+    return traced.select("row_id", outcome.alias("outcome"), "silver_row_id")
+
+
 def version_history(bronze: DataFrame) -> DataFrame:
     """Every row that silver has shown on some load day, with the days between which it was current.
 
