@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import utc_date
-from salesmart.jobs.common import AS_OF, RUN_ID, sale_date_sql, sales, table
-from salesmart.plans import gold, nightly
+from salesmart.jobs.common import AS_OF, RUN_ID, SILVER_CTE, sale_date_sql, sales, table
+from salesmart.plans import gold, nightly, withdraw
 from salesmart.plans import silver as plan
 from salesmart.session import job_lakehouse, stage
 
@@ -102,3 +102,25 @@ def nightly_incremental_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return plan.read_silver(lake).select(
         "transaction_id", "sale_date", "customer_id", "product_id", "store_id", "sale_amount", "quantity", "region", "discount", "source_file", "net_revenue"
     )
+
+
+# The files that are taken back: those landed in June 2024.
+BAD_FILES = "/2024/06/"
+
+
+def withdraw_bad_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per silver row that came from the bad files, the version that silver shows once the files are taken back."""
+    lake = job_lakehouse(spark, "withdraw_bad_load", sf_dir)
+    loaded = sales(spark, sf_dir)
+    withdraw.store_by_load_month(loaded, lake)
+    plan.write_silver(plan.silver_rows(loaded), lake)
+    gold.refresh_gold(lake, everything=True)
+    return withdraw.withdraw_files(lake, loaded.select(F.col("source_file").alias("file_path")).where(F.col("file_path").contains(BAD_FILES)))
+
+
+WITHDRAWN_ROWS_SQL = f"""WITH kept AS (SELECT * FROM sale_records WHERE NOT contains(source_file, '{BAD_FILES}')),
+later AS (WITH sale_records AS (SELECT * FROM kept), {SILVER_CTE} SELECT *, 1 AS here FROM silver),
+{SILVER_CTE}
+SELECT s.transaction_id, s.row_id AS withdrawn_row_id, CASE WHEN l.here = 1 THEN 'restored' ELSE 'removed' END AS outcome,
+  l.row_id, l.sale_date, l.sale_amount
+FROM silver s LEFT JOIN later l ON s.transaction_id IS NOT DISTINCT FROM l.transaction_id WHERE contains(s.source_file, '{BAD_FILES}')"""

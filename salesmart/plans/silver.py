@@ -193,7 +193,7 @@ def merge_rows(silver: DataFrame, updates: DataFrame) -> DataFrame:
     return kept.unionByName(newest)
 
 
-def replace_transactions(lake: Lakehouse, newest: DataFrame, table: str = SILVER_TABLE, null_is_id: bool = False, before_write: DaysCallback | None = None) -> list[dt.date | None]:
+def replace_transactions(lake: Lakehouse, newest: DataFrame, table: str = SILVER_TABLE, null_is_id: bool = False, before_write: DaysCallback | None = None, gone: DataFrame | None = None) -> list[dt.date | None]:
     """Put ``newest`` (one row per transaction) in the place of those transactions' stored silver rows.
 
     Only the date partitions that lose or gain a row are read whole and
@@ -201,11 +201,14 @@ def replace_transactions(lake: Lakehouse, newest: DataFrame, table: str = SILVER
     checkpoint folder, because a table cannot be overwritten while it is
     being read. A date whose last row moved away ends up empty. A rerun rewrites the same partitions
     with the same rows. With ``null_is_id`` the rows without an id are one transaction. ``before_write`` is told the dates before they change.
+    Transactions of ``gone`` (their ``transaction_id``) leave silver even if ``newest`` has no row for them.
     """
     silver = read_silver(lake, table)
     with Scratch(lake.spark, "silver-upsert") as scratch:
         newest = scratch.stage(newest)
         ids = newest.select(F.col("transaction_id").alias("_id"))
+        if gone is not None:
+            ids = scratch.stage(ids.union(gone.select("transaction_id")).distinct())
         same = F.col("transaction_id").eqNullSafe(F.col("_id")) if null_is_id else F.col("transaction_id") == F.col("_id")
         replaced = silver.join(ids, same, "left_semi").select("sale_date")
         dates = [r[0] for r in replaced.union(newest.select("sale_date")).distinct().collect()]
