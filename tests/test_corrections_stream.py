@@ -67,3 +67,14 @@ def test_totals_are_current_after_every_arrival(spark, scratch_dir, order):
         assert {d: n for d, (_, n) in got.items()} == {d: n for d, (_, n) in want.items()}
         for day, (total, _) in want.items():
             assert got[day][0] is None if total is None else got[day][0] == pytest.approx(total, nan_ok=True)
+
+
+def test_no_transaction_passes_through_state_of_its_own(spark, scratch_dir):
+    """A call to keyed state per transaction takes longer than all joins of a micro-batch."""
+    sources = []
+    for kind, schema, rows in zip(("sales", "updates"), (SALES, UPDATES), _rows(), strict=True):
+        spark.createDataFrame(rows, schema).write.parquet(os.path.join(scratch_dir, kind))
+        sources.append(spark.readStream.schema(schema).parquet(os.path.join(scratch_dir, kind)))
+    query = streaming.corrected_revenue_stream(*sources, os.path.join(scratch_dir, "changes"), os.path.join(scratch_dir, "cp"))
+    assert query.lastProgress["numInputRows"] == 105
+    assert not query.lastProgress["stateOperators"]
