@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.summaries import all_summaries
 from salesmart.plans.silver import in_dates, read_silver
-from salesmart.session import Lakehouse, Scratch
+from salesmart.session import Lakehouse
 
 GOLD_LAYER = "gold"
 
@@ -63,9 +63,12 @@ STALE_DAYS = "stale_gold_days"
 
 
 def day_parts(silver: DataFrame, key: str) -> DataFrame:
-    """What the sales of each day and ``key`` add to any summary, small enough to merge on demand."""
+    """What the sales of each day and ``key`` add to any summary, small enough to merge on demand.
+
+    The days are dealt out once, for the sums and for the table that is partitioned by day.
+    """
     amount = F.col("sale_amount")
-    return silver.groupBy("sale_date", key).agg(
+    return silver.select("sale_date", key, "sale_amount", "quantity").repartition("sale_date").groupBy("sale_date", key).agg(
         F.sum(amount).alias("revenue"),
         F.sum("quantity").alias("quantity"),
         F.count("*").alias("sales"),
@@ -118,10 +121,9 @@ def refresh_gold(lake: Lakehouse, everything: bool = False) -> DataFrame:
     for table, key in PARTS.items():
         fresh = day_parts(silver, key)
         if stale is None:
-            lake.write(fresh, GOLD_LAYER, table, "overwrite", ["sale_date"])
+            lake.write(fresh, GOLD_LAYER, table, "overwrite", ["sale_date"], rebalance=False)
         elif stale:
-            with Scratch(lake.spark, "gold-days") as scratch:
-                lake.replace_partitions(scratch.stage(fresh), GOLD_LAYER, table, "sale_date", stale)
+            lake.replace_partitions(fresh, GOLD_LAYER, table, "sale_date", stale, found=silver, rebalance=False)
         parts.append(lake.read(GOLD_LAYER, table, fresh.schema))
     report = _store(merged_frames(*parts), lake)
     lake.write(lake.spark.createDataFrame([], "sale_date date"), OPS_LAYER, STALE_DAYS)

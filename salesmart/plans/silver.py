@@ -144,7 +144,15 @@ def write_silver(silver: DataFrame, lake: Lakehouse, table: str = SILVER_TABLE)
     A full replacement: partitions left without rows disappear, so no
     transaction can sit in two date partitions afterwards.
     """
-    return lake.write(silver, SILVER_LAYER, table, "overwrite", ["sale_date"])
+    return lake.write(silver.drop(*_MEASURES), SILVER_LAYER, table, "overwrite", ["sale_date"], derive=_measured(silver.columns))
+
+
+_MEASURES = ("net_revenue", "unit_price")
+
+
+def _measured(columns: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Adds the revenue measures again to rows that were shuffled without them."""
+    return lambda rows: revenue_columns(rows, scale=2).select(columns)
 
 
 def read_silver(lake: Lakehouse, table: str = SILVER_TABLE, schema=None) -> DataFrame:
@@ -197,9 +205,7 @@ def replace_transactions(lake: Lakehouse, newest: DataFrame, table: str = SILVER
     """Put ``newest`` (one row per transaction) in the place of those transactions' stored silver rows.
 
     Only the date partitions that lose or gain a row are read whole and
-    rewritten; their dates are returned. The new contents are first staged under the
-    checkpoint folder, because a table cannot be overwritten while it is
-    being read. A date whose last row moved away ends up empty. A rerun rewrites the same partitions
+    rewritten; their dates are returned. A date whose last row moved away ends up empty. A rerun rewrites the same partitions
     with the same rows. With ``null_is_id`` the rows without an id are one transaction. ``before_write`` is told the dates before they change.
     Transactions of ``gone`` (their ``transaction_id``) leave silver even if ``newest`` has no row for them.
     """
@@ -210,13 +216,14 @@ def replace_transactions(lake: Lakehouse, newest: DataFrame, table: str = SILVER
         if gone is not None:
             ids = scratch.stage(ids.union(gone.select("transaction_id")).distinct())
         same = F.col("transaction_id").eqNullSafe(F.col("_id")) if null_is_id else F.col("transaction_id") == F.col("_id")
-        replaced = silver.join(ids, same, "left_semi").select("sale_date")
-        dates = [r[0] for r in replaced.union(newest.select("sale_date")).distinct().collect()]
+        # Found by two columns, so that whole rows are compared with these few ids only.
+        replaced = scratch.stage(silver.select("transaction_id", "sale_date").join(ids, same, "left_semi"))
+        dates = [r[0] for r in replaced.select("sale_date").union(newest.select("sale_date")).distinct().collect()]
         if before_write is not None:
             before_write(dates)
         # Literal dates prune the scan to the touched partitions.
-        kept = in_dates(silver, dates).join(ids, same, "left_anti")
-        lake.replace_partitions(scratch.stage(kept.unionByName(newest)), SILVER_LAYER, table, "sale_date", dates)
+        kept = in_dates(silver, dates).join(replaced.select(F.col("transaction_id").alias("_id")), same, "left_anti")
+        lake.replace_partitions(kept.unionByName(newest).drop(*_MEASURES), SILVER_LAYER, table, "sale_date", dates, derive=_measured(silver.columns))
     return dates
 
 
@@ -241,10 +248,14 @@ def add_bronze_rows(lake: Lakehouse, rows: DataFrame, tiebreak: Sequence[tuple[s
     silver = read_silver(lake, table)
     fresh = _dated(cleanse_for_silver(rows)).withColumn("_new", F.lit(1))
     ids = fresh.select(F.col("transaction_id").alias("_id")).distinct()
-    stored = silver.join(ids, F.col("transaction_id").eqNullSafe(F.col("_id")), "left_semi").withColumn("_new", F.lit(0))
-    # Equal rows keep the stored one's place, so a rerun changes nothing.
-    winners = dedup_by_key(fresh.unionByName(stored, allowMissingColumns=True), ["transaction_id"], "sale_date", "latest", tiebreak)
-    return replace_transactions(lake, revenue_columns(winners, scale=2).select(silver.columns), table, null_is_id=True, before_write=before_write)
+    same = F.col("transaction_id").eqNullSafe(F.col("_id"))
+    with Scratch(lake.spark, "silver-rivals") as scratch:
+        # The ids that both sides have are few, so silver's whole rows need not be shuffled to find them.
+        shared = scratch.stage(silver.select("transaction_id").join(ids, same, "left_semi").withColumnRenamed("transaction_id", "_id"))
+        stored = silver.join(shared, same, "left_semi").withColumn("_new", F.lit(0))
+        # Equal rows keep the stored one's place, so a rerun changes nothing.
+        winners = dedup_by_key(fresh.unionByName(stored, allowMissingColumns=True), ["transaction_id"], "sale_date", "latest", tiebreak)
+        return replace_transactions(lake, revenue_columns(winners, scale=2).select(silver.columns), table, null_is_id=True, before_write=before_write)
 
 
 def transform(spark: SparkSession, bronze: DataFrame, lake: Lakehouse, tiebreak=DEFAULT_TIEBREAK) -> DataFrame:

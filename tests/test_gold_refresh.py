@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import re
 
 import pytest
 
@@ -69,3 +70,11 @@ def test_only_changed_days_of_silver_are_read(spark, scratch_dir, monkeypatch):
         assert [f for f in df.inputFiles()] and df.count() == 1
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "PartitionFilters: [isnotnull(sale_date" in plan or "PartitionFilters: [(sale_date" in plan
+
+
+def test_days_are_dealt_out_once(spark):
+    """Sums per day and key lie together by day, as the partitioned table needs them."""
+    sales = spark.createDataFrame([(dt.date(2024, 1, 1), "P1", 2.0, 1)], "sale_date date, product_id string, sale_amount double, quantity long")
+    plan = gold.day_parts(sales, "product_id")._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    assert len(dealt) == 1 and "sale_date" in dealt[0] and "product_id" not in dealt[0]
