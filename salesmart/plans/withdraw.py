@@ -10,7 +10,7 @@ from salesmart.functions.columns import utc_date
 from salesmart.plans.gold import note_stale_days, refresh_gold
 from salesmart.plans.ingest import BRONZE_LAYER, STORED_SCHEMA, bronze_as_sales, sales_as_bronze
 from salesmart.plans.silver import read_silver, replace_transactions, silver_rows
-from salesmart.session import Lakehouse, Scratch, stage
+from salesmart.session import Lakehouse, stage
 
 # Bronze partitioned by the month of loading, so that taking a file back rewrites only the months that hold it.
 MONTHLY_BRONZE = "sales_by_load_month"
@@ -19,9 +19,9 @@ _MONTHLY_SCHEMA = StructType([*STORED_SCHEMA.fields, StructField(_MONTH, DateTyp
 
 
 def store_by_load_month(sales: DataFrame, lake: Lakehouse) -> None:
-    """Replace the monthly bronze table with these sale records."""
+    """Replace the monthly bronze table with these sale records; months are few, so each task writes its own files."""
     month = F.trunc(utc_date("ingestion_timestamp"), "month")
-    lake.write(sales_as_bronze(sales).withColumn(_MONTH, month), BRONZE_LAYER, MONTHLY_BRONZE, "overwrite", [_MONTH])
+    lake.write(sales_as_bronze(sales).withColumn(_MONTH, month), BRONZE_LAYER, MONTHLY_BRONZE, "overwrite", [_MONTH], rebalance=False)
 
 
 def read_by_load_month(lake: Lakehouse) -> DataFrame:
@@ -43,9 +43,8 @@ def withdraw_files(lake: Lakehouse, files: DataFrame) -> DataFrame:
     bronze = read_by_load_month(lake)
     months = [r[0] for r in bronze.join(files, "file_path", "left_semi").select(_MONTH).distinct().collect()]
     if months:
-        with Scratch(lake.spark, "withdraw") as scratch:
-            kept = bronze.where(F.col(_MONTH).isin(months)).join(files, "file_path", "left_anti")
-            lake.replace_partitions(scratch.stage(kept.select(bronze.columns)), BRONZE_LAYER, MONTHLY_BRONZE, _MONTH, months)
+        kept = bronze.where(F.col(_MONTH).isin(months)).join(files, "file_path", "left_anti")
+        lake.replace_partitions(kept.select(bronze.columns), BRONZE_LAYER, MONTHLY_BRONZE, _MONTH, months, rebalance=False)
     ids = withdrawn.select(F.col("transaction_id").alias("_id"))
     same = F.col("transaction_id").eqNullSafe(F.col("_id"))
     left = bronze_as_sales(read_by_load_month(lake)).join(ids, same, "left_semi")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from salesmart.plans import withdraw
 from salesmart.plans.gold import GOLD_LAYER, gold_frames, refresh_gold
 from salesmart.plans.silver import read_silver, silver_rows, write_silver
-from salesmart.session import Lakehouse
+from salesmart.session import Lakehouse, Scratch
 from salesmart.sources.tables import sale_records
 
 
@@ -40,3 +40,16 @@ def test_layers_equal_a_build_without_the_withdrawn_files(spark, data_dir, scrat
     check()
     assert withdraw.withdraw_files(lake, files).count() == 0
     check()
+
+
+def test_remaining_rows_are_not_copied_before_they_are_stored(spark, data_dir, scratch_dir, monkeypatch):
+    sales = sale_records(spark, os.path.join(data_dir, "sf0.001")).where("sale_date IN ('2024-06-01', '2024-06-02')")
+    lake = Lakehouse(spark, scratch_dir)
+    withdraw.store_by_load_month(sales, lake)
+    write_silver(silver_rows(sales), lake)
+    refresh_gold(lake, everything=True)
+    copied = []
+    monkeypatch.setattr(Scratch, "stage", lambda self, df, real=Scratch.stage: (copied.append(df.columns), real(self, df))[1])
+    file = sales.select(F.col("source_file").alias("file_path")).orderBy("file_path").limit(1)
+    assert withdraw.withdraw_files(lake, file).count() > 0
+    assert copied and not [c for c in copied if "load_month" in c]
