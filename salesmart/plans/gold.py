@@ -68,7 +68,9 @@ def day_parts(silver: DataFrame, key: str) -> DataFrame:
     The days are dealt out once, for the sums and for the table that is partitioned by day.
     """
     amount = F.col("sale_amount")
-    return silver.select("sale_date", key, "sale_amount", "quantity").repartition("sale_date").groupBy("sale_date", key).agg(
+    # With a number, Spark does not join these narrow rows into few large tasks.
+    tasks = int(silver.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return silver.select("sale_date", key, "sale_amount", "quantity").repartition(tasks, "sale_date").groupBy("sale_date", key).agg(
         F.sum(amount).alias("revenue"),
         F.sum("quantity").alias("quantity"),
         F.count("*").alias("sales"),
