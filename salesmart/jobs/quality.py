@@ -9,7 +9,7 @@ from salesmart.functions.columns import utc_date
 from salesmart.jobs.common import AS_OF, AS_OF_SQL, REGIONS_SQL, RUN_ID, SILVER_CTE, TARGET_DATE, sales, silver, table
 from salesmart.operators import quality
 from salesmart.plans import validate as stage
-from salesmart.plans.silver import read_silver, silver_rows, write_silver
+from salesmart.plans.silver import build_silver, transform
 from salesmart.session import job_lakehouse
 from salesmart.session import stage as staged
 
@@ -134,9 +134,7 @@ KEY_COLUMN_PROFILE_SQL = f"SELECT column_name, null_count, null_percentage, stat
 def scan_table_for_date(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Silver rows of the target sale date, read from the stored silver table."""
     lake = job_lakehouse(spark, "scan_table_for_date", sf_dir)
-    built = silver_rows(sales(spark, sf_dir))
-    write_silver(built, lake)
-    stored = read_silver(lake, schema=built.schema)
+    stored = transform(spark, sales(spark, sf_dir), lake)
     return stored.where(F.col("sale_date") == F.lit(TARGET_DATE).cast("date")).select("transaction_id", "sale_date")
 
 
@@ -147,7 +145,7 @@ SELECT transaction_id, sale_date FROM silver WHERE sale_date = DATE '{TARGET_DAT
 def validate_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Null profile of the stored silver table for the target date, with the run verdict."""
     lake = job_lakehouse(spark, "validate_silver", sf_dir)
-    write_silver(silver_rows(sales(spark, sf_dir)), lake)
+    build_silver(sales(spark, sf_dir), lake)
     return stage.validate_stored(lake, TARGET_DATE, fail_on_critical=False)
 
 

@@ -48,7 +48,7 @@ _MERGED_COLUMNS = [
 def merge_sale_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stored silver after upserting the newest correction of each transaction."""
     lake = job_lakehouse(spark, "merge_sale_updates", sf_dir)
-    plan.write_silver(plan.silver_rows(sales(spark, sf_dir)), lake)
+    plan.build_silver(sales(spark, sf_dir), lake)
     plan.merge_updates(lake, table(spark, sf_dir, "sale_updates"))
     return plan.read_silver(lake).select(*_MERGED_COLUMNS)
 
@@ -72,9 +72,7 @@ FROM u"""
 def rebuild_silver_full(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Silver rebuilt from all of bronze as a full replacement; one row per transaction."""
     lake = job_lakehouse(spark, "rebuild_silver_full", sf_dir)
-    rebuilt = plan.silver_rows(sales(spark, sf_dir))
-    plan.write_silver(rebuilt, lake)
-    return plan.read_silver(lake, schema=rebuilt.schema).select("transaction_id", "sale_date")
+    return plan.transform(spark, sales(spark, sf_dir), lake).select("transaction_id", "sale_date")
 
 
 SILVER_KEYS_SQL = f"WITH {SILVER_CTE} SELECT transaction_id, sale_date FROM silver"

@@ -27,7 +27,7 @@ def silver_incremental_by_load_date(spark: SparkSession, sf_dir: str, load_date:
     lake = job_lakehouse(spark, "silver_incremental_by_load_date", sf_dir)
     loaded = sales(spark, sf_dir).withColumn("_day", utc_date("ingested_at"))
     night = F.lit(load_date or loaded.agg(F.max("_day")).first()[0]).cast("date")
-    plan.write_silver(plan.silver_rows(loaded.where(F.col("_day") < night).drop("_day")), lake)
+    plan.build_silver(loaded.where(F.col("_day") < night).drop("_day"), lake)
     dates = plan.add_bronze_rows(lake, loaded.where(F.col("_day") == night).drop("_day"))
     return plan.in_dates(plan.read_silver(lake), dates).select("transaction_id", "row_id", "sale_date", "sale_amount", "quantity", "net_revenue")
 
@@ -65,7 +65,7 @@ def gold_refresh_after_corrections(spark: SparkSession, sf_dir: str) -> DataFram
     lake = job_lakehouse(spark, "gold_refresh_after_corrections", sf_dir)
     updates = table(spark, sf_dir, "sale_updates")
     ids = updates.select("transaction_id").distinct()
-    plan.write_silver(plan.silver_rows(sales(spark, sf_dir)), lake)
+    plan.build_silver(sales(spark, sf_dir), lake)
     gold.refresh_gold(lake, everything=True)
     before = stage(plan.read_silver(lake).join(ids, "transaction_id", "left_semi").select("sale_date", "sale_amount"), "before-corrections")
     plan.merge_updates(lake, updates, before_write=lambda days: gold.note_stale_days(lake, days))
@@ -113,7 +113,7 @@ def withdraw_bad_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     lake = job_lakehouse(spark, "withdraw_bad_load", sf_dir)
     loaded = sales(spark, sf_dir)
     withdraw.store_by_load_month(loaded, lake)
-    plan.write_silver(plan.silver_rows(loaded), lake)
+    plan.build_silver(loaded, lake)
     gold.refresh_gold(lake, everything=True)
     return withdraw.withdraw_files(lake, loaded.select(F.col("source_file").alias("file_path")).where(F.col("file_path").contains(BAD_FILES)))
 

@@ -29,7 +29,7 @@ from salesmart.plans.ingest import (
     replayed_lines,
     sales_as_bronze,
 )
-from salesmart.plans.silver import SILVER_COLUMNS, add_bronze_rows, read_silver, silver_rows, write_silver
+from salesmart.plans.silver import SILVER_COLUMNS, add_bronze_rows, build_silver, read_silver
 from salesmart.plans.validate import record_run, sales_report, validate_stored
 from salesmart.session import Lakehouse, stage
 from salesmart.sources.landed import parse_landed_lines, rejected_lines
@@ -48,9 +48,7 @@ def _ingest(lines: DataFrame, lake: Lakehouse, as_of) -> int:
 
 
 def _transform(lake: Lakehouse) -> int:
-    silver = silver_rows(bronze_as_sales(read_bronze(lake)), FILE_ORDER_TIEBREAK).select(*SILVER_COLUMNS)
-    write_silver(silver, lake)
-    return read_silver(lake, schema=silver.schema).count()
+    return read_silver(lake, schema=build_silver(bronze_as_sales(read_bronze(lake)), lake, FILE_ORDER_TIEBREAK, SILVER_COLUMNS)).count()
 
 
 def _validate(lake: Lakehouse, target_date) -> tuple[bool, int]:
@@ -102,7 +100,7 @@ def start_from(sales: DataFrame, lake: Lakehouse) -> None:
     """Give the lakehouse its first bronze, silver and gold tables, from sales loaded earlier."""
     bronze = sales_as_bronze(sales)
     full_load(bronze, lake)
-    write_silver(silver_rows(sales), lake)
+    build_silver(sales, lake)
     refresh_gold(lake, everything=True)
     lake.write(bronze.select("file_path", "line_no").distinct(), OPS_LAYER, APPLIED)
     lake.write(lake.spark.createDataFrame([], _APPLIED_SCHEMA), OPS_LAYER, REPLAYED_LINES)

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 import functools
+import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.types import DateType, StructType
 
 from salesmart.functions.columns import ISO_DATE, parse_date, parse_sale_date, utc_date
 from salesmart.operators.cleanse import DEFAULT_RULES, KEY_COLUMNS, filter_valid, validity
@@ -47,6 +48,9 @@ SILVER_SCHEMA = (
     "quantity long, region string, discount double, source_file string, ingested_at timestamp, net_revenue double, unit_price double"
 )
 
+# When dates have more files than this on average, those that change are written anew in as few as their size needs.
+MOST_FILES = 8
+
 DaysCallback = Callable[[list[dt.date | None]], None]
 
 # Later loads win; the load sequence number settles equal dates.
@@ -87,6 +91,28 @@ def silver_rows(bronze: DataFrame, tiebreak: Sequence[tuple[str, str]] = DEFAULT
     return revenue_columns(deduped.drop("net_revenue", "unit_price"), scale=2)
 
 
+# Rows without a date are spread over so many tasks; a day's sales lie in one.
+UNDATED_PARTS = 64
+
+
+def silver_rows_by_date(bronze: DataFrame, tiebreak: Sequence[tuple[str, str]] = DEFAULT_TIEBREAK) -> DataFrame:
+    """The rows of ``silver_rows`` with each sale date's rows in one task, for a table partitioned by date.
+
+    Whole rows are shuffled once, by date. Which dates of a transaction lost to a later one is found from ids and
+    dates alone; a marker then leads the rows of that transaction and date, so that none of them is kept.
+    """
+    tb = [t for t in tiebreak if t[0] in bronze.columns]
+    rows = _dated(cleanse_for_silver(bronze)).drop("net_revenue", "unit_price")
+    by_date = Window.partitionBy("transaction_id").orderBy(F.col("sale_date").desc_nulls_last())
+    # Dealt out before they are sorted, so that a scan task holds no sorted copy of its files.
+    dates = rows.select("transaction_id", "sale_date").repartition("transaction_id").withColumn("_place", F.rank().over(by_date))
+    lost = dates.where("_place > 1").select("transaction_id", "sale_date").distinct().withColumn("_lost", F.lit(1))
+    part = F.when(F.col("sale_date").isNull(), F.pmod(F.xxhash64("transaction_id"), F.lit(UNDATED_PARTS)))
+    marked = rows.withColumn("_lost", F.lit(0)).unionByName(lost, allowMissingColumns=True).withColumn("_part", part)
+    kept = dedup_by_key(marked.repartition("sale_date", "_part"), ["sale_date", "_part", "transaction_id"], "_lost", "latest", tb)
+    return revenue_columns(kept.where("_lost = 0").drop("_lost", "_part"), scale=2)
+
+
 def run_funnel(bronze: DataFrame) -> DataFrame:
     """One row: bronze_records, cleansed_records, deduped_records, duplicates_removed.
 
@@ -147,6 +173,13 @@ def write_silver(silver: DataFrame, lake: Lakehouse, table: str = SILVER_TABLE)
     return lake.write(silver.drop(*_MEASURES), SILVER_LAYER, table, "overwrite", ["sale_date"], derive=_measured(silver.columns))
 
 
+def build_silver(bronze: DataFrame, lake: Lakehouse, tiebreak: Sequence[tuple[str, str]] = DEFAULT_TIEBREAK, columns: Sequence[str] | None = None) -> StructType:
+    """Replace the silver table with the ``silver_rows`` of bronze, or some of their columns; returns the table's schema."""
+    silver = silver_rows_by_date(bronze, tiebreak).select(*(columns or ["*"]))
+    lake.write(silver, SILVER_LAYER, SILVER_TABLE, "overwrite", ["sale_date"], rebalance=False)
+    return silver.schema
+
+
 _MEASURES = ("net_revenue", "unit_price")
 
 
@@ -223,7 +256,11 @@ def replace_transactions(lake: Lakehouse, newest: DataFrame, table: str = SILVER
             before_write(dates)
         # Literal dates prune the scan to the touched partitions.
         kept = in_dates(silver, dates).join(replaced.select(F.col("transaction_id").alias("_id")), same, "left_anti")
-        lake.replace_partitions(kept.unionByName(newest).drop(*_MEASURES), SILVER_LAYER, table, "sale_date", dates, derive=_measured(silver.columns))
+        # Stored rows lie together by date, so only new ones are dealt out, until there are many files to join.
+        files = silver.inputFiles()
+        scattered = len(files) > MOST_FILES * len({os.path.dirname(f) for f in files})
+        rows = kept.unionByName(newest if scattered else newest.hint("rebalance", "sale_date"))
+        lake.replace_partitions(rows.drop(*_MEASURES), SILVER_LAYER, table, "sale_date", dates, rebalance=scattered, derive=_measured(silver.columns))
     return dates
 
 
@@ -260,6 +297,4 @@ def add_bronze_rows(lake: Lakehouse, rows: DataFrame, tiebreak: Sequence[tuple[s
 
 def transform(spark: SparkSession, bronze: DataFrame, lake: Lakehouse, tiebreak=DEFAULT_TIEBREAK) -> DataFrame:
     """Build and store silver from bronze; returns the stored table."""
-    silver = silver_rows(bronze, tiebreak)
-    write_silver(silver, lake)
-    return read_silver(lake, schema=silver.schema)
+    return read_silver(lake, schema=build_silver(bronze, lake, tiebreak))
