@@ -140,10 +140,14 @@ def trace_rows(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """Per bronze row its ``outcome``, and the ``silver_row_id`` of the row that silver has for its transaction.
 
     The outcome is 'silver', the reason of ``rejection``, or 'superseded' if another row of the transaction won.
+    Rows without an id are one transaction; they meet its one silver row where they are, not in one task.
     """
+    rows = bronze.select("row_id", "transaction_id", rejection().alias("_reason"))
     winners = silver.select(F.col("transaction_id").alias("_id"), F.col("row_id").alias("silver_row_id"))
-    traced = bronze.join(winners, F.col("transaction_id").eqNullSafe(F.col("_id")), "left")
-    outcome = F.when(F.col("row_id") == F.col("silver_row_id"), "silver").otherwise(F.coalesce(rejection(), F.lit("superseded")))
+    named = rows.where("transaction_id IS NOT NULL").join(winners, F.col("transaction_id") == F.col("_id"), "left")
+    nameless = rows.where("transaction_id IS NULL").join(F.broadcast(winners.where("_id IS NULL")), F.lit(True), "left")
+    traced = named.unionByName(nameless)
+    outcome = F.when(F.col("row_id") == F.col("silver_row_id"), "silver").otherwise(F.coalesce("_reason", F.lit("superseded")))
     return traced.select("row_id", outcome.alias("outcome"), "silver_row_id")
 
 

@@ -66,3 +66,15 @@ def test_many_small_files_are_joined_when_their_dates_change(spark, scratch_dir,
         silver.add_bronze_rows(lake, _sales(spark, 60, first=1000 * night))
     files = silver.read_silver(lake).inputFiles()
     assert len(files) <= 2 * len({f.rsplit("/", 1)[0] for f in files})
+
+
+def test_rows_without_an_id_are_not_dealt_out_to_be_traced(spark):
+    sales = _sales(spark, 300)
+    built = silver.silver_rows(sales).localCheckpoint()
+    traced = silver.trace_rows(sales, built)
+    rows = {r["row_id"]: r for r in traced.collect()}
+    winner = {r["transaction_id"]: r["row_id"] for r in built.collect()}
+    assert len(rows) == traced.count() == 300
+    assert all(rows[r["row_id"]]["silver_row_id"] == winner.get(r["transaction_id"]) for r in sales.collect())
+    assert {i for i, r in rows.items() if r["outcome"] == "silver"} == set(winner.values())
+    assert "coalesce(transaction_id" not in traced._jdf.queryExecution().executedPlan().toString()
